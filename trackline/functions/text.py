@@ -57,10 +57,10 @@ def parse_birthday(c) -> Column:
     Surrounding spaces are trimmed; other text and impossible dates give NULL.
     """
     text = F.trim(_c(c))
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-    dmy = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, F.lit("dd/MM/yyyy")))
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    dmy = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
     words = F.when(
         text.rlike(r"^[0-9]{1,2} +[A-Za-z]+ +[0-9]{4}$"),
-        F.try_to_date(F.initcap(F.lower(F.regexp_replace(text, " +", " "))), F.lit("d MMMM yyyy")),
+        F.try_to_date(F.initcap(F.lower(F.regexp_replace(text, " +", " "))), "d MMMM yyyy"),
     )
     return F.coalesce(iso, dmy, words)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackline.jobs.inputs import RaceInputs
 from trackline.plans import staging, tracks
@@ -95,13 +94,3 @@ def heartrate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track and heart-rate zone: timed-window sample counts."""
     inputs = RaceInputs(spark, tables_dir)
     return tracks.heartrate_zones(inputs.windows(["time", "heartrate"]))
-
-
-def haversine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every telemetry sample with all haversine terms measured from its route start."""
-    from trackline.plans.analysis import haversine_from_route_start
-
-    inputs = RaceInputs(spark, tables_dir)
-    return haversine_from_route_start(inputs.raw.race, inputs.route_lines)
-
-

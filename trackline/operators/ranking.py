@@ -21,23 +21,24 @@ def position_in_group(
     group_cols: list[str],
     order_col: str,
     out: str = "index",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: float = DEFAULT_BUCKET_WIDTH,
+    then_by: list = (),
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row in its group, by a numeric ``order_col``.
 
-    NULL group values form a group of their own. ``order_col`` should be unique within a
-    group (ties are numbered in no fixed order).
+    ``then_by`` (column names or sort expressions) breaks ties of ``order_col``. NULL group
+    values form a group of their own. Rows still tied are numbered in no fixed order.
     """
     # A struct of the group columns compares NULL fields as equal, so it is a NULL-safe key.
-    keyed = df.withColumn("__group", F.struct(*group_cols)).withColumn(
-        "__bucket", F.floor(F.col(order_col) / F.lit(bucket_width))
+    keyed = df.withColumn("__rank_group", F.struct(*group_cols)).withColumn(
+        "__rank_bucket", F.floor(F.col(order_col) / F.lit(bucket_width))
     )
-    counts = keyed.groupBy("__group", "__bucket").agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.partitionBy("__group").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__group", "__bucket", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__group", "__bucket").orderBy(order_col)
-    numbered = keyed.withColumn("__local", F.row_number().over(within) - 1)
-    joined = numbered.join(offsets, ["__group", "__bucket"], "inner")
-    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("long")).drop(
-        "__group", "__bucket", "__offset", "__local"
+    counts = keyed.groupBy("__rank_group", "__rank_bucket").agg(F.count(F.lit(1)).alias("__rank_rows"))
+    before = Window.partitionBy("__rank_group").orderBy("__rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__rank_group", "__rank_bucket", F.coalesce(F.sum("__rank_rows").over(before), F.lit(0)).alias("__rank_offset"))
+    within = Window.partitionBy("__rank_group", "__rank_bucket").orderBy(F.col(order_col), *then_by)
+    numbered = keyed.withColumn("__rank_local", F.row_number().over(within) - 1)
+    joined = numbered.join(offsets, ["__rank_group", "__rank_bucket"], "inner")
+    return joined.withColumn(out, (F.col("__rank_offset") + F.col("__rank_local")).cast("long")).drop(
+        "__rank_group", "__rank_bucket", "__rank_offset", "__rank_local"
     )
