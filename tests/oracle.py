@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from importlib import resources
@@ -29,6 +30,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return {k: _plain(x) for k, x in v.asDict().items()}
     if isinstance(v, dict):
@@ -44,7 +47,7 @@ def _sort_key(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, f"{v:.6e}")
+        return (1, f"{v + 0.0:.6e}")
     if isinstance(v, dict):
         return (2, tuple(_sort_key(v[k]) for k in sorted(v)))
     if isinstance(v, list):
