@@ -30,3 +30,12 @@ def test_model_view_matches_reference_sql(spark, sf01, name):
 @pytest.mark.parametrize("name", ["duplicate_samples", "stop_periods", "power_curve", "gps_jumps", "sample_gaps", "check_unique", "late_arrivals"])
 def test_analysis_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_matches(getattr(analyses, name)(spark, odd_dir), odd_dir, reference_sql("trackline.plans", name))
+
+
+@pytest.mark.parametrize("name", ["route_progress", "off_route_samples"])
+def test_route_matching_equals_brute_force(spark, sf01, name):
+    assert_matches(getattr(analyses, name)(spark, sf01), sf01, reference_sql("trackline.plans", name))
+
+
+def test_route_matching_equals_brute_force_on_odd_rows(spark, odd_dir):
+    assert_matches(analyses.route_progress(spark, odd_dir), odd_dir, reference_sql("trackline.plans", "route_progress"))

@@ -153,3 +153,18 @@ def heartrate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track and heart-rate zone: timed-window samples."""
     inputs = RaceInputs(spark, tables_dir)
     return tracks.heartrate_zones(inputs.windows(["time", "heartrate"]))
+
+
+def route_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sample matched to its nearest route vertex: kilometre reached and offset."""
+    from trackline.plans.matching import route_progress as match
+
+    inputs = RaceInputs(spark, tables_dir)
+    return match(inputs.samples, inputs.points)
+
+
+def off_route_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples farther than 500 m from every vertex of their stage route."""
+    from trackline.plans.matching import off_route
+
+    return off_route(route_progress(spark, tables_dir))
