@@ -168,3 +168,16 @@ def off_route_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trackline.plans.matching import off_route
 
     return off_route(route_progress(spark, tables_dir))
+
+
+def route_simplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route vertices kept by a 10 m tolerance simplification of every route line."""
+    from trackline.plans.simplify import simplify_routes
+
+    return simplify_routes(RaceInputs(spark, tables_dir).points)
+
+
+def road_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of riders on the road at each minute of race time."""
+    inputs = RaceInputs(spark, tables_dir)
+    return analysis.road_groups(route_progress(spark, tables_dir), inputs.gates)

@@ -396,3 +396,31 @@ def approx_sensor_quantiles(race: DataFrame, accuracy: int = 10000) -> DataFrame
     return valued.groupBy("stage_id", "metric").agg(q.alias("q")).select(
         "stage_id", "metric", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+# ---------------------------------------------------------------- groups on the road
+
+
+def road_groups(progress: DataFrame, gates: DataFrame, gap_km: float = 0.1, minute_s: float = 60.0) -> DataFrame:
+    """Groups on the road: at each minute of race time, riders within ``gap_km`` of the rider
+    ahead along the route share a group.
+
+    Race time is time since the rider's start gate; a rider's position in a minute is the
+    route kilometre of their last matched sample in it. Groups are numbered from the front.
+    """
+    g = gates.where(F.col("start_time").isNotNull()).select("rider_slug", "stage_id", "start_time", "end_time")
+    timed = progress.where(F.col("rider_slug").isNotNull() & F.col("kmdone").isNotNull()).join(
+        g, ["rider_slug", "stage_id"]
+    ).where((F.col("time") >= F.col("start_time")) & (F.col("time") <= F.col("end_time")))
+    minute = F.floor((F.col("time") - F.col("start_time")) / minute_s).cast("long")
+    placed = timed.groupBy("stage_id", minute.alias("minute"), "rider_slug").agg(
+        F.max_by("kmdone", F.struct("time", "kmdone")).alias("km")
+    )
+    order = Window.partitionBy("stage_id", "minute").orderBy(F.desc("km"), "rider_slug")
+    gap = F.lag("km").over(order) - F.col("km")
+    starts = placed.withColumn("__new", F.when(gap.isNull() | (gap > gap_km), 1).otherwise(0))
+    numbered = starts.withColumn("group_no", F.sum("__new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    size = Window.partitionBy("stage_id", "minute", "group_no")
+    return numbered.select(
+        "stage_id", "minute", "rider_slug", "km", F.col("group_no").cast("int"), F.count(F.lit(1)).over(size).alias("group_riders")
+    )
