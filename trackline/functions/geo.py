@@ -47,6 +47,18 @@ def haversine_m(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_M) -> Colum
     return F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def with_distance(df, out: str, lat1: str, lon1: str, lat2: str, lon2: str, radius: float = EARTH_RADIUS_M):
+    """``df`` with column ``out``: the haversine distance between two positions.
+
+    The term ``a`` is projected as its own column first, so each row evaluates the
+    trigonometry once instead of once per use of ``a``.
+    """
+    tmp = f"__a_{out}"
+    staged = df.withColumn(tmp, haversine_a(lat1, lon1, lat2, lon2))
+    a = F.col(tmp)
+    return staged.withColumn(out, F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))).drop(tmp)
+
+
 def point_distance(p, q, radius: float = EARTH_RADIUS_M) -> Column:
     """Distance in metres between two points; NULL when either is NULL."""
     p, q = _c(p), _c(q)

@@ -26,6 +26,30 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def typed_sql(column: str, rule: str) -> str:
+    """SQL text of ``typed_value`` for a named column: one expression, parsed once by Spark."""
+    name = "`" + column.replace("`", "``") + "`"
+    tokens = ", ".join(_sql_string(t) for t in MISSING_TOKENS)
+    present = f"CASE WHEN {name} IN ({tokens}) THEN NULL ELSE {name} END"
+    if rule == "text":
+        return present
+    pattern = _sql_string(RULE_PATTERNS[rule])
+    if rule == "bigint":
+        value = f"try_cast(regexp_replace({name}, '\\\\.0$', '') AS BIGINT)"
+    else:
+        value = f"try_cast({name} AS DOUBLE)"
+    return f"CASE WHEN {name} IN ({tokens}) THEN NULL WHEN {name} RLIKE {pattern} THEN {value} END"
+
+
+def typed_column(column: str, rule: str) -> Column:
+    """A named text column typed by ``rule`` (same result as ``typed_value``)."""
+    return F.expr(typed_sql(column, rule))
+
+
 def missing_to_null(c) -> Column:
     """NULL for the missing tokens, otherwise the text unchanged."""
     col = _c(c)

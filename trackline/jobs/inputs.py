@@ -20,7 +20,7 @@ from trackline.plans.staging import (
     typed_stages_info,
 )
 from trackline.plans.tracks import gate_times, timed_windows
-from trackline.operators.joins import materialize
+from trackline.operators.joins import materialize, store
 from trackline.sources.tables import Tables
 
 
@@ -47,11 +47,11 @@ class RaceInputs:
         """
         ends = route_endpoints(self.route_lines, order_col="line_no")
         lengths = route_lengths(self.route_lines, order_col="line_no")
-        return materialize(ends.join(lengths, "stage_id", "full"), "route-summary")
+        return store(ends.join(lengths, "stage_id", "full"), "route-summary")
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return self.route_summary.select("stage_id", "start_point", "end_point")
+        return self.route_summary.frame.select("stage_id", "start_point", "end_point")
 
     @cached_property
     def stages(self) -> DataFrame:
@@ -72,7 +72,7 @@ class RaceInputs:
 
     @cached_property
     def lengths(self) -> DataFrame:
-        return self.route_summary.select("stage_id", "distance")
+        return self.route_summary.frame.select("stage_id", "distance")
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -80,16 +80,17 @@ class RaceInputs:
 
     @cached_property
     def dims(self) -> DataFrame:
-        return stage_dimensions(self.stages_info, self.lengths)
+        return stage_dimensions(self.stages_info, self.lengths, self.route_summary.rows)
 
     @cached_property
     def gates(self) -> DataFrame:
-        return gate_times(self.samples, self.endpoints)
+        return gate_times(self.samples, self.endpoints, endpoint_rows=self.route_summary.rows)
 
     @cached_property
-    def stored_gates(self) -> DataFrame:
-        """The gate table written to the checkpoint folder: computed once, lineage cut."""
-        return materialize(self.gates, "gate-times")
+    def stored_gates(self):
+        """The gate table written to the checkpoint folder: computed once, rows counted, lineage cut."""
+        return store(self.gates, "gate-times")
 
     def windows(self, columns: list[str]) -> DataFrame:
-        return timed_windows(self.samples, self.stored_gates, columns)
+        gates = self.stored_gates
+        return timed_windows(self.samples, gates.frame, columns, gate_rows=gates.rows)

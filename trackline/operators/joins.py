@@ -23,13 +23,17 @@ def join_small(
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
     null_safe: bool = False,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with a dimension table, broadcasting it only when its row count is checked small.
 
-    Beyond ``max_rows`` the join is an ordinary shuffle join, where adaptive execution splits
-    skewed partitions. With ``null_safe`` the keys match NULL to NULL.
+    ``rows_at_most`` is a known upper bound on the rows of ``small`` (such as the count
+    observed while storing it); without one the rows are counted. Beyond ``max_rows`` the
+    join is an ordinary shuffle join, where adaptive execution splits skewed partitions.
+    With ``null_safe`` the keys match NULL to NULL.
     """
-    side = F.broadcast(small) if small_enough(small, max_rows) else small
+    fits = rows_at_most <= max_rows if rows_at_most is not None else small_enough(small, max_rows)
+    side = F.broadcast(small) if fits else small
     if not null_safe:
         return big.join(side, on, how)
     renamed = {c: f"__right_{c}" for c in on}
@@ -38,14 +42,31 @@ def join_small(
     return big.join(right, cond, how).drop(*renamed.values())
 
 
-def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
+class Stored:
+    """A DataFrame read back from storage, with the row count observed while writing it."""
+
+    def __init__(self, frame: DataFrame, rows: int):
+        self.frame = frame
+        self.rows = rows
+
+
+def store(df: DataFrame, label: str = "stored") -> Stored:
     """Write ``df`` as Parquet to a new folder under the session's checkpoint folder and read it back.
 
-    The result is computed once, later size checks on it are cheap, and its lineage is cut,
-    so a lost executor never forces the work before it to run again.
+    The result is computed once, its rows are counted by an observation on the write itself,
+    and its lineage is cut, so a lost executor never forces the work before it to run again.
     """
+    from pyspark.sql import Observation
+
     from trackline.session import scratch_dir
 
     path = scratch_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    obs = Observation(f"store-{label}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    rows = int(obs.get["rows"])
+    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), rows)
+
+
+def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
+    """``store`` without the row count."""
+    return store(df, label).frame

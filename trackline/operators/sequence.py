@@ -1,8 +1,8 @@
 """Sequential operators over ordered groups (recordings, routes) that stay skew-safe.
 
-* ``with_next`` pairs every row with the following row of its group. Rows get their exact
-  position from ``position_in_group`` and are joined to position + 1, an equi-join that
-  spreads evenly however long one group is; no window ever holds a whole group.
+* ``with_next`` pairs every row with the following row of its group: within fixed-width
+  buckets of the ordering column by ``lead``, across buckets through a table with one row
+  per bucket; no window ever holds a whole group.
 * ``time_slices`` copies each row into its own fixed-width time slice and into the slice
   before it, so a range window of at most one slice width, evaluated per (group, slice),
   sees every row it needs while each task holds at most two slices of one group.
@@ -10,10 +10,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackline.operators.ranking import DEFAULT_BUCKET_WIDTH, position_in_group
+from trackline.operators.ranking import DEFAULT_BUCKET_WIDTH
 
 
 def with_next(
@@ -24,23 +24,36 @@ def with_next(
     prefix: str = "next_",
     bucket_width: float = DEFAULT_BUCKET_WIDTH,
     then_by: list = (),
-    position: str | None = None,
 ) -> DataFrame:
     """Every row with ``prefix + c`` for each ``c`` in ``carry`` taken from the following row.
 
-    The last row of a group gets NULLs. ``order_col`` (then ``then_by``) must order the
-    rows of a group without ties for the pairing to be repeatable. ``position`` keeps the
-    0-based position under that name.
+    The last row of a group gets NULLs. Rows are ordered by ``order_col`` then ``then_by``;
+    that order should have no ties for the pairing to be repeatable.
+
+    The ordering column is cut into fixed-width buckets. Inside a bucket the next row comes
+    from ``lead``; the last row of a bucket takes the first row of the next non-empty bucket
+    from a table with one row per bucket. No task ever holds more than one bucket of a group.
     """
-    pos = position or "__pos"
-    ranked = position_in_group(df, group_cols, order_col, pos, bucket_width, then_by).withColumn(
-        "__group", F.struct(*group_cols)
+    keyed = df.withColumns({"__seq_group": F.struct(*group_cols), "__seq_bucket": F.floor(F.col(order_col) / F.lit(bucket_width))})
+    order = [F.col(order_col), *[F.col(c) if isinstance(c, str) else c for c in then_by]]
+    w = Window.partitionBy("__seq_group", "__seq_bucket").orderBy(*order)
+    row = F.struct(*[F.col(c).alias(c) for c in carry])
+    inside = keyed.select(
+        "*",
+        F.lead(row).over(w).alias("__seq_next"),
+        F.lead(F.lit(True)).over(w).isNull().alias("__seq_last"),
+        (F.row_number().over(w) == 1).alias("__seq_first"),
+    )
+    firsts = inside.where("__seq_first").select("__seq_group", "__seq_bucket", row.alias("__seq_head"))
+    following = Window.partitionBy("__seq_group").orderBy("__seq_bucket")
+    bridges = firsts.select(
+        "__seq_group", "__seq_bucket", F.lead("__seq_head").over(following).alias("__seq_bridge")
     )
-    following = ranked.select(
-        "__group", (F.col(pos) - 1).alias(pos), *[F.col(c).alias(prefix + c) for c in carry]
+    joined = inside.join(bridges, ["__seq_group", "__seq_bucket"], "left")
+    nxt = F.when(F.col("__seq_last"), F.col("__seq_bridge")).otherwise(F.col("__seq_next"))
+    return joined.select(
+        *df.columns, *[nxt[c].alias(prefix + c) for c in carry]
     )
-    joined = ranked.join(following, ["__group", pos], "left").drop("__group")
-    return joined if position else joined.drop(pos)
 
 
 def time_slices(df: DataFrame, time_col: str, width: float) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackline.contracts import RACE, RIDERS, STAGES, STAGES_INFO, Contract
-from trackline.functions.geo import EARTH_RADIUS_M, geo_point, point_distance
+from trackline.functions.geo import EARTH_RADIUS_M, geo_point, with_distance
 from trackline.functions.keys import coalesce_key, pad_key, stage_key_from_file
 from trackline.functions.numeric import nan_to_null
-from trackline.functions.text import typed_value
+from trackline.functions.text import typed_column
 from trackline.operators.joins import join_small
 from trackline.operators.ranking import position_in_group
+from trackline.operators.sequence import with_next
 
 # The bounds the original staging model applied: latitude within ±180 and longitude within
 # ±90. They are swapped (valid points beyond 90° east or west are lost), and kept as the
@@ -95,7 +96,7 @@ def typed_columns(raw: DataFrame, contract: Contract) -> list[Column]:
     cols = []
     for f in contract.schema.fields:
         rule = contract.text_rules.get(f.name, "text")
-        cols.append(typed_value(F.col(f.name), rule).cast(f.dataType).alias(f.name))
+        cols.append(typed_column(f.name, rule).cast(f.dataType).alias(f.name))
     return cols
 
 
@@ -164,19 +165,16 @@ def route_lengths(points: DataFrame, order_col: str = "index", radius: float = E
     """Great-circle length of every route with at least one vertex: (stage_id, distance).
 
     ``points`` needs stage_id, ``order_col`` (index, or line_no which orders alike) and
-    either ``point`` or latitude/longitude. Consecutive non-NULL points are paired by an
-    equi-join on their position, so the work spreads evenly however long a single route is.
-    A route with fewer than two points has length 0; repeated vertices add 0.
+    latitude/longitude. Each valid point is paired with the next valid point of its route
+    (``with_next``, bucketed, so a long route is spread over many tasks). A route with fewer
+    than two points has length 0; repeated vertices add 0.
     """
-    if "point" not in points.columns:
-        points = points.withColumn("point", geo_point("longitude", "latitude"))
-    located = points.where(F.col("point").isNotNull()).select("stage_id", order_col, "point")
-    ranked = position_in_group(located, ["stage_id"], order_col, out="pos")
-    following = ranked.select("stage_id", (F.col("pos") - 1).alias("pos"), F.col("point").alias("next_point"))
-    segments = ranked.join(following, ["stage_id", "pos"]).select(
-        "stage_id", point_distance("point", "next_point", radius).alias("d")
-    )
-    seg_total = segments.groupBy("stage_id").agg(F.sum("d").alias("seg_total"))
+    lat, lon = F.col("latitude"), F.col("longitude")
+    valid = lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= 90)
+    located = points.where(valid).select("stage_id", order_col, "latitude", "longitude")
+    paired = with_next(located, ["stage_id"], order_col, ["latitude", "longitude"])
+    measured = with_distance(paired, "d", "latitude", "longitude", "next_latitude", "next_longitude", radius)
+    seg_total = measured.groupBy("stage_id").agg(F.sum("d").alias("seg_total"))
     stages = points.select("stage_id").distinct()
     return stages.join(seg_total, "stage_id", "left").select(
         "stage_id", F.coalesce("seg_total", F.lit(0.0)).alias("distance")
@@ -191,13 +189,15 @@ def route_metrics(paths: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def stage_dimensions(stages_info: DataFrame, lengths: DataFrame, key_width: int = 2) -> DataFrame:
+def stage_dimensions(
+    stages_info: DataFrame, lengths: DataFrame, length_rows: int | None = None, key_width: int = 2
+) -> DataFrame:
     """(stage, date, route_length) per distinct stage and date of the stage list, without lines."""
     info = stages_info.select(pad_key("stage", key_width).alias("stage"), "date").where(
         F.col("stage").isNotNull()
     ).distinct()
     lengths = lengths.select(F.col("stage_id").alias("stage"), F.col("distance").alias("route_length"))
-    return join_small(info, lengths, ["stage"], "left")
+    return join_small(info, lengths, ["stage"], "left", rows_at_most=length_rows)
 
 
 def route_endpoints(route_lines_or_points: DataFrame, order_col: str = "index") -> DataFrame:

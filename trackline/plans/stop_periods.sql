@@ -24,7 +24,7 @@ runs AS (
 stops AS (
     SELECT rider_slug, stage_id, activity_id, run_id,
         min(time) AS stop_start, max(time) AS stop_end, count(*) AS samples,
-        arg_min(latitude, pos) AS latitude, arg_min(longitude, pos) AS longitude
+        first(latitude ORDER BY pos) AS latitude, first(longitude ORDER BY pos) AS longitude
     FROM runs
     WHERE moving = 0
     GROUP BY rider_slug, stage_id, activity_id, run_id

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackline.functions.geo import EARTH_RADIUS_M, point_distance
+from trackline.functions.geo import EARTH_RADIUS_M, with_distance
 from trackline.functions.keys import concat_key
 from trackline.functions.numeric import round_half_away, safe_divide
 from trackline.operators.joins import join_small
@@ -31,24 +31,26 @@ TRACK_KEYS = ["rider_slug", "stage_id"]
 LINE_STRIDE_S = 3
 
 
-def sample_gate_distances(samples: DataFrame, endpoints: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
+def sample_gate_distances(
+    samples: DataFrame, endpoints: DataFrame, radius: float = EARTH_RADIUS_M, endpoint_rows: int | None = None
+) -> DataFrame:
     """Every sample with its distance in metres to its stage's route start and finish."""
-    joined = join_small(samples, endpoints, ["stage_id"], "left")
-    return joined.select(
-        *[c for c in samples.columns],
-        point_distance("point", "start_point", radius).alias("start_distance"),
-        point_distance("point", "end_point", radius).alias("end_distance"),
-    )
+    joined = join_small(samples, endpoints, ["stage_id"], "left", rows_at_most=endpoint_rows)
+    measured = with_distance(joined, "start_distance", "point.lat", "point.lon", "start_point.lat", "start_point.lon", radius)
+    measured = with_distance(measured, "end_distance", "point.lat", "point.lon", "end_point.lat", "end_point.lon", radius)
+    return measured.select(*samples.columns, "start_distance", "end_distance")
 
 
-def gate_times(samples: DataFrame, endpoints: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
+def gate_times(
+    samples: DataFrame, endpoints: DataFrame, radius: float = EARTH_RADIUS_M, endpoint_rows: int | None = None
+) -> DataFrame:
     """Per track: when it came nearest the route start and finish, and how near.
 
     One row per (rider_slug, stage_id) of the samples, NULL keys grouped like values. Ties go
     to the earliest time; samples without a time or point never count; tracks without a
     counting sample or a route get NULLs.
     """
-    measured = sample_gate_distances(samples.select(*TRACK_KEYS, "time", "point"), endpoints, radius)
+    measured = sample_gate_distances(samples.select(*TRACK_KEYS, "time", "point"), endpoints, radius, endpoint_rows)
     t = F.col("time")
     gates = measured.groupBy(*TRACK_KEYS).agg(
         nearest(F.col("start_distance"), t).alias("s"),
@@ -75,16 +77,16 @@ def qualifying_tracks(gates: DataFrame) -> DataFrame:
     return gates.where(ok).select(*TRACK_KEYS, "start_time", "end_time")
 
 
-def timed_windows(samples: DataFrame, gates: DataFrame, columns: list[str]) -> DataFrame:
+def timed_windows(samples: DataFrame, gates: DataFrame, columns: list[str], gate_rows: int | None = None) -> DataFrame:
     """Samples of qualifying tracks with start_time <= time <= end_time, with both gate times.
 
-    ``gates`` should already be materialized (see ``stage_results_plan``): its size decides
-    between a broadcast and a shuffle join.
+    ``gates`` should be a stored table whose row count ``gate_rows`` is known: that count
+    decides between a broadcast and a shuffle join without another pass.
     """
     tracks = qualifying_tracks(gates)
     wanted = [c for c in columns if c not in TRACK_KEYS]
     picked = samples.select(*TRACK_KEYS, *wanted)
-    joined = join_small(picked, tracks, TRACK_KEYS, "inner")
+    joined = join_small(picked, tracks, TRACK_KEYS, "inner", rows_at_most=gate_rows)
     return joined.where((F.col("time") >= F.col("start_time")) & (F.col("time") <= F.col("end_time")))
 
 
