@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``);
+    reads at most max_rows + 1 of them."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
 def join_small(
@@ -21,18 +23,20 @@ def join_small(
     small: DataFrame,
     on: list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     null_safe: bool = False,
     rows_at_most: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with a dimension table, broadcasting it only when its row count is checked small.
 
     ``rows_at_most`` is a known upper bound on the rows of ``small`` (such as the count
-    observed while storing it); without one the rows are counted. Beyond ``max_rows`` the
+    observed while storing it); without one the rows are counted. Beyond ``max_rows``
+    (default ``BROADCAST_MAX_ROWS``) the
     join is an ordinary shuffle join, where adaptive execution splits skewed partitions.
     With ``null_safe`` the keys match NULL to NULL.
     """
-    fits = rows_at_most <= max_rows if rows_at_most is not None else small_enough(small, max_rows)
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    fits = rows_at_most <= limit if rows_at_most is not None else small_enough(small, limit)
     side = F.broadcast(small) if fits else small
     if not null_safe:
         return big.join(side, on, how)
