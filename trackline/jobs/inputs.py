@@ -20,6 +20,7 @@ from trackline.plans.staging import (
     typed_stages_info,
 )
 from trackline.plans.tracks import gate_times, timed_windows
+from trackline.functions.geo import geo_point
 from trackline.operators.joins import materialize, store
 from trackline.sources.tables import Tables
 
@@ -40,18 +41,21 @@ class RaceInputs:
         return route_lines_typed(self.raw.stage_routes)
 
     @cached_property
-    def route_summary(self) -> DataFrame:
-        """Per route: start point, end point and length, stored once for every later join.
+    def stored_endpoints(self):
+        """Per route: first and last vertex point, stored once (with its row count) for later joins.
 
         line_no orders vertices exactly as their 0-based index does, so no ranking is needed.
         """
-        ends = route_endpoints(self.route_lines, order_col="line_no")
-        lengths = route_lengths(self.route_lines, order_col="line_no")
-        return store(ends.join(lengths, "stage_id", "full"), "route-summary")
+        return store(route_endpoints(self.route_lines, order_col="line_no"), "route-endpoints")
+
+    @cached_property
+    def stored_lengths(self):
+        """Per route: great-circle length, stored once (with its row count)."""
+        return store(route_lengths(self.route_lines, order_col="line_no"), "route-lengths")
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return self.route_summary.frame.select("stage_id", "start_point", "end_point")
+        return self.stored_endpoints.frame
 
     @cached_property
     def stages(self) -> DataFrame:
@@ -72,19 +76,21 @@ class RaceInputs:
 
     @cached_property
     def lengths(self) -> DataFrame:
-        return self.route_summary.frame.select("stage_id", "distance")
+        return self.stored_lengths.frame
 
     @cached_property
     def paths(self) -> DataFrame:
-        return route_paths(self.stages_info, self.points)
+        # Lines ordered by line_no, the same order as index, without ranking the vertices.
+        lines = self.route_lines.withColumn("point", geo_point("longitude", "latitude"))
+        return route_paths(self.stages_info, lines, order_col="line_no", rows_at_most=self.stored_lengths.rows)
 
     @cached_property
     def dims(self) -> DataFrame:
-        return stage_dimensions(self.stages_info, self.lengths, self.route_summary.rows)
+        return stage_dimensions(self.stages_info, self.lengths, self.stored_lengths.rows)
 
     @cached_property
     def gates(self) -> DataFrame:
-        return gate_times(self.samples, self.endpoints, endpoint_rows=self.route_summary.rows)
+        return gate_times(self.samples, self.endpoints, endpoint_rows=self.stored_endpoints.rows)
 
     @cached_property
     def stored_gates(self):

@@ -37,7 +37,7 @@ def route_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route lines with their great-circle length in metres."""
     inputs = RaceInputs(spark, tables_dir)
-    return _route_metrics(inputs.paths, inputs.lengths)
+    return _route_metrics(inputs.paths, inputs.lengths, inputs.stored_lengths.rows)
 
 
 def route_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:

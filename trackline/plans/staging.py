@@ -145,20 +145,29 @@ def clean_riders(riders: DataFrame) -> DataFrame:
     )
 
 
-def route_paths(stages_info: DataFrame, points: DataFrame, key_width: int = 2) -> DataFrame:
+def route_paths(
+    stages_info: DataFrame,
+    points: DataFrame,
+    key_width: int = 2,
+    order_col: str = "index",
+    rows_at_most: int | None = None,
+) -> DataFrame:
     """One row per stages_info row: padded stage, date, labels and the ordered route line.
 
-    The line holds the stage's non-NULL vertex points ordered by index (repeats kept). It is
-    NULL when the stage has no vertices and empty when none of them has a point.
+    The line holds the stage's non-NULL vertex points ordered by ``order_col`` (index, or
+    line_no which orders alike; repeats kept). It is NULL when the stage has no vertices and
+    empty when none of them has a point. ``rows_at_most`` bounds the number of routes.
     """
     paths = points.groupBy("stage_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("point").isNotNull(), F.struct("index", "point")))).alias("v")
+        F.array_sort(F.collect_list(F.when(F.col("point").isNotNull(), F.struct(order_col, "point")))).alias("v")
     )
     paths = paths.select(F.col("stage_id").alias("stage"), F.transform("v", lambda x: x["point"]).alias("path"))
     info = stages_info.select(
         pad_key("stage", key_width).alias("stage"), "date", "start_label", "end_label"
     )
-    return join_small(info, paths, ["stage"], "left").select("stage", "date", "start_label", "end_label", "path")
+    return join_small(info, paths, ["stage"], "left", rows_at_most=rows_at_most).select(
+        "stage", "date", "start_label", "end_label", "path"
+    )
 
 
 def route_lengths(points: DataFrame, order_col: str = "index", radius: float = EARTH_RADIUS_M) -> DataFrame:
@@ -181,10 +190,10 @@ def route_lengths(points: DataFrame, order_col: str = "index", radius: float = E
     )
 
 
-def route_metrics(paths: DataFrame, lengths: DataFrame) -> DataFrame:
+def route_metrics(paths: DataFrame, lengths: DataFrame, rows_at_most: int | None = None) -> DataFrame:
     """Route lines with their length in metres (NULL when the stage has no route)."""
     lengths = lengths.select(F.col("stage_id").alias("stage"), "distance")
-    return join_small(paths, lengths, ["stage"], "left").select(
+    return join_small(paths, lengths, ["stage"], "left", rows_at_most=rows_at_most).select(
         "stage", "date", "start_label", "end_label", "path", F.when(F.col("path").isNotNull(), F.col("distance")).alias("distance")
     )
 
