@@ -3,7 +3,7 @@ every vertex.
 
 1. Samples are reduced to distinct (stage, latitude, longitude) positions: riders standing
    still or repeating rows add no work, and the result is joined back to every sample.
-2. Positions are matched level by level on grids of growing cell size. At each level every
+2. Positions are matched level by level on grids of growing cell size (0.02 and 1 degree). At each level every
    vertex is copied into the 3 x 3 cells around its own, so an equi-join on
    (stage, cell) gives each position the vertices of the block around it. A position is
    resolved when its nearest candidate is strictly nearer than the block's edge (a lower
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackline.functions.geo import EARTH_RADIUS_M, haversine_m
-from trackline.operators.joins import join_small
+from trackline.operators.joins import join_small, store
 
 # Grid cell sizes in degrees, finest first.
-GRID_LEVELS = (0.01, 0.1, 1.0, 10.0)
+GRID_LEVELS = (0.02, 1.0)
 POSITION = ["stage_id", "latitude", "longitude"]
 
 
@@ -71,7 +71,7 @@ def nearest_vertices(
         F.col("longitude").alias("v_lon"),
         F.col("kmdone").alias("v_kmdone"),
     )
-    pending = positions.select(*POSITION).distinct()
+    pending = store(positions.select(*POSITION).distinct(), "match-positions").frame
     resolved = []
     shifts = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     for cell in levels:
@@ -91,9 +91,11 @@ def nearest_vertices(
         paired = join_small(placed, spread, ["stage_id", "__ci", "__cj"], "inner")
         best = _candidates(paired, spread, radius).drop("__ci", "__cj")
         guard = _block_guard(F.col("latitude"), F.col("longitude"), cell, radius)
-        judged = best.withColumn("__ok", F.col("best.d") < guard)
+        # Each level's verdicts and the positions left over are stored, so later levels and
+        # the final union read them instead of recomputing every earlier level.
+        judged = store(best.withColumn("__ok", F.col("best.d") < guard), "match-level").frame
         resolved.append(judged.where("__ok").drop("__ok"))
-        pending = pending.join(judged.where("__ok").select(*POSITION), POSITION, "left_anti")
+        pending = store(pending.join(judged.where("__ok").select(*POSITION), POSITION, "left_anti"), "match-pending").frame
     # Whatever is left is far from its whole route: compare with every vertex of the stage.
     far = join_small(pending, verts, ["stage_id"], "inner")
     resolved.append(_candidates(far, verts, radius))
