@@ -181,3 +181,8 @@ def road_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of riders on the road at each minute of race time."""
     inputs = RaceInputs(spark, tables_dir)
     return analysis.road_groups(route_progress(spark, tables_dir), inputs.gates)
+
+
+def general_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall standings by total time after each stage."""
+    return analysis.general_classification(stage_results(spark, tables_dir))

@@ -424,3 +424,35 @@ def road_groups(progress: DataFrame, gates: DataFrame, gap_km: float = 0.1, minu
     return numbered.select(
         "stage_id", "minute", "rider_slug", "km", F.col("group_no").cast("int"), F.count(F.lit(1)).over(size).alias("group_riders")
     )
+
+
+def general_classification(results: DataFrame) -> DataFrame:
+    """Overall standings after each stage: riders with a result on every stage held so far,
+    ranked by their total time, with the gap to the leader.
+
+    A stage counts once it has any result. Per rider the running total spans at most one
+    row per stage, and per stage the ranking spans one row per rider still classified.
+    """
+    timed = results.where(F.col("duration").isNotNull()).groupBy("rider_slug", "stage_id").agg(
+        F.min("duration").alias("duration")
+    )
+    held = timed.select("stage_id").distinct().withColumn(
+        "stage_no", F.row_number().over(Window.orderBy("stage_id"))
+    )
+    numbered = timed.join(F.broadcast(held), "stage_id")
+    so_far = Window.partitionBy("rider_slug").orderBy("stage_no").rowsBetween(Window.unboundedPreceding, 0)
+    running = numbered.select(
+        "rider_slug", "stage_id", "stage_no",
+        F.count(F.lit(1)).over(so_far).alias("stages_done"),
+        F.sum("duration").over(so_far).alias("total_duration"),
+    ).where(F.col("stages_done") == F.col("stage_no"))
+    standing = Window.partitionBy("stage_id").orderBy("total_duration")
+    leader = Window.partitionBy("stage_id")
+    return running.select(
+        "stage_id",
+        "rider_slug",
+        F.col("stages_done").cast("long").alias("stages_done"),
+        "total_duration",
+        F.rank().over(standing).cast("int").alias("position"),
+        (F.col("total_duration") - F.min("total_duration").over(leader)).alias("gap"),
+    )
