@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from trackline.functions.geo import geo_point, haversine_m, line_length, point_distance
+from trackline.functions.geo import geo_point, haversine_m, line_length, line_wkt, point_distance
 from trackline.jobs import analyses
 from trackline.jobs.inputs import RaceInputs
 
@@ -96,3 +96,8 @@ def test_road_groups_partition_riders_of_each_minute(spark, sf001):
     assert dupes == 0
     sizes = groups.groupBy("stage_id", "minute", "group_no").agg(F.count("*").alias("n"), F.max("group_riders").alias("m"))
     assert sizes.where("n != m").count() == 0
+
+
+def test_line_as_well_known_text(spark):
+    df = spark.sql("SELECT array(named_struct('lon', 1.5d, 'lat', 2d), named_struct('lon', -3d, 'lat', 4.25d)) AS l")
+    assert df.select(line_wkt("l")).first()[0] == "LINESTRING (1.5 2.0, -3.0 4.25)"

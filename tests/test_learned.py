@@ -1,4 +1,4 @@
-"""Learned models judged on held-out data, and their output shapes."""
+"""Learned models scored on held-out data, and their output shapes."""
 
 from __future__ import annotations
 

@@ -76,6 +76,15 @@ def line_length(path, radius: float = EARTH_RADIUS_M) -> Column:
     return F.when(path.isNull(), F.lit(None).cast("double")).when(n < 2, F.lit(0.0)).otherwise(total)
 
 
+def line_wkt(path) -> Column:
+    """A line as well-known text, 'LINESTRING (lon lat, ...)'; NULL for a NULL line."""
+    path = _c(path)
+    coords = F.array_join(
+        F.transform(path, lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string"))), ", "
+    )
+    return F.when(path.isNotNull(), F.concat(F.lit("LINESTRING ("), coords, F.lit(")")))
+
+
 def haversine_terms(lat, lon, start_lat, start_lon, radius: float = EARTH_RADIUS_M) -> dict[str, Column]:
     """Every intermediate term of the haversine formula, measured from a start position.
 

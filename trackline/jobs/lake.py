@@ -149,7 +149,7 @@ def parquet_partitioned_scan(
     return lake.read_table(spark, path, RACE.schema).where(F.col("updated_at").between(lo, hi)).select(*RACE.column_names)
 
 
-def materialize_table(spark: SparkSession, tables_dir: str, name: str = "stages_metrics") -> DataFrame:
+def materialize_table(spark: SparkSession, tables_dir: str, name: str = "route_metrics") -> DataFrame:
     """Route metrics rebuilt and stored under a catalog name, read back from the catalog."""
     inputs = RaceInputs(spark, tables_dir)
     metrics = route_metrics(inputs.paths, inputs.lengths)
@@ -193,12 +193,12 @@ def models_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_dir(spark, "warehouse")
     built = []
     for name, job in (
-        ("stg_race", models.clean_telemetry),
-        ("stg_riders", models.clean_riders),
-        ("stg_stages_gpx", models.route_points),
-        ("stg_stages_info", models.route_paths),
-        ("stages_metrics", models.route_metrics),
-        ("stages_results_per_rider", models.stage_results),
+        ("clean_telemetry", models.clean_telemetry),
+        ("clean_riders", models.clean_riders),
+        ("route_points", models.route_points),
+        ("route_paths", models.route_paths),
+        ("route_metrics", models.route_metrics),
+        ("stage_results", models.stage_results),
     ):
         stored = lake.replace_named_table(job(spark, tables_dir), name, base)
         built.append((name, stored.count()))

@@ -93,9 +93,9 @@ def nearest_vertices(
         guard = _block_guard(F.col("latitude"), F.col("longitude"), cell, radius)
         # Each level's verdicts and the positions left over are stored, so later levels and
         # the final union read them instead of recomputing every earlier level.
-        judged = store(best.withColumn("__ok", F.col("best.d") < guard), "match-level").frame
-        resolved.append(judged.where("__ok").drop("__ok"))
-        pending = store(pending.join(judged.where("__ok").select(*POSITION), POSITION, "left_anti"), "match-pending").frame
+        verdicts = store(best.withColumn("__ok", F.col("best.d") < guard), "match-level").frame
+        resolved.append(verdicts.where("__ok").drop("__ok"))
+        pending = store(pending.join(verdicts.where("__ok").select(*POSITION), POSITION, "left_anti"), "match-pending").frame
     # Whatever is left is far from its whole route: compare with every vertex of the stage.
     far = join_small(pending, verts, ["stage_id"], "inner")
     resolved.append(_candidates(far, verts, radius))
