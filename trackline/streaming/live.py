@@ -113,21 +113,23 @@ def start_stage_results(
 ) -> StreamingQuery:
     """Maintain per-rider stage results while telemetry streams in.
 
-    Each batch's rows are stored (exactly once) with the other samples; the tracks the
-    batch touched are recomputed from all their stored samples and upserted by id. A
-    touched track that no longer qualifies is deleted.
+    Each batch's rows are stored (exactly once) with the other samples, partitioned by
+    stage; the tracks the batch touched are recomputed from all their stored samples,
+    reading only the touched stages' partitions, and upserted by id. A touched track that
+    no longer qualifies is deleted.
     """
-    store = BatchPartitionedTable(samples_path, RACE.schema, "updated_at")
+    store = BatchPartitionedTable(samples_path, RACE.schema, "stage_id")
     results = VersionedTable(results_path, RESULTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store.write_batch(telemetry_typed(batch), batch_id)
-        touched = clean_telemetry(batch).select(*TRACK_KEYS).where(
-            F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull()
-        ).distinct()
-        all_samples = clean_telemetry(store.read(spark))
-        samples = all_samples.join(touched, TRACK_KEYS, "left_semi")
+        keyed = batch.where(F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull())
+        # The handful of stage numbers in this batch prune the stored samples to their partitions.
+        stages = [r[0] for r in keyed.select("stage_id").distinct().collect()]
+        touched = clean_telemetry(keyed).select(*TRACK_KEYS).distinct()
+        stored = store.read(spark).where(F.col("stage_id").isin(stages))
+        samples = clean_telemetry(stored).join(touched, TRACK_KEYS, "left_semi")
         gates = tracks.gate_times(samples, endpoints)
         windows = tracks.timed_windows(samples, gates, ["time", "point", "heartrate"])
         fresh = tracks.stage_results(tracks.window_summary(windows), dims)
