@@ -180,7 +180,8 @@ def route_simplification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def road_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of riders on the road at each minute of race time."""
     inputs = RaceInputs(spark, tables_dir)
-    return analysis.road_groups(route_progress(spark, tables_dir), inputs.gates)
+    gates = inputs.stored_gates
+    return analysis.road_groups(route_progress(spark, tables_dir), gates.frame, gate_rows=gates.rows)
 
 
 def general_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -401,7 +401,9 @@ def approx_sensor_quantiles(race: DataFrame, accuracy: int = 10000) -> DataFrame
 # ---------------------------------------------------------------- groups on the road
 
 
-def road_groups(progress: DataFrame, gates: DataFrame, gap_km: float = 0.1, minute_s: float = 60.0) -> DataFrame:
+def road_groups(
+    progress: DataFrame, gates: DataFrame, gap_km: float = 0.1, minute_s: float = 60.0, gate_rows: int | None = None
+) -> DataFrame:
     """Groups on the road: at each minute of race time, riders within ``gap_km`` of the rider
     ahead along the route share a group.
 
@@ -409,9 +411,10 @@ def road_groups(progress: DataFrame, gates: DataFrame, gap_km: float = 0.1, minu
     route kilometre of their last matched sample in it. Groups are numbered from the front.
     """
     g = gates.where(F.col("start_time").isNotNull()).select("rider_slug", "stage_id", "start_time", "end_time")
-    timed = progress.where(F.col("rider_slug").isNotNull() & F.col("kmdone").isNotNull()).join(
-        g, ["rider_slug", "stage_id"]
-    ).where((F.col("time") >= F.col("start_time")) & (F.col("time") <= F.col("end_time")))
+    located = progress.where(F.col("rider_slug").isNotNull() & F.col("kmdone").isNotNull())
+    timed = join_small(located, g, ["rider_slug", "stage_id"], "inner", rows_at_most=gate_rows).where(
+        (F.col("time") >= F.col("start_time")) & (F.col("time") <= F.col("end_time"))
+    )
     minute = F.floor((F.col("time") - F.col("start_time")) / minute_s).cast("long")
     placed = timed.groupBy("stage_id", minute.alias("minute"), "rider_slug").agg(
         F.max_by("kmdone", F.struct("time", "kmdone")).alias("km")
