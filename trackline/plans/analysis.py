@@ -442,7 +442,7 @@ def general_classification(results: DataFrame) -> DataFrame:
     held = timed.select("stage_id").distinct().withColumn(
         "stage_no", F.row_number().over(Window.orderBy("stage_id"))
     )
-    numbered = timed.join(F.broadcast(held), "stage_id")
+    numbered = join_small(timed, held, ["stage_id"], "inner")
     so_far = Window.partitionBy("rider_slug").orderBy("stage_no").rowsBetween(Window.unboundedPreceding, 0)
     running = numbered.select(
         "rider_slug", "stage_id", "stage_no",
