@@ -12,16 +12,15 @@ per_time AS (
 last AS (
     SELECT rider_slug, stage_id, activity_id, max(time) AS last_time FROM base GROUP BY ALL
 ),
-windows AS (SELECT unnest([5, 60, 300, 1200]) AS w),
+starts AS (SELECT *, unnest([5, 60, 300, 1200]) AS w FROM per_time),
 means AS (
-    SELECT s.rider_slug, s.stage_id, s.activity_id, w.w,
+    SELECT s.rider_slug, s.stage_id, s.activity_id, s.w,
         (SELECT sum(o.ws) / sum(o.n) FROM per_time o
          WHERE o.rider_slug = s.rider_slug AND o.stage_id = s.stage_id AND o.activity_id = s.activity_id
-           AND o.time >= s.time AND o.time < s.time + w.w) AS mean_w
-    FROM per_time s
-    CROSS JOIN windows w
+           AND o.time >= s.time AND o.time < s.time + s.w) AS mean_w
+    FROM starts s
     JOIN last l ON l.rider_slug = s.rider_slug AND l.stage_id = s.stage_id AND l.activity_id = s.activity_id
-    WHERE s.time + w.w <= l.last_time
+    WHERE s.time + s.w <= l.last_time
 )
 SELECT rider_slug, stage_id, activity_id, CAST(w AS INTEGER) AS window_s, max(mean_w) AS best_watts
 FROM means
