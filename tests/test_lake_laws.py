@@ -90,3 +90,30 @@ def test_storing_a_version_twice_never_duplicates_it(spark, sf001, tmp_path):
     store.store(new, 7, when)
     assert store.read().where(F.col("snapshot_id") == 7).count() == new.count()
     assert store.read().where(F.col("snapshot_id") < 7).count() == history.count()
+
+
+def test_snapshot_retry_with_the_same_id_changes_nothing(spark, sf001, tmp_path):
+    from trackline.contracts import RESULT_SNAPSHOTS
+    from trackline.jobs.lake import snapshot_metric
+    from trackline.plans import drift
+
+    history = read_table(spark, sf001, "result_snapshots")
+    path = _fresh(tmp_path)
+    SnapshotStore(spark, path, RESULT_SNAPSHOTS).seed(history)
+    current = history.where(F.col("snapshot_id") == 6).select(drift.KEY, *drift.RESULT_VALUES).withColumn(
+        "duration", F.col("duration") + 1
+    )
+    first = _rows(snapshot_metric(spark, current, history, RESULT_SNAPSHOTS, drift.RESULT_VALUES, "t", 7, path))
+    stored_once = _rows(SnapshotStore(spark, path, RESULT_SNAPSHOTS).read().drop("taken_at"))
+    again = _rows(snapshot_metric(spark, current, history, RESULT_SNAPSHOTS, drift.RESULT_VALUES, "t", 7, path))
+    stored_twice = _rows(SnapshotStore(spark, path, RESULT_SNAPSHOTS).read().drop("taken_at"))
+    assert first == again
+    assert stored_once == stored_twice
+    assert {r[1] for r in first} <= {"changed", "unchanged", "new", "added", "removed"}
+
+
+def test_strict_round_trip_rejects_sub_millisecond_timestamps(spark, tmp_path):
+    df = spark.sql("SELECT 1L AS k, TIMESTAMP '2023-08-09 06:00:00.000500' AS t")
+    with pytest.raises(Exception):
+        lake.write_table(df, _fresh(tmp_path), "t", strict=True)
+    lake.write_table(df, _fresh(tmp_path), "t")

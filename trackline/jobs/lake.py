@@ -131,10 +131,13 @@ def write_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- round trips and catalog
 
 
-def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Result snapshots written with millisecond timestamps and read back by declared schema."""
+def parquet_roundtrip(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Result snapshots written with millisecond timestamps and read back by declared schema.
+
+    With ``strict`` the write fails instead of truncating a sub-millisecond timestamp.
+    """
     path = scratch_dir(spark, "roundtrip")
-    lake.write_table(RaceInputs(spark, tables_dir).raw.result_snapshots, path, "result_snapshots")
+    lake.write_table(RaceInputs(spark, tables_dir).raw.result_snapshots, path, "result_snapshots", strict=strict)
     return lake.read_table(spark, path, RESULT_SNAPSHOTS)
 
 
@@ -247,20 +250,39 @@ def snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_metric(
-    spark: SparkSession, current: DataFrame, history: DataFrame, schema, values: list[str], label: str
+    spark: SparkSession,
+    current: DataFrame,
+    history: DataFrame,
+    schema,
+    values: list[str],
+    label: str,
+    snapshot_id: int | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """Compare a current metric with the latest stored version, store it as the next version,
-    and return the change log (unique_key, status). Error keys are logged, not compared."""
-    store = SnapshotStore(spark, scratch_dir(spark, label), schema)
-    store.seed(history)
-    latest_id = store.latest_id()
-    stored = store.version(latest_id).select(drift.KEY, *values) if latest_id is not None else current.limit(0)
+    """Compare a current metric with the latest stored version before ``snapshot_id``, store
+    it as version ``snapshot_id`` (default: highest + 1), and return the change log
+    (unique_key, status).
+
+    A retry with the same ``snapshot_id`` compares with the same stored version and
+    overwrites the same version, so it changes nothing. Counts per status (errors included)
+    are logged, and NULL or repeated keys are written next to the history under
+    ``_errors/snapshot_id=N``.
+    """
+    store = SnapshotStore(spark, store_path or scratch_dir(spark, label), schema)
+    if store_path is None:
+        store.seed(history)
+    stored_versions = store.read().select("snapshot_id").distinct()
+    if snapshot_id is not None:
+        stored_versions = stored_versions.where(F.col("snapshot_id") < snapshot_id)
+    previous = stored_versions.agg(F.max("snapshot_id")).first()[0]
+    version_id = snapshot_id if snapshot_id is not None else (previous or 0) + 1
+    stored = store.version(previous).select(drift.KEY, *values) if previous is not None else current.limit(0)
     changes = drift.classify(stored, current, values)
     errors = drift.error_keys(stored, current, values)
     counts = {r["status"]: r["keys"] for r in drift.status_counts(changes, errors).collect()}
-    log.info("%s: %s", label, counts)
-    next_id = (latest_id or 0) + 1
-    store.store(current, next_id, dt.datetime.now(dt.timezone.utc))
+    log.info("%s version %s: %s", label, version_id, counts)
+    errors.write.mode("overwrite").parquet(f"{store.path}/_errors/snapshot_id={version_id}")
+    store.store(current, version_id, dt.datetime.now(dt.timezone.utc))
     return changes
 
 

@@ -94,3 +94,11 @@ def heartrate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track and heart-rate zone: timed-window sample counts."""
     inputs = RaceInputs(spark, tables_dir)
     return tracks.heartrate_zones(inputs.windows(["time", "heartrate"]))
+
+
+def stage_results_table(spark: SparkSession, tables_dir: str, name: str = "stage_results") -> DataFrame:
+    """Stage results rebuilt in full and stored as a catalog table; returns the stored table."""
+    from trackline.session import scratch_dir
+    from trackline.sources.lake import replace_named_table
+
+    return replace_named_table(stage_results(spark, tables_dir), name, scratch_dir(spark, "warehouse"))

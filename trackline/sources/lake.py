@@ -103,9 +103,13 @@ def write_table(
     partition_by: str | None = None,
     preview_order: list[str] | None = None,
     partition_values: list | None = None,
+    strict: bool = False,
 ) -> WriteProfile:
     """Replace a lake table (or, with ``partition_by``, the partitions present in ``df``).
 
+    Timestamps are stored with millisecond precision; with ``strict`` the write fails
+    instead of truncating finer ones.
+
     Rows are counted by an observation on the write itself. With ``partition_values`` the
     count is also kept per partition value. The profile and a five-row preview are stored
     next to the data in ``_profile`` (ignored by Parquet readers).
@@ -116,7 +120,7 @@ def write_table(
         for i, v in enumerate(partition_values):
             metrics.append(F.count_if(F.col(partition_by) == F.lit(v)).alias(f"p{i}"))
     obs = Observation(f"write-{table_name}")
-    observed = millis(df).observe(obs, *metrics)
+    observed = millis(df, strict).observe(obs, *metrics)
     writer = observed.write.mode("overwrite").option("outputTimestampType", "TIMESTAMP_MILLIS")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)

@@ -27,6 +27,7 @@ from trackline.plans import tracks
 from trackline.plans.staging import clean_telemetry, telemetry_typed
 from trackline.plans.tracks import TRACK_KEYS
 from trackline.functions.geo import point_distance
+from trackline.functions.keys import concat_key
 from trackline.sources.lake import schema_problems
 from trackline.streaming.tables import BatchPartitionedTable, VersionedTable
 
@@ -129,11 +130,12 @@ def start_stage_results(
         # The handful of stage numbers in this batch prune the stored samples to their partitions.
         stages = [r[0] for r in keyed.select("stage_id").distinct().collect()]
         touched = clean_telemetry(keyed).select(*TRACK_KEYS).distinct()
+        touched_ids = touched.select(concat_key("rider_slug", "stage_id").alias("id"))
         stored = store.read(spark).where(F.col("stage_id").isin(stages))
         samples = clean_telemetry(stored).join(touched, TRACK_KEYS, "left_semi")
         gates = tracks.gate_times(samples, endpoints)
         windows = tracks.timed_windows(samples, gates, ["time", "point", "heartrate"])
         fresh = tracks.stage_results(tracks.window_summary(windows), dims)
-        results.upsert(fresh, ["rider_slug", "stage_id"], batch_id, deleted=touched)
+        results.upsert(fresh, ["id"], batch_id, deleted=touched_ids)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
