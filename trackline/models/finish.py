@@ -47,13 +47,20 @@ def cross_fitted(features: DataFrame, folds: int = FOLDS, seed: int = 11) -> Dat
     # One row per track, read by every fold: store it once.
     filled = materialize(filled, "finish-features")
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
+    labelled = {r["fold"]: r["n"] for r in filled.where(F.col("duration").isNotNull()).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
     out = None
     for k in range(folds):
-        train_set = filled.where((F.col("fold") != k) & F.col("duration").isNotNull())
-        gbt = GBTRegressor(featuresCol="features", labelCol="duration", maxIter=30, maxDepth=3, seed=seed)
-        model = Pipeline(stages=[assembler, gbt]).fit(train_set)
-        scored = model.transform(filled.where(F.col("fold") == k)).select(
-            *TRACK_KEYS, F.col("prediction").alias("predicted_duration"), "duration", "fold"
-        )
+        held = filled.where(F.col("fold") == k)
+        if sum(n for f, n in labelled.items() if f != k) == 0:
+            # No other fold has a measured duration to learn from: no prediction.
+            scored = held.select(*TRACK_KEYS, F.lit(None).cast("double").alias("predicted_duration"), "duration", "fold")
+        else:
+            train_set = filled.where((F.col("fold") != k) & F.col("duration").isNotNull())
+            gbt = GBTRegressor(featuresCol="features", labelCol="duration", maxIter=30, maxDepth=3, seed=seed)
+            model = Pipeline(stages=[assembler, gbt]).fit(train_set)
+            scored = model.transform(held).select(
+                *TRACK_KEYS, F.col("prediction").alias("predicted_duration"), "duration", "fold"
+            )
         out = scored if out is None else out.unionByName(scored)
     return out
