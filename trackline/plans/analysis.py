@@ -367,11 +367,11 @@ def power_curve(race: DataFrame, windows_s=POWER_WINDOWS_S) -> DataFrame:
 # ---------------------------------------------------------------- approximate statistics
 
 
-def approx_distinct_riders(race: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_riders(race: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct riders per stage from a mergeable HLL sketch with 2^lg_k buckets.
 
     The sketch keeps exact coupon lists while a stage has few riders, so small counts are
-    exact; lg_k = 12 bounds the relative standard error near 1.6% beyond that.
+    exact; lg_k = 14 bounds the relative standard error near 0.8% beyond that.
     """
     return (
         race.where(F.col("stage_id").isNotNull())
