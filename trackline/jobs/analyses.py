@@ -187,3 +187,10 @@ def road_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def general_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall standings by total time after each stage."""
     return analysis.general_classification(stage_results(spark, tables_dir))
+
+
+def sprint_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order of riders at each intermediate sprint by time since their start gate."""
+    inputs = RaceInputs(spark, tables_dir)
+    passings = analysis.checkpoint_passing_times(inputs.samples, inputs.points)
+    return analysis.sprint_standings(passings, inputs.stored_gates.frame)

@@ -459,3 +459,24 @@ def general_classification(results: DataFrame) -> DataFrame:
         F.rank().over(standing).cast("int").alias("position"),
         (F.col("total_duration") - F.min("total_duration").over(leader)).alias("gap"),
     )
+
+
+def sprint_standings(passings: DataFrame, gates: DataFrame, max_offset_m: float = 200.0) -> DataFrame:
+    """Order of riders at each intermediate sprint: elapsed time from the rider's start gate to
+    the sample nearest the sprint line, for riders who passed within ``max_offset_m`` of it.
+
+    ``passings`` is ``checkpoint_passing_times``; per sprint the ranking spans one row per
+    rider, so a window per (stage, sprint) stays small.
+    """
+    sprints = passings.where((F.col("cptype") == "sprint") & (F.col("pass_distance") <= max_offset_m))
+    starts = gates.where(F.col("start_time").isNotNull()).select("rider_slug", "stage_id", "start_time")
+    timed = sprints.join(starts, ["rider_slug", "stage_id"]).select(
+        "stage_id", "cpnumero", "rider_slug", (F.col("pass_time") - F.col("start_time")).alias("elapsed_s")
+    ).where(F.col("elapsed_s") >= 0)
+    order = Window.partitionBy("stage_id", "cpnumero").orderBy("elapsed_s")
+    first = Window.partitionBy("stage_id", "cpnumero")
+    return timed.select(
+        "stage_id", "cpnumero", "rider_slug", "elapsed_s",
+        F.rank().over(order).cast("int").alias("position"),
+        (F.col("elapsed_s") - F.min("elapsed_s").over(first)).alias("gap_s"),
+    )
