@@ -12,7 +12,7 @@ ANALYSES = [
     "track_inventory", "late_arrivals", "unmatched_tracks", "missing_partitions", "parse_birthday",
     "route_elevation_gain", "checkpoint_passing_times", "sample_gaps", "gps_jumps", "stop_periods", "power_curve",
     "haversine_table", "heartrate_zones", "stage_rankings", "cumulative_times", "results_with_riders",
-    "team_stage_summary", "stage_coverage", "general_classification", "sprint_standings",
+    "team_stage_summary", "stage_coverage", "general_classification", "sprint_standings", "climb_efforts",
 ]
 MODELS = ["filter_coordinates", "track_sensor_summary", "odometer_check", "track_timeseries", "metric_projection"]
 

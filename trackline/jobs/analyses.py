@@ -194,3 +194,9 @@ def sprint_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = RaceInputs(spark, tables_dir)
     passings = analysis.checkpoint_passing_times(inputs.samples, inputs.points)
     return analysis.sprint_standings(passings, inputs.stored_gates.frame)
+
+
+def climb_efforts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rider and categorized climb: time from foot to summit, height gained, vertical speed."""
+    inputs = RaceInputs(spark, tables_dir)
+    return analysis.climb_efforts(inputs.samples, inputs.points)

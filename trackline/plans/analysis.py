@@ -231,25 +231,92 @@ def haversine_from_route_start(race: DataFrame, route_lines: DataFrame, radius:
     )
 
 
-def checkpoint_passing_times(samples: DataFrame, points: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
-    """Per track and route checkpoint: time and distance of the nearest sample (ties to the earliest).
+def nearest_passings(samples: DataFrame, marks: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
+    """Per track and route mark: time and distance of the nearest sample (ties to the earliest).
 
-    Each sample meets only its own stage's checkpoints (a handful per stage), and the nearest
-    sample per (track, checkpoint) is a map-side-combined aggregate.
+    ``marks`` holds stage_id, a mark key ``mark`` and its ``mark_point``. Each sample meets
+    only its own stage's marks (a handful per stage), and the nearest sample per
+    (track, mark) is a map-side-combined aggregate. Tracks need non-NULL keys.
     """
-    marks = points.where(F.col("cpnumero").isNotNull()).groupBy("stage_id", "cpnumero").agg(
-        F.min_by(F.struct("cptype", "sumcategory", "point"), "index").alias("cp")
-    ).select("stage_id", "cpnumero", "cp.cptype", "cp.sumcategory", F.col("cp.point").alias("cp_point"))
     tracks = samples.where(F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull()).select(
         "rider_slug", "stage_id", "time", "point"
     )
     joined = join_small(tracks, marks, ["stage_id"], "inner")
-    best = joined.groupBy("rider_slug", "stage_id", "cpnumero", "cptype", "sumcategory").agg(
-        nearest(point_distance("point", "cp_point", radius), F.col("time")).alias("n")
+    best = joined.groupBy("rider_slug", "stage_id", "mark").agg(
+        nearest(point_distance("point", "mark_point", radius), F.col("time")).alias("n")
     )
     return best.where(F.col("n").isNotNull()).select(
-        "rider_slug", "stage_id", "cpnumero", "cptype", "sumcategory",
-        F.col("n.t").alias("pass_time"), F.col("n.d").alias("pass_distance"),
+        "rider_slug", "stage_id", "mark", F.col("n.t").alias("pass_time"), F.col("n.d").alias("pass_distance")
+    )
+
+
+def route_checkpoints(points: DataFrame) -> DataFrame:
+    """One row per (stage_id, cpnumero): its first vertex's index, type, category, point, altitude."""
+    return (
+        points.where(F.col("cpnumero").isNotNull())
+        .groupBy("stage_id", "cpnumero")
+        .agg(F.min_by(F.struct("index", "cptype", "sumcategory", "point", "altitude"), "index").alias("cp"))
+        .select("stage_id", "cpnumero", "cp.index", "cp.cptype", "cp.sumcategory", F.col("cp.point").alias("cp_point"), "cp.altitude")
+    )
+
+
+def checkpoint_passing_times(samples: DataFrame, points: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
+    """Per track and route checkpoint: time and distance of the nearest sample (ties to the earliest)."""
+    marks = route_checkpoints(points)
+    passed = nearest_passings(
+        samples, marks.select("stage_id", F.col("cpnumero").alias("mark"), F.col("cp_point").alias("mark_point")), radius
+    )
+    described = passed.join(marks.select("stage_id", F.col("cpnumero").alias("mark"), "cpnumero", "cptype", "sumcategory"), ["stage_id", "mark"])
+    return described.select("rider_slug", "stage_id", "cpnumero", "cptype", "sumcategory", "pass_time", "pass_distance")
+
+
+def climb_feet(points: DataFrame) -> DataFrame:
+    """Each categorized climb's summit and foot: the foot is the lowest known-altitude vertex
+    after the previous checkpoint (or the route start) and up to the summit, the one nearest
+    the summit on ties."""
+    checkpoints = route_checkpoints(points)
+    before = Window.partitionBy("stage_id").orderBy("index")
+    bounded = checkpoints.select(
+        "stage_id", "cpnumero", "cptype", "sumcategory", F.col("index").alias("summit_index"),
+        F.col("cp_point").alias("summit_point"), F.col("altitude").alias("summit_altitude"),
+        F.coalesce(F.lag("index").over(before), F.lit(-1)).alias("after_index"),
+    ).where(F.col("cptype") == "climb")
+    slopes = points.where(F.col("altitude").isNotNull() & F.col("point").isNotNull()).select(
+        "stage_id", "index", "altitude", "point"
+    )
+    joined = join_small(slopes, bounded, ["stage_id"], "inner").where(
+        (F.col("index") > F.col("after_index")) & (F.col("index") <= F.col("summit_index"))
+    )
+    foot = joined.groupBy("stage_id", "cpnumero").agg(
+        F.min(F.struct("altitude", (-F.col("index")).alias("neg_index"), "point")).alias("f")
+    )
+    return bounded.join(foot, ["stage_id", "cpnumero"]).select(
+        "stage_id", "cpnumero", "sumcategory", "summit_index", "summit_point", "summit_altitude",
+        (-F.col("f.neg_index")).alias("foot_index"), F.col("f.point").alias("foot_point"), F.col("f.altitude").alias("foot_altitude"),
+    )
+
+
+def climb_efforts(samples: DataFrame, points: DataFrame, radius: float = EARTH_RADIUS_M, max_offset_m: float = 200.0) -> DataFrame:
+    """Per rider and categorized climb: time from the foot to the summit, height gained and
+    mean vertical speed (m/h), for riders who passed within ``max_offset_m`` of both."""
+    feet = climb_feet(points)
+    def mark(end: str):
+        return F.struct(F.col("cpnumero").alias("cpnumero"), F.lit(end).alias("end")).alias("mark")
+
+    marks = feet.select("stage_id", mark("foot"), F.col("foot_point").alias("mark_point")).unionByName(
+        feet.select("stage_id", mark("summit"), F.col("summit_point").alias("mark_point"))
+    )
+    passed = nearest_passings(samples, marks, radius).where(F.col("pass_distance") <= max_offset_m)
+    both = passed.groupBy("rider_slug", "stage_id", F.col("mark.cpnumero").alias("cpnumero")).agg(
+        F.max(F.when(F.col("mark.end") == "foot", F.col("pass_time"))).alias("foot_time"),
+        F.max(F.when(F.col("mark.end") == "summit", F.col("pass_time"))).alias("summit_time"),
+    )
+    efforts = both.join(feet, ["stage_id", "cpnumero"]).where(F.col("summit_time") > F.col("foot_time"))
+    climb_s = F.col("summit_time") - F.col("foot_time")
+    gain = F.col("summit_altitude") - F.col("foot_altitude")
+    return efforts.select(
+        "rider_slug", "stage_id", "cpnumero", "sumcategory", "foot_time", "summit_time",
+        climb_s.alias("climb_s"), gain.alias("gain_m"), (gain / climb_s * 3600.0).alias("vam_m_per_h"),
     )
 
 
