@@ -6,8 +6,8 @@ instead of duplicates:
 
 * ``BatchPartitionedTable`` - an append-only table partitioned by a data column and by the
   batch id (``updated_at=D/batch_id=N``); a replayed batch overwrites its own partitions.
-* ``VersionedTable`` - a keyed table maintained by upserts; each batch writes a full new
-  version ``version=N`` and readers take the highest complete version.
+* ``VersionedTable`` - a keyed table maintained by upserts; each batch writes its changed
+  rows and tombstones under ``batch_id=N``, and readers keep each key's latest entry.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
-VERSION = "version"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,39 +55,48 @@ class BatchPartitionedTable:
 
 
 class VersionedTable:
+    """A keyed table maintained by upserts, merged on read.
+
+    Each batch writes only its changed rows and a tombstone per deleted key under
+    ``batch_id=N`` (replacing an earlier attempt of the same batch), so the work per batch
+    follows the size of the change, not of the table. Reading keeps, per key, the row of the
+    highest committed batch and drops keys whose latest entry is a tombstone.
+    """
+
     def __init__(self, path: str, schema: T.StructType):
         self.path = path
         self.schema = schema
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(
+            self.schema.fields
+            + [T.StructField("__key", T.StringType()), T.StructField("__deleted", T.BooleanType()), T.StructField(BATCH, T.LongType())]
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows: per key, the latest batch's entry unless it deletes the key."""
         if not path_exists(spark, self.path):
-            return []
-        fs, hpath = _fs(spark, self.path)
-        found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith(f"{VERSION}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The latest complete version (or the latest one older than ``before``)."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        if not versions:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{VERSION}={versions[-1]}")
+        entries = spark.read.schema(self._stored_schema()).parquet(self.path)
+        values = self.schema.fieldNames()
+        latest = entries.groupBy("__key").agg(
+            F.max_by(F.struct(F.col("__deleted"), *[F.col(c) for c in values]), F.col(BATCH)).alias("e")
+        )
+        return latest.where(~F.col("e.__deleted")).select(*[F.col(f"e.{c}").alias(c) for c in values])
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Write version ``batch_id``: the previous version without the changed (and deleted)
-        keys, plus the changed rows. Built from the version before this batch, so a replay
-        of the batch rewrites the same version."""
-        spark = changes.sparkSession
-        previous = self.read(spark, before=batch_id)
-        gone = changes.select(*keys)
+        """Record batch ``batch_id``: ``changes`` replace their keys' rows, ``deleted`` keys
+        not among the changes are removed."""
+        key = F.to_json(F.struct(*[F.col(k) for k in keys]))
+        rows = changes.select(*self.schema.fieldNames()).withColumns({"__key": key, "__deleted": F.lit(False)})
         if deleted is not None:
-            gone = gone.unionByName(deleted.select(*keys))
-        # A struct of the keys compares NULL fields as equal, so NULL keys are replaced too.
-        keyed = previous.withColumn("__key", F.struct(*keys))
-        kept = keyed.join(gone.select(F.struct(*keys).alias("__key")).distinct(), "__key", "left_anti").drop("__key")
-        new = kept.unionByName(changes.select(*self.schema.fieldNames()))
-        new.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={batch_id}")
+            gone = deleted.select(*keys).distinct().withColumn("__key", key).join(rows.select("__key"), "__key", "left_anti")
+            tombstones = gone.select(
+                *[(F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType)).alias(f.name) for f in self.schema.fields],
+                "__key",
+                F.lit(True).alias("__deleted"),
+            )
+            rows = rows.unionByName(tombstones)
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(BATCH).parquet(self.path)
