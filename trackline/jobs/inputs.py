@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,3 +101,14 @@ class RaceInputs:
     def windows(self, columns: list[str]) -> DataFrame:
         gates = self.stored_gates
         return timed_windows(self.samples, gates.frame, columns, gate_rows=gates.rows)
+
+    def prepare_results(self) -> None:
+        """Store the gate table and the route lengths, as two concurrent Spark jobs.
+
+        The two are independent (telemetry against route ends; route vertices alone), so the
+        cluster works on both at once instead of one after the other.
+        """
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            lengths = pool.submit(lambda: self.stored_lengths)
+            self.stored_gates
+            lengths.result()

@@ -60,6 +60,7 @@ def sample_gate_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per rider and stage, duration, heart rate, speed and thinned line between the gates."""
     inputs = RaceInputs(spark, tables_dir)
+    inputs.prepare_results()
     summary = tracks.window_summary(inputs.windows(["time", "point", "heartrate"]))
     return tracks.stage_results(summary, inputs.dims)
 
