@@ -85,9 +85,14 @@ class RaceInputs:
         lines = self.route_lines.withColumn("point", geo_point("longitude", "latitude"))
         return route_paths(self.stages_info, lines, order_col="line_no", rows_at_most=self.stored_lengths.rows)
 
+    @cached_property
+    def stored_dims(self):
+        """Stage dimensions (stage, date, route length), stored once with their row count."""
+        return store(stage_dimensions(self.stages_info, self.lengths, self.stored_lengths.rows), "stage-dimensions")
+
     @cached_property
     def dims(self) -> DataFrame:
-        return stage_dimensions(self.stages_info, self.lengths, self.stored_lengths.rows)
+        return self.stored_dims.frame
 
     @cached_property
     def gates(self) -> DataFrame:
@@ -103,12 +108,12 @@ class RaceInputs:
         return timed_windows(self.samples, gates.frame, columns, gate_rows=gates.rows)
 
     def prepare_results(self) -> None:
-        """Store the gate table and the route lengths, as two concurrent Spark jobs.
+        """Store the gate table, and meanwhile the route lengths and stage dimensions.
 
-        The two are independent (telemetry against route ends; route vertices alone), so the
-        cluster works on both at once instead of one after the other.
+        The two chains are independent (telemetry against route ends; route vertices and the
+        stage list), so they run as concurrent Spark jobs instead of one after the other.
         """
         with ThreadPoolExecutor(max_workers=1) as pool:
-            lengths = pool.submit(lambda: self.stored_lengths)
+            dims = pool.submit(lambda: self.stored_dims)
             self.stored_gates
-            lengths.result()
+            dims.result()

@@ -62,7 +62,7 @@ def stage_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = RaceInputs(spark, tables_dir)
     inputs.prepare_results()
     summary = tracks.window_summary(inputs.windows(["time", "point", "heartrate"]))
-    return tracks.stage_results(summary, inputs.dims)
+    return tracks.stage_results(summary, inputs.dims, inputs.stored_dims.rows)
 
 
 def metric_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

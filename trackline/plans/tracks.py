@@ -120,13 +120,13 @@ def window_summary(windows: DataFrame, stride: int = LINE_STRIDE_S) -> DataFrame
     )
 
 
-def stage_results(summary: DataFrame, dims: DataFrame) -> DataFrame:
+def stage_results(summary: DataFrame, dims: DataFrame, dims_rows: int | None = None) -> DataFrame:
     """Per-rider stage results from window summaries and stage dimensions.
 
     ``dims`` holds (stage, date, route_length) per stage; a stage listed with several dates
-    yields one row per date, as grouping by date does.
+    yields one row per date, as grouping by date does. ``dims_rows`` bounds its rows.
     """
-    joined = join_small(summary, dims.withColumnRenamed("stage", "stage_id"), ["stage_id"], "left")
+    joined = join_small(summary, dims.withColumnRenamed("stage", "stage_id"), ["stage_id"], "left", rows_at_most=dims_rows)
     return joined.select(
         concat_key("rider_slug", "stage_id").alias("id"),
         "rider_slug",
