@@ -44,3 +44,13 @@ def test_versioned_upserts_replace_changed_keys(spark, tmp_path):
     table.upsert(spark.createDataFrame([("b", 2), (None, 2)], schema), ["k"], 1)
     table.upsert(spark.createDataFrame([("b", 2), (None, 2)], schema), ["k"], 1)
     assert sorted((tuple(r) for r in table.read(spark).collect()), key=repr) == sorted([("a", 1), ("b", 2), (None, 2)], key=repr)
+
+
+def test_a_key_may_hold_several_rows_of_its_latest_batch(spark, tmp_path):
+    schema = "k string, v long"
+    table = VersionedTable(str(tmp_path / "t"), spark.createDataFrame([], schema).schema)
+    table.upsert(spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], schema), ["k"], 0)
+    table.upsert(spark.createDataFrame([("a", 3), ("a", 4)], schema), ["k"], 1)
+    keys = spark.createDataFrame([("b",)], "k string")
+    table.upsert(spark.createDataFrame([], schema), ["k"], 2, deleted=keys)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 3), ("a", 4)]

@@ -74,15 +74,16 @@ class VersionedTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, the latest batch's entry unless it deletes the key."""
+        """The current rows: per key, every row of its latest batch unless that batch deletes it.
+
+        A key may hold several rows (all written by the same batch).
+        """
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         entries = spark.read.schema(self._stored_schema()).parquet(self.path)
-        values = self.schema.fieldNames()
-        latest = entries.groupBy("__key").agg(
-            F.max_by(F.struct(F.col("__deleted"), *[F.col(c) for c in values]), F.col(BATCH)).alias("e")
-        )
-        return latest.where(~F.col("e.__deleted")).select(*[F.col(f"e.{c}").alias(c) for c in values])
+        latest = entries.groupBy("__key").agg(F.max(BATCH).alias(BATCH))
+        current = entries.join(latest, ["__key", BATCH]).where(~F.col("__deleted"))
+        return current.select(*self.schema.fieldNames())
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record batch ``batch_id``: ``changes`` replace their keys' rows, ``deleted`` keys
