@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackline.functions.geo import geo_point
+from trackline.operators.joins import materialize, store
 from trackline.plans.staging import (
     clean_riders,
     clean_telemetry,
@@ -21,8 +23,6 @@ from trackline.plans.staging import (
     typed_stages_info,
 )
 from trackline.plans.tracks import gate_times, timed_windows
-from trackline.functions.geo import geo_point
-from trackline.operators.joins import materialize, store
 from trackline.sources.tables import Tables
 
 
@@ -104,6 +104,7 @@ class RaceInputs:
         return store(self.gates, "gate-times")
 
     def windows(self, columns: list[str]) -> DataFrame:
+        """Timed-window samples (with both gate times) of every qualifying track."""
         gates = self.stored_gates
         return timed_windows(self.samples, gates.frame, columns, gate_rows=gates.rows)
 
