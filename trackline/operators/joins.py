@@ -49,9 +49,16 @@ def join_small(
 class Stored:
     """A DataFrame read back from storage, with the row count observed while writing it."""
 
-    def __init__(self, frame: DataFrame, rows: int):
+    def __init__(self, frame: DataFrame, rows: int, path: str):
         self.frame = frame
         self.rows = rows
+        self._path = path
+
+    def remove(self) -> None:
+        """Delete the stored files, once nothing reads ``frame`` any more."""
+        spark = self.frame.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def store(df: DataFrame, label: str = "stored") -> Stored:
@@ -68,7 +75,7 @@ def store(df: DataFrame, label: str = "stored") -> Stored:
     obs = Observation(f"store-{label}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
-    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), rows)
+    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), rows, path)
 
 
 def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
