@@ -11,7 +11,7 @@ patterns, of which there are at most three to the power of the number of rules.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,22 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 ROUNDS = 25
 
-# Rule name -> (statistic, bad above or below, good above or below). Between the two bounds a
-# rule abstains, and so does a rule whose statistic is NULL.
+# First beliefs: how often a vote of each rule is right, and the share of good texts. A rule
+# sees one kind of fault (or the absence of all) and abstains on every other text.
 RULES = {
-    "symbols": ("symbols_per_word", ">", 0.10, "<", 0.02),
-    "repeats": ("repeat_share", ">", 0.20, "<", 0.05),
-    "capitals": ("capital_share", ">", 0.40, "<", 0.15),
-    "exclamations": ("exclamations_per_word", ">", 0.30, "<", 0.05),
-    "bars": ("bars_per_word", ">", 0.15, "<", 0.02),
-    "duplicate_lines": ("duplicate_line_share", ">", 0.30, "<", 0.05),
-    "variety": ("distinct_word_share", "<", 0.15, ">", 0.35),
-    "word_length": ("mean_word_chars", ">", 14.0, "<", 10.0),
+    "symbols": 0.98,
+    "bars": 0.98,
+    "shouting": 0.98,
+    "marks": 0.98,
+    "repeats": 0.98,
+    "duplicate_lines": 0.98,
+    "variety": 0.98,
+    "word_length": 0.95,
+    "plain": 0.95,
 }
+GOOD_SHARE = 0.85
+# Weight of the first beliefs, in texts.
+BELIEF_TEXTS = 20
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -74,34 +78,32 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     read = documents.select(
         "doc_id",
         F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).alias("n_symbols"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"\|+", ""))).alias("n_bars"),
-        (F.length(text) - F.length(F.regexp_replace(text, "!+", ""))).alias("n_exclamations"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
+        F.regexp_replace(text, r"[^#*$%&|<>!\p{Lu}]+", "").alias("marks"),
         lines.alias("lines"),
     )
     hashed = read.select(
         "doc_id",
-        "n_symbols",
-        "n_bars",
-        "n_exclamations",
-        "n_capitals",
+        F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")).alias("n_symbols"),
+        F.length(F.regexp_replace("marks", r"[^|]+", "")).alias("n_bars"),
+        F.length(F.regexp_replace("marks", "[^!]+", "")).alias("n_exclamations"),
+        F.length(F.regexp_replace("marks", r"\P{Lu}+", "")).alias("n_capitals"),
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    windowed = hashed.withColumn("n_distinct", F.size(F.array_distinct("hashes"))).withColumn(
-        "windows",
-        F.when(
-            F.col("n_words") >= WINDOW_WORDS,
-            F.transform(
-                F.sequence(F.lit(0), F.col("n_words") - WINDOW_WORDS),
-                lambda k: F.xxhash64(*(F.get(F.col("hashes"), k + j) for j in range(WINDOW_WORDS))),
-            ),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
+    # Runs of 2, 4 and then 8 words: each hash combines two neighbouring runs of half the length.
+    windowed = hashed.withColumn("n_distinct", F.size(F.array_distinct("hashes"))).withColumnRenamed("hashes", "windows")
+    for length in (1, 2, 4):
+        runs = F.size("windows") - length
+        windowed = windowed.withColumn(
+            "windows",
+            F.when(
+                runs > 0,
+                F.zip_with(F.slice("windows", F.lit(1), runs), F.slice("windows", F.lit(length + 1), runs), lambda a, b: F.xxhash64(a, b)),
+            ).otherwise(F.array().cast("array<bigint>")),
+        )
     sorted_windows = windowed.withColumn(
         "windows",
         F.when(
@@ -118,77 +120,63 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _votes(stats: DataFrame) -> DataFrame:
-    """Add ``votes``: one of G(ood), B(ad) or - (abstains) per rule, as text."""
+    """Add ``votes``: one of G(ood), B(ad) or - (abstains) per rule, in the order of ``RULES``."""
     words = F.col("n_words")
-    measured = {
-        "symbols_per_word": _share(F.col("n_symbols") - F.col("n_bars"), words),
-        "repeat_share": _share(F.col("n_repeat_words"), words),
-        "capital_share": _share(F.col("n_capitals"), F.col("word_chars")),
-        "exclamations_per_word": _share(F.col("n_exclamations"), words),
-        "bars_per_word": _share(F.col("n_bars"), words),
-        "duplicate_line_share": _share(F.col("n_dup_lines"), F.col("n_lines")),
-        "distinct_word_share": F.when(words >= 50, F.col("n_distinct") / F.least(words, F.lit(1000))),
-        "mean_word_chars": _share(F.col("word_chars"), words),
+    symbols, bars = _share(F.col("n_symbols") - F.col("n_bars"), words), _share(F.col("n_bars"), words)
+    exclamations, capitals = _share(F.col("n_exclamations"), words), _share(F.col("n_capitals"), F.col("word_chars"))
+    repeated, same_lines = _share(F.col("n_repeat_words"), words), _share(F.col("n_dup_lines"), F.col("n_lines"))
+    # Longer texts repeat more of their words, so the share is taken of at most 1,000.
+    distinct, word_chars = F.col("n_distinct") / F.least(words, F.lit(1000)), _share(F.col("word_chars"), words)
+    bad = {
+        "symbols": symbols > 0.10,
+        "bars": bars > 0.15,
+        "shouting": (exclamations > 0.30) | (capitals > 0.40),
+        "marks": symbols + bars + exclamations > 0.25,
+        "repeats": repeated > 0.20,
+        "duplicate_lines": same_lines > 0.30,
+        "variety": (words >= 50) & (distinct < 0.15),
+        "word_length": (word_chars > 14) | (word_chars < 2),
     }
-
-    def vote(rule: tuple) -> Column:
-        statistic, bad_side, bad, good_side, good = rule
-        value = measured[statistic]
-        is_bad = value > bad if bad_side == ">" else value < bad
-        is_good = value > good if good_side == ">" else value < good
-        return F.when(is_bad, "B").when(is_good, "G").otherwise("-")
-
-    return stats.withColumn("votes", F.concat(*(vote(r) for r in RULES.values())))
-
-
-def _posterior(model: dict) -> Column:
-    """Probability that a text is good given its votes, under the rules' vote rates."""
-
-    def log_likelihood(side: str) -> Column:
-        terms = []
-        for k, name in enumerate(RULES):
-            rates, cast = model[name][side], F.substring("votes", k + 1, 1)
-            terms.append(F.when(cast == "B", F.log(F.lit(rates["B"]))).when(cast == "G", F.log(F.lit(rates["G"]))).otherwise(F.log(F.lit(rates["-"]))))
-        return reduce(lambda a, b: a + b, terms)
-
-    good = F.log(F.lit(model["prior"])) + log_likelihood("good")
-    bad = F.log(F.lit(1 - model["prior"])) + log_likelihood("bad")
-    return 1 / (1 + F.exp(F.least(bad - good, F.lit(700.0))))
+    good = {
+        "plain": (symbols < 0.02) & (bars < 0.02) & (exclamations < 0.05) & (capitals < 0.15) & (repeated < 0.05) & (same_lines < 0.10),
+    }
+    cast = [F.when(bad[r], "B").otherwise("-") if r in bad else F.when(good[r], "G").otherwise("-") for r in RULES]
+    return stats.withColumn("votes", F.concat(*cast))
 
 
-def _start() -> dict:
-    model: dict = {name: {"good": {"G": 0.80, "B": 0.02, "-": 0.18}, "bad": {"G": 0.55, "B": 0.25, "-": 0.20}} for name in RULES}
-    return model | {"prior": 0.85}
+def _posterior(accuracy: dict[str, float], good_share: float) -> Column:
+    """Probability that a text is good given its votes; abstaining rules say nothing."""
+    odds = F.lit(math.log(good_share / (1 - good_share)))
+    for k, rule in enumerate(RULES):
+        weight, cast = math.log(accuracy[rule] / (1 - accuracy[rule])), F.substring("votes", k + 1, 1)
+        odds = odds + F.when(cast == "G", weight).when(cast == "B", -weight).otherwise(0.0)
+    return 1 / (1 + F.exp(-odds))
 
 
-def fit_rules(votes: DataFrame, rounds: int = ROUNDS) -> dict:
-    """Estimate the share of good texts and each rule's vote rates from ``votes`` by expectation-maximisation.
+def fit_rules(votes: DataFrame, rounds: int = ROUNDS) -> tuple[dict[str, float], float]:
+    """Estimate every rule's accuracy and the share of good texts from ``votes`` by expectation-maximisation.
 
-    Both steps are one aggregate over the counts of vote patterns. Every rate starts from a
-    weak prior of a few texts, so that a vote never seen keeps a small probability.
+    Both steps are one aggregate over the counts of vote patterns. The first beliefs weigh as
+    much as a few texts, so no estimate reaches 0 or 1.
     """
     patterns = store(votes.groupBy("votes").count().coalesce(1), "vote-patterns").frame
-    model = _start()
+    accuracy, good_share = dict(RULES), GOOD_SHARE
     for _ in range(rounds):
-        p = patterns.withColumn("good", _posterior(model) * F.col("count")).withColumn("bad", F.col("count") - F.col("good"))
-        sums = [F.sum("good").alias("good"), F.sum("bad").alias("bad")]
-        for k, name in enumerate(RULES):
+        weighed = patterns.withColumn("good", _posterior(accuracy, good_share) * F.col("count"))
+        sums = [F.sum("good").alias("good"), F.sum("count").alias("texts")]
+        for k, rule in enumerate(RULES):
             cast = F.substring("votes", k + 1, 1)
-            sums += [F.sum(F.when(cast == v, F.col(side)).otherwise(0.0)).alias(f"{name}_{side}_{v}") for side in ("good", "bad") for v in "GB-"]
-        total = p.agg(*sums).first()
-        if total["good"] is None:
-            return model
-        before = model["prior"]
-        prior = (total["good"] + 17) / (total["good"] + total["bad"] + 20)
-        start = _start()
-        model = {"prior": prior}
-        for name in RULES:
-            model[name] = {
-                side: {v: (total[f"{name}_{side}_{v}"] + 10 * start[name][side][v]) / (total[side] + 10) for v in "GB-"} for side in ("good", "bad")
-            }
-        if abs(before - prior) < 1e-6:
+            agreed = F.when(cast == "G", F.col("good")).when(cast == "B", F.col("count") - F.col("good")).otherwise(0.0)
+            sums += [F.sum(agreed).alias(f"right_{rule}"), F.sum(F.when(cast != "-", F.col("count")).otherwise(0)).alias(f"cast_{rule}")]
+        total = weighed.agg(*sums).first()
+        if not total["texts"]:
+            break
+        before = good_share
+        good_share = (total["good"] + BELIEF_TEXTS * GOOD_SHARE) / (total["texts"] + BELIEF_TEXTS)
+        accuracy = {r: (total[f"right_{r}"] + BELIEF_TEXTS * RULES[r]) / (total[f"cast_{r}"] + BELIEF_TEXTS) for r in RULES}
+        if abs(before - good_share) < 1e-6:
             break
-    return model
+    return accuracy, good_share
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -202,10 +190,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     """
     judged = store(_votes(text_statistics(documents)), "rule-votes").frame
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    model = fit_rules(judged)
+    accuracy, good_share = fit_rules(judged)
     return (
         judged.withColumn("base_failed", failed)
-        .withColumn("probability", _posterior(model))
+        .withColumn("probability", _posterior(accuracy, good_share))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~F.col("base_failed") & (F.col("probability") >= 0.5)).alias("kept"), "probability", "votes",
