@@ -38,6 +38,9 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
 
 _CODES, _IN_WORD = _byte_codes()
 
+# Byte classes for terms: letters, digits and all of U+0080 and above, without punctuation.
+TERM_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+
 
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,27 +77,39 @@ def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         first = end
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of the first word of every row (plus the total)."""
+def word_spans(
+    raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD, cuts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of the first word of every row (plus the total).
+
+    ``in_word`` tells which byte values belong to words; ``cuts`` lists further bytes that begin a word.
+    """
     inside = np.zeros(len(raw) + 1, dtype=bool)
-    inside[:-1] = _IN_WORD[raw]
+    inside[:-1] = in_word[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)  # a row's first byte begins a word even right after another word
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate(([False], inside[:-1]))
     starts = np.flatnonzero(inside & (~before | edge))
     ends = np.flatnonzero(before & (~inside | edge))
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word of a chunk, and the index of the first word of every row (plus the total)."""
-    starts, ends, rows = word_spans(raw, offsets)
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of every span, with A-Z read as a-z."""
     if not len(starts):
-        return np.zeros(0, np.uint64), rows
+        return np.zeros(0, np.uint64)
     power, inverse = _powers(max(CHUNK_BYTES * 2, 1 << int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_CODES[raw] * power[: len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), rows
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_words(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a chunk, and the index of the first word of every row (plus the total)."""
+    starts, ends, rows = word_spans(raw, offsets, in_word)
+    return hash_spans(raw, starts, ends), rows
 
 
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
