@@ -131,11 +131,11 @@ def fit_quality(texts: DataFrame, features: int = FEATURES, seed: int = 7) -> Ke
     return KernelModel(mean, scale, frequencies, phases, weights, curve.boundaries.toArray(), curve.predictions.toArray())
 
 
-def score_quality(documents: DataFrame, model: KernelModel) -> DataFrame:
-    """``documents`` with ``score``, the probability (0 to 1) of being good, from the text alone.
+def score_quality(documents: DataFrame, model: KernelModel, out: str = "score") -> DataFrame:
+    """``documents`` with a column ``out``: the probability (0 to 1) of being good, from the text alone.
 
     NULL counts as empty. Repeated rows score alike and an empty table gives an empty result.
-    A column that is already named ``score`` is replaced.
+    A column that already has the name is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -145,7 +145,7 @@ def score_quality(documents: DataFrame, model: KernelModel) -> DataFrame:
 
         return pd.Series(shared.value.score(text_statistics(pa.array(text, pa.large_string()))))
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(out, score("text"))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int = 0, fit_rows: int = FIT_ROWS) -> DataFrame:

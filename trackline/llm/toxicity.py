@@ -124,11 +124,11 @@ def fit_toxicity(texts: DataFrame, rounds: int = ROUNDS, passes: int = PASSES) -
     return LinearModel(known[used], weights[used], float(-z[-1] / ((BETA + np.sqrt(n[-1])) / ALPHA + L2)))
 
 
-def score_toxicity(documents: DataFrame, model: LinearModel) -> DataFrame:
-    """``documents`` with ``score``, the probability (0 to 1) of being toxic, from the text alone.
+def score_toxicity(documents: DataFrame, model: LinearModel, out: str = "score") -> DataFrame:
+    """``documents`` with a column ``out``: the probability (0 to 1) of being toxic, from the text alone.
 
     A NULL or empty text scores the bias. Repeated rows score alike and an empty table gives
-    an empty result. A column that is already named ``score`` is replaced.
+    an empty result. A column that already has the name is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -140,7 +140,7 @@ def score_toxicity(documents: DataFrame, model: LinearModel) -> DataFrame:
         sums = [m.weights[_matches(f, m.features)].sum() for f in text_features(pa.array(text, pa.large_string()))]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums) + m.bias, -30, 30))))
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(out, score("text"))
 
 
 def _matches(features: np.ndarray, known: np.ndarray) -> np.ndarray:
