@@ -11,8 +11,8 @@ orders at once, and only pairs that pass under all of them are compared in full:
    their shingles. Each group of sets around a shingle links to a few of its members first.
    Then only sets outside the group's main component meet the rest of the group, so a group
    of thousands of copies never makes all its pairs.
-3. A 512-bit parity signature of each set bounds the difference of two sets from below and
-   drops most unlike pairs; the other orders and the full comparison see what is left.
+3. Parity signatures bound the difference of two sets from below and drop most unlike pairs;
+   the other orders and the full comparison see what is left.
 
 Every link between different components is found: all filters are exact bounds.
 """
@@ -92,39 +92,49 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """Bit k is set when an odd number of shingles fall on k."""
-    bits = SIGNATURE_WORDS * 64
+def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Bit k is set when an odd number of shingles fall on k; ``bits`` is a power of two."""
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _wide_signature(shingles: np.ndarray) -> np.ndarray:
+    """A signature of about one bit per shingle, so that it tells large sets apart as well."""
+    return _signature(shingles, max(SIGNATURE_WORDS * 64, 1 << max(0, len(shingles) - 1).bit_length()))
+
+
 def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
     values = np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
+def _owner():
+    """What tells one row's text from another's; rows that repeat both parts hold one text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+
+
 def _sketches(documents: DataFrame, shingle_words: int, percent: int, frequency) -> DataFrame:
     """Per document: its set's id and size, the prefix under the first order, and the signature."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = frequency.value
         for batch in batches:
-            ids, sizes, prefixes, signatures = [], [], [], []
+            ids, sizes, prefixes, signatures, wide = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), shingle_words):
                 ids.append(_set_id(shingles))
                 sizes.append(len(shingles))
                 prefixes.append(_prefix(_ranks(shingles, levels), percent) if len(shingles) else np.zeros(0, np.int64))
-                signatures.append(_signature(shingles))
+                signatures.append(_signature(shingles, SIGNATURE_WORDS * 64))
+                wide.append(_wide_signature(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 _lists(prefixes, pa.int64()), _lists(signatures, pa.int64())],
-                names=["doc_id", "text_key", "set_id", "n_shingles", "prefix", "signature"],
+                [batch.column("doc_id"), batch.column("owner"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                 _lists(prefixes, pa.int64()), _lists(signatures, pa.int64()), _lists(wide, pa.int64())],
+                names=["doc_id", "owner", "set_id", "n_shingles", "prefix", "signature", "wide"],
             )
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sketch, "doc_id long, text_key long, set_id long, n_shingles long, prefix array<long>, signature array<long>"
+    return documents.select("doc_id", _owner().alias("owner"), "text").mapInArrow(
+        sketch, "doc_id long, owner struct<doc_id: long, text_key: long>, set_id long, n_shingles long, prefix array<long>, signature array<long>, wide array<long>"
     )
 
 
@@ -137,6 +147,21 @@ def _may_link(percent: int, left: str, right: str):
     return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (distance * (100 + percent) <= (size + other) * (100 - percent))
 
 
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets whose sizes and wide signatures allow a link."""
+
+    def folded(side: str):
+        wide, words = F.col(f"{side}.wide"), F.least(F.size("x.wide"), F.size("y.wide"))
+        halves = F.zip_with(F.slice(wide, F.lit(1), words), F.slice(wide, words + 1, words), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(wide) > words, halves).otherwise(wide)
+
+    differing = F.zip_with(folded("x"), folded("y"), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    near = distance * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+    both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id")).join(sets.alias("y"), F.col("b") == F.col("y.set_id"))
+    return both.where(_may_link(percent, "x", "y")).where(near).select("a", "b")
+
+
 def _leader_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of each set with a few leaders of every group it is in; groups of three or fewer are complete."""
     leaders = members.groupBy("token").agg(
@@ -151,9 +176,7 @@ def _leader_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
         .distinct()
     )
-    return met.join(sets.alias("x"), F.col("a") == F.col("x.set_id")).join(sets.alias("y"), F.col("b") == F.col("y.set_id")).where(
-        _may_link(percent, "x", "y")
-    ).select("a", "b")
+    return _close_pairs(met, sets, percent)
 
 
 def _outsider_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -169,16 +192,17 @@ def _outsider_pairs(members: DataFrame, sets: DataFrame, components: DataFrame,
         .where("components > 1 and sets > 3")
         .select("token", F.col("main.component").alias("main"))
     )
-    open_groups = store(placed.join(main, "token").join(sets.withColumnRenamed("n", "size"), "set_id").select(
+    open_groups = store(placed.join(main, "token").join(sets.select("set_id", F.col("n").alias("size"), "signature"), "set_id").select(
         "token", "set_id", "component", "main", F.col("size").alias("n"), "signature"
     ), "open-groups").frame
     x, y = open_groups.where("component != main").alias("x"), open_groups.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    return (
+    met = (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & once & _may_link(percent, "x", "y"))
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
+    return _close_pairs(met, sets, percent)
 
 
 def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, shingle_words: int, percent: int, frequency) -> DataFrame:
@@ -188,7 +212,9 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, shingle_word
         levels = frequency.value
         for batch in batches:
             found = list(shingle_sets(batch.column("text"), shingle_words))
-            prefixes = [_lists([_prefix(_ranks(s, levels, seed), percent) for s in found], pa.int64()) for seed in FILTER_ORDERS]
+            prefixes = [
+                _lists([_prefix(_ranks(s, levels, seed), percent).astype(np.int32) for s in found], pa.int32()) for seed in FILTER_ORDERS
+            ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in found], pa.int64()), *prefixes, _lists([s.view(np.int64) for s in found], pa.int64())],
                 names=["set_id", "second", "third", "shingles"],
@@ -196,11 +222,10 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, shingle_word
 
     stored = store(pairs, "pairs")
     wanted = stored.frame.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = store(wanted.join(sets, "set_id").select("text_key").distinct(), "pair-texts")
-    found = join_small(documents.select("text", F.xxhash64("text").alias("text_key")), texts.frame, ["text_key"], "left_semi", rows_at_most=texts.rows)
-    full = store(found.dropDuplicates(["text_key"]).select("text").mapInArrow(
-        expand, "set_id long, second array<long>, third array<long>, shingles array<long>"
-    ).dropDuplicates(["set_id"]), "pair-sets").frame
+    texts = store(wanted.join(sets, "set_id").select("owner"), "pair-texts")
+    owned = documents.select("text", _owner().alias("owner"))
+    found = join_small(owned, texts.frame, ["owner"], "left_semi", rows_at_most=texts.rows)
+    full = store(found.select("text").mapInArrow(expand, "set_id long, second array<int>, third array<int>, shingles array<long>"), "pair-sets").frame
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     total = F.size("x.shingles") + F.size("y.shingles")
     return (
@@ -227,7 +252,8 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = SHINGLE
     sketched = store(_sketches(documents, shingle_words, percent, frequency), "sketches").frame
     filled = sketched.where("n_shingles > 0")
     sets = store(
-        filled.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")),
+        filled.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.min("owner").alias("owner"), F.first("signature").alias("signature"),
+            F.first("wide").alias("wide")),
         "sets",
     ).frame
     tokens = filled.select("set_id", F.explode("prefix").alias("token"))
