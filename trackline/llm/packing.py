@@ -26,7 +26,7 @@ from trackline.operators.joins import store
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 15
-# Distinct words that a task remembers the ids of; beyond it the memory starts anew.
+# Distinct words that a process remembers the ids of; beyond it the memory starts anew.
 KNOWN_WORDS = 1_000_000
 _TEXT_BYTES = 4 << 20
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
@@ -80,7 +80,7 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 class _WordIds:
-    """Token ids of words seen before, so that each distinct word is encoded once per task."""
+    """Token ids of words seen before, so that each distinct word is encoded once per process."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -107,9 +107,9 @@ class _WordIds:
             data = raw.tobytes()
             encoded = self.tokenizer.encode_batch_fast([data[starts[k] : ends[k]].decode() for k in new], add_special_tokens=False)
             lists = [e.ids for e in encoded]
-            known, order = np.concatenate((self.known, distinct[~there])), np.concatenate((self.order, len(self.bounds) - 1 + np.arange(len(new))))
-            by_hash = np.argsort(known)
-            self.known, self.order = known[by_hash], order[by_hash]
+            at = np.searchsorted(self.known, distinct[~there])
+            self.known = np.insert(self.known, at, distinct[~there])
+            self.order = np.insert(self.order, at, len(self.bounds) - 1 + np.arange(len(new)))
             self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in lists])))
             self.ids = np.concatenate((self.ids, np.fromiter((i for x in lists for i in x), np.uint32)))
         place = self._find(distinct)[0][which]
@@ -118,6 +118,12 @@ class _WordIds:
         return self.ids[np.arange(before[-1]) + np.repeat(self.bounds[place] - before[:-1], lengths)], before
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> _WordIds:
+    """The memory of this Python process, which lasts from task to task."""
+    return _WordIds(_tokenizer(definition))
+
+
 def _word_cuts(raw: np.ndarray) -> np.ndarray:
     """Bytes where the tokenizer always begins a new word: between an ASCII letter and an ASCII mark."""
     if len(raw) < 2:
@@ -139,7 +145,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
     kind = id_type(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(_tokenizer(shared.value))
+        words = _word_ids(shared.value)
         for batch in batches:
             for first, end, raw, offsets in text_chunks(batch.column("text"), _TEXT_BYTES):
                 starts, ends, rows = word_spans(raw, offsets, cuts=_word_cuts(raw))
