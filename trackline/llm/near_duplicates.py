@@ -268,5 +268,5 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = SHINGLE
     placed = sketched.select("doc_id", "n_shingles", "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
     placed = store(placed.select("doc_id", "n_shingles", group.alias("group")), "placed").frame
-    smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    smallest = store(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest")), "groups").frame
     return placed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
