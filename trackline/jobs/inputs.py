@@ -83,7 +83,7 @@ class RaceInputs:
     def paths(self) -> DataFrame:
         # Lines ordered by line_no, the same order as index, without ranking the vertices.
         lines = self.route_lines.withColumn("point", geo_point("longitude", "latitude"))
-        return route_paths(self.stages_info, lines, order_col="line_no", rows_at_most=self.stored_lengths.rows)
+        return route_paths(self.stages_info, lines, order_col="line_no")
 
     @cached_property
     def stored_dims(self):

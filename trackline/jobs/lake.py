@@ -16,6 +16,7 @@ from trackline.contracts import RACE, RESULT_SNAPSHOTS, RIDERS, ROUTE_SNAPSHOTS,
 from trackline.functions.partitions import RACE_END_DAY, RACE_FIRST_DAY
 from trackline.jobs.inputs import RaceInputs
 from trackline.jobs.models import stage_results
+from trackline.operators.joins import materialize
 from trackline.plans import drift
 from trackline.plans.quality import typed_with_violations
 from trackline.plans.staging import route_metrics, telemetry_typed
@@ -268,6 +269,7 @@ def snapshot_metric(
     are logged, and NULL or repeated keys are written next to the history under
     ``_errors/snapshot_id=N``.
     """
+    current = materialize(current, f"{label}-current")
     store = SnapshotStore(spark, store_path or scratch_dir(spark, label), schema)
     if store_path is None:
         store.seed(history)

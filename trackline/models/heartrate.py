@@ -21,6 +21,8 @@ FEATURES = ["grade_smooth", "velocity_smooth", "cadence", "watts", "moving", "al
 MISSING = -999.0
 # Plausible heart-rate range of predictions, in beats per minute.
 LOW_BPM, HIGH_BPM = 40.0, 220.0
+# Most labelled samples that the model is fitted on; predictions always cover every row.
+FIT_ROWS = 1_000_000
 
 
 def _known(c: str) -> Column:
@@ -58,9 +60,15 @@ def predict(model: PipelineModel, samples: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_heartrate", clipped).drop("features", "prediction", *[f"f_{c}" for c in FEATURES])
 
 
-def impute(race: DataFrame) -> DataFrame:
-    """Predicted heart rate for every sample missing one, from a model trained on all labels."""
-    model = train(labelled(race))
+def fitting_rows(known: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
+    """About ``rows`` labelled samples at most, picked by a hash of their recording and time."""
+    share = min(1.0, rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("activity_id", "time"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+
+
+def impute(race: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Predicted heart rate for every sample missing one, from a model trained on about ``fit_rows`` labels at most."""
+    model = train(fitting_rows(labelled(race), fit_rows))
     return predict(model, missing_heartrate(race)).select(
         "rider_slug", "stage_id", "activity_id", "time", "predicted_heartrate"
     )

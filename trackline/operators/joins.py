@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension side, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+# Tasks over which a spread shuffle join deals out the rows of one key.
+SALTS = 16
 
 
 def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -18,6 +20,18 @@ def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def join_spread(big: DataFrame, small: DataFrame, on: list[str], spread: str, salts: int = SALTS) -> DataFrame:
+    """Inner join on ``on`` that deals out each key's rows of ``big`` over ``salts`` parts by a hash of ``spread``.
+
+    ``small`` is repeated once per part. Use it where an aggregate by the same keys follows:
+    adaptive execution does not split such a join, since the aggregate would need another
+    shuffle. Here the aggregate combines partially within the parts before its own shuffle.
+    """
+    dealt = big.withColumn("__salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    repeated = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return dealt.join(repeated, [*on, "__salt"]).drop("__salt")
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -26,17 +40,20 @@ def join_small(
     max_rows: int | None = None,
     null_safe: bool = False,
     rows_at_most: int | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """Join ``big`` with a dimension table, broadcasting it only when its row count is checked small.
 
     ``rows_at_most`` is a known upper bound on the rows of ``small`` (such as the count
     observed while storing it); without one the rows are counted. Beyond ``max_rows``
     (default ``BROADCAST_MAX_ROWS``) the
-    join is an ordinary shuffle join, where adaptive execution splits skewed partitions.
+    join is an ordinary shuffle join, or for inner joins with ``spread`` a ``join_spread``.
     With ``null_safe`` the keys match NULL to NULL.
     """
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     fits = rows_at_most <= limit if rows_at_most is not None else small_enough(small, limit)
+    if not fits and spread and how == "inner" and not null_safe:
+        return join_spread(big, small, on, spread)
     side = F.broadcast(small) if fits else small
     if not null_safe:
         return big.join(side, on, how)

@@ -16,7 +16,7 @@ from trackline.functions.keys import pad_key, stage_key_from_file
 from trackline.functions.numeric import nan_to_null
 from trackline.functions.partitions import day_keys, stage_keys
 from trackline.functions.text import parse_birthday
-from trackline.operators.joins import join_small
+from trackline.operators.joins import join_small, join_spread
 from trackline.operators.nearest import nearest
 from trackline.operators.ranking import position_in_group
 from trackline.operators.sequence import time_slices, with_next
@@ -406,7 +406,7 @@ def power_curve(race: DataFrame, windows_s=POWER_WINDOWS_S) -> DataFrame:
     while no task holds more than two slices of one recording.
     """
     keys_ok = _all_present(RECORDING_KEYS)
-    w_ok = F.col("watts").isNotNull() & ~F.isnan("watts") & F.col("time").isNotNull()
+    w_ok = F.col("watts").isNotNull() & ~F.isnan("watts") & nan_to_null("time").isNotNull()
     base = race.where(keys_ok & w_ok).distinct()
     per_time = base.groupBy(*RECORDING_KEYS, "time").agg(F.sum("watts").alias("ws"), F.count(F.lit(1)).alias("n"))
     last = base.groupBy(*RECORDING_KEYS).agg(F.max("time").alias("last_time"))
@@ -421,7 +421,7 @@ def power_curve(race: DataFrame, windows_s=POWER_WINDOWS_S) -> DataFrame:
         count = F.sum("n").over(upto) - F.coalesce(F.sum("n").over(at_end), F.lit(0))
         cols.append((total / count).alias(f"mean_{w}"))
     means = sliced.select(*RECORDING_KEYS, "time", "__home", *cols).where(F.col("__home"))
-    joined = means.join(last, RECORDING_KEYS)
+    joined = join_spread(means, last, RECORDING_KEYS, "time")
     best = joined.groupBy(*RECORDING_KEYS).agg(
         *[F.max(F.when(F.col("time") + w <= F.col("last_time"), F.col(f"mean_{w}"))).alias(str(w)) for w in windows_s]
     )
@@ -438,12 +438,13 @@ def approx_distinct_riders(race: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct riders per stage from a mergeable HLL sketch with 2^lg_k buckets.
 
     The sketch keeps exact coupon lists while a stage has few riders, so small counts are
-    exact; lg_k = 14 bounds the relative standard error near 0.8% beyond that.
+    exact; lg_k = 14 bounds the relative standard error near 0.8% beyond that. The sketch
+    skips empty text, so keys enter it with a prefix: an empty key counts, NULL does not.
     """
     return (
         race.where(F.col("stage_id").isNotNull())
         .groupBy("stage_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("rider_slug", lg_k)).cast("double").alias("riders_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("rider:"), "rider_slug"), lg_k)).cast("double").alias("riders_estimate"))
     )
 
 

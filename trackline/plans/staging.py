@@ -150,13 +150,13 @@ def route_paths(
     points: DataFrame,
     key_width: int = 2,
     order_col: str = "index",
-    rows_at_most: int | None = None,
 ) -> DataFrame:
     """One row per stages_info row: padded stage, date, labels and the ordered route line.
 
     The line holds the stage's non-NULL vertex points ordered by ``order_col`` (index, or
     line_no which orders alike; repeats kept). It is NULL when the stage has no vertices and
-    empty when none of them has a point. ``rows_at_most`` bounds the number of routes.
+    empty when none of them has a point.
+    Lines can be long, so they are joined by a shuffle on the stage, never broadcast.
     """
     paths = points.groupBy("stage_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("point").isNotNull(), F.struct(order_col, "point")))).alias("v")
@@ -165,7 +165,7 @@ def route_paths(
     info = stages_info.select(
         pad_key("stage", key_width).alias("stage"), "date", "start_label", "end_label"
     )
-    return join_small(info, paths, ["stage"], "left", rows_at_most=rows_at_most).select(
+    return info.join(paths.hint("shuffle_hash"), "stage", "left").select(
         "stage", "date", "start_label", "end_label", "path"
     )
 

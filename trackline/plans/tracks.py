@@ -11,7 +11,8 @@ single task:
    the shuffle, so a track contributes one partial row per input split;
 2. the gate table (one row per track) is written to the checkpoint folder, which cuts the
    lineage and gives an exact row count: it is broadcast when checked small, otherwise the
-   samples are joined by a shuffle join that adaptive execution splits for hot tracks;
+   samples are joined on the track and a salt, a hash of the sample's time, so that a hot
+   track is dealt out over several tasks;
 3. window summaries are again map-side-combined aggregates.
 """
 
@@ -86,7 +87,7 @@ def timed_windows(samples: DataFrame, gates: DataFrame, columns: list[str], gate
     tracks = qualifying_tracks(gates)
     wanted = [c for c in columns if c not in TRACK_KEYS]
     picked = samples.select(*TRACK_KEYS, *wanted)
-    joined = join_small(picked, tracks, TRACK_KEYS, "inner", rows_at_most=gate_rows)
+    joined = join_small(picked, tracks, TRACK_KEYS, "inner", rows_at_most=gate_rows, spread="time")
     return joined.where((F.col("time") >= F.col("start_time")) & (F.col("time") <= F.col("end_time")))
 
 

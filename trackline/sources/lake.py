@@ -187,6 +187,11 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     spark.catalog.refreshTable(name)
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    """Names and types; stored tables add comments and always allow NULL, which makes no difference."""
+    return [(f.name, f.dataType.simpleString()) for f in df.schema]
+
+
 def replace_named_table(df: DataFrame, name: str, base_path: str) -> DataFrame:
     """Store ``df`` under a catalog name, replacing any previous version in full.
 
@@ -200,8 +205,7 @@ def replace_named_table(df: DataFrame, name: str, base_path: str) -> DataFrame:
     target = f"{base_path.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(target)
     if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        if current == df.schema:
+        if _columns(spark.table(name)) == _columns(df):
             spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{target}'")
             spark.catalog.refreshTable(name)
             return spark.table(name)
