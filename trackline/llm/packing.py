@@ -27,8 +27,10 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 15
 # Distinct words that a process remembers the ids of; beyond it the memory starts anew.
-KNOWN_WORDS = 1_000_000
-_TEXT_BYTES = 4 << 20
+KNOWN_WORDS = 500_000
+_TEXT_BYTES = 2 << 20
+# An encoded word takes far more memory than its ids, so few are held at a time.
+_WORDS_AT_ONCE = 2048
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
 
@@ -105,8 +107,10 @@ class _WordIds:
         new = first[~there]
         if len(new):
             data = raw.tobytes()
-            encoded = self.tokenizer.encode_batch_fast([data[starts[k] : ends[k]].decode() for k in new], add_special_tokens=False)
-            lists = [e.ids for e in encoded]
+            lists: list[list[int]] = []
+            for k in range(0, len(new), _WORDS_AT_ONCE):
+                batch = [data[starts[w] : ends[w]].decode() for w in new[k : k + _WORDS_AT_ONCE]]
+                lists.extend(e.ids for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
             at = np.searchsorted(self.known, distinct[~there])
             self.known = np.insert(self.known, at, distinct[~there])
             self.order = np.insert(self.order, at, len(self.bounds) - 1 + np.arange(len(new)))
