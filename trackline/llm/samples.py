@@ -17,8 +17,11 @@ def fold(folds: int) -> Column:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int = FIT_ROWS) -> Stored:
-    """At most ``rows`` labelled texts (text, label), picked by a hash of doc_id among those that ``usable`` admits."""
+    """At most ``rows`` labelled texts (text, label), picked by a hash of doc_id among those that ``usable`` admits.
+
+    Rows are dealt out and sorted the same way in every run, so that a fit repeats exactly.
+    """
     known = labels.where(usable & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     picked = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "picked-labels").frame
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"), F.first("label").alias("label"))
-    return store(texts.select("text", "label").repartition(8), "labelled-texts")
+    return store(texts.select("text", "label").repartition(8).sortWithinPartitions("text", "label"), "labelled-texts")
