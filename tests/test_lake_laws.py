@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackline.contracts import RACE, RESULT_SNAPSHOTS, RIDERS, text_schema
-from trackline.jobs.lake import extract_days, ingest_sheet
+from trackline.jobs import lake as lake_jobs
+from trackline.jobs.lake import backfill_days, extract_days, extract_days_from_database, ingest_sheet
 from trackline.sources import lake
+from trackline.sources.jdbc import read_jdbc
 from trackline.sources.snapshots import SnapshotStore
 from trackline.sources.tables import read_table
 
@@ -117,3 +119,65 @@ def test_strict_round_trip_rejects_sub_millisecond_timestamps(spark, tmp_path):
     with pytest.raises(Exception):
         lake.write_table(df, _fresh(tmp_path), "t", strict=True)
     lake.write_table(df, _fresh(tmp_path), "t")
+
+
+def test_files_hold_millisecond_timestamps(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    path = _fresh(tmp_path)
+    lake.write_table(spark.sql("SELECT TIMESTAMP '2023-08-09 06:00:00.123456' AS t"), path, "t")
+    file = next(f for f in (tmp_path / path).glob("part-*"))
+    assert str(pq.read_schema(file).field("t").type).startswith("timestamp[ms")
+
+
+def test_partition_profiles_survive_reruns_of_other_days(spark, sf001, tmp_path):
+    race, path = read_table(spark, sf001, "race"), _fresh(tmp_path)
+    d1, d2, quiet = dt.date(2023, 7, 5), dt.date(2023, 7, 6), dt.date(1999, 1, 1)
+    extract_days(race, path, [d1, d2, quiet])
+    extract_days(race.limit(0), path, [d2])
+    rows = {day: p["row_count"] for day, p in lake.partition_profiles(spark, path).items()}
+    assert rows == {str(d1): race.where(F.col("updated_at") == d1).count(), str(d2): 0, str(quiet): 0}
+
+
+def test_a_stopped_backfill_goes_on_with_the_days_left(spark, sf001, tmp_path, monkeypatch):
+    race, path = read_table(spark, sf001, "race"), _fresh(tmp_path)
+    days = [dt.date(2023, 7, d) for d in range(3, 9)]
+    extracted = []
+
+    def stopping(source, lake_path, some):
+        if len(extracted) == 2:
+            raise RuntimeError("stopped")
+        extracted.append(some)
+        return extract_days(source, lake_path, some)
+
+    monkeypatch.setattr(lake_jobs, "extract_days", stopping)
+    with pytest.raises(RuntimeError):
+        backfill_days(race, path, days, days_per_job=2)
+    extracted.clear()
+    backfill_days(race, path, days, days_per_job=2)
+    assert extracted == [days[4:]]
+    got = lake.read_table(spark, path, RACE.schema)
+    assert got.count() == race.where(F.col("updated_at").isin(days)).count()
+
+
+def test_catalog_tables_keep_column_comments(spark, tmp_path):
+    path = _fresh(tmp_path)
+    lake.write_table(spark.createDataFrame([], RIDERS.schema), path, "riders")
+    lake.register_table(spark, "commented_riders", path, RIDERS.schema)
+    comments = {f.name: f.metadata.get("comment") for f in spark.table("commented_riders").schema}
+    assert comments == {name: comment or None for name, _, comment in RIDERS.describe()}
+
+
+def test_days_extracted_from_a_database_equal_those_from_files(spark, sf001, tmp_path):
+    race = read_table(spark, sf001, "race")
+    # The database cannot hold NaN.
+    race = race.select(*[F.nanvl(f.name, F.lit(None)).alias(f.name) if f.dataType.typeName() == "double" else f.name for f in race.schema])
+    url, properties = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    race.write.jdbc(url, "RACE", properties=properties)
+    days, paths = [dt.date(2023, 7, 5), dt.date(2023, 7, 6)], [_fresh(tmp_path), _fresh(tmp_path)]
+    extract_days_from_database(spark, url, "RACE", paths[0], days, properties)
+    extract_days(race, paths[1], days)
+    from_database, from_files = (_rows(lake.read_table(spark, p, RACE.schema)) for p in paths)
+    assert from_database == from_files and from_files
+    split = read_jdbc(spark, url, "RACE", properties=properties, split=("stage_id", 1, 21, 4))
+    assert split.rdd.getNumPartitions() == 4 and _rows(split) == _rows(race)

@@ -48,3 +48,16 @@ def test_time_slices_copy_each_row_home_and_one_slice_back(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (12.5,)], "time double")
     got = sorted((r["time"], r["__slice"], r["__home"]) for r in time_slices(df, "time", 5.0).collect())
     assert got == [(0.0, -1, False), (0.0, 0, True), (5.0, 0, False), (5.0, 1, True), (12.5, 1, False), (12.5, 2, True)]
+
+
+def test_standings_rank_across_buckets_with_shared_ties(spark):
+    from trackline.operators.ranking import standings
+
+    rows = [("a", 10.0), ("a", 10.0), ("a", 250.0), ("a", 65.0), ("a", 65.0), ("a", 66.0), ("b", 500.0), (None, 7.0), (None, -3.0)]
+    got = standings(spark.createDataFrame(rows, "stage string, t double"), ["stage"], "t", bucket_width=60.0)
+
+    def expected(stage, t):
+        others = [v for s, v in rows if s == stage]
+        return stage, t, 1 + sum(v < t for v in others), t - min(others)
+
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted((expected(*r) for r in rows), key=repr)

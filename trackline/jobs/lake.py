@@ -22,6 +22,7 @@ from trackline.plans.quality import typed_with_violations
 from trackline.plans.staging import route_metrics, telemetry_typed
 from trackline.session import scratch_dir
 from trackline.sources import lake
+from trackline.sources.jdbc import read_jdbc_days
 from trackline.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,25 @@ def extract_days(source: DataFrame, lake_path: str, days: list[dt.date]) -> lake
     return lake.overwrite_partitions(typed, lake_path, "race", "updated_at", days, preview_order=RACE.column_names)
 
 
+def extract_days_from_database(
+    spark: SparkSession, url: str, table: str, lake_path: str, days: list[dt.date], properties: dict | None = None
+) -> lake.WriteProfile:
+    """``extract_days`` from a database table; the database is asked for each day by its own task."""
+    return extract_days(read_jdbc_days(spark, url, table, days, properties=properties), lake_path, days)
+
+
+def backfill_days(source: DataFrame, lake_path: str, days: list[dt.date], days_per_job: int = 7) -> None:
+    """Extract ``days`` in jobs of ``days_per_job``, leaving out days that an earlier, stopped backfill finished.
+
+    A day is finished once its profile is stored, which is the last step of its write. To
+    extract a finished day again, use ``extract_days``.
+    """
+    finished = lake.partition_profiles(source.sparkSession, lake_path)
+    left = [d for d in days if str(d) not in finished]
+    for k in range(0, len(left), days_per_job):
+        extract_days(source, lake_path, left[k : k + days_per_job])
+
+
 def telemetry_daily_extract(spark: SparkSession, tables_dir: str, day: str = "2023-07-05") -> DataFrame:
     """One day of telemetry extracted into the lake; returns that day's partition."""
     path = scratch_dir(spark, "race-lake")
@@ -57,13 +77,13 @@ def telemetry_daily_extract(spark: SparkSession, tables_dir: str, day: str = "20
 def telemetry_backfill(
     spark: SparkSession, tables_dir: str, start: str = RACE_FIRST_DAY, end: str = RACE_END_DAY
 ) -> DataFrame:
-    """All days in [start, end) extracted in one job; returns the whole lake table.
+    """All days in [start, end) extracted into the lake; returns the whole lake table.
 
-    The job commits every day's partition at once at the end, so a stopped run changes
-    nothing and a rerun rewrites the same partitions: no day is written twice or lost.
+    A stopped run keeps the days it finished, and running it again on the same lake does the
+    others: no day is written twice or lost.
     """
     path = scratch_dir(spark, "race-lake")
-    extract_days(RaceInputs(spark, tables_dir).raw.race, path, _days(start, end))
+    backfill_days(RaceInputs(spark, tables_dir).raw.race, path, _days(start, end))
     return lake.read_table(spark, path, RACE.schema).select(*RACE.column_names)
 
 

@@ -42,3 +42,28 @@ def position_in_group(
     return joined.withColumn(out, (F.col("__rank_offset") + F.col("__rank_local")).cast("long")).drop(
         "__rank_group", "__rank_bucket", "__rank_offset", "__rank_local"
     )
+
+
+def standings(df: DataFrame, group_cols: list[str], value_col: str, bucket_width: float) -> DataFrame:
+    """Add ``position`` (1 for the smallest ``value_col`` of the group, ties share it) and ``gap`` to that smallest value.
+
+    Values are cut into buckets of ``bucket_width`` like rows in ``position_in_group``, so a
+    group of any size is ranked by many tasks. ``df`` is read twice; store it first when it
+    is costly. NULL group values form a group of their own; values must not be NULL.
+    """
+    keyed = df.withColumn("__rank_group", F.struct(*group_cols)).withColumn("__rank_bucket", F.floor(F.col(value_col) / F.lit(bucket_width)))
+    buckets = keyed.groupBy("__rank_group", "__rank_bucket").agg(F.count(F.lit(1)).alias("rows"), F.min(value_col).alias("least"))
+    before = Window.partitionBy("__rank_group").orderBy("__rank_bucket")
+    offsets = buckets.select(
+        "__rank_group",
+        "__rank_bucket",
+        F.coalesce(F.sum("rows").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__rank_offset"),
+        F.first("least").over(before).alias("__rank_least"),
+    )
+    within = Window.partitionBy("__rank_group", "__rank_bucket").orderBy(value_col)
+    placed = keyed.withColumn("__rank_local", F.rank().over(within)).join(offsets, ["__rank_group", "__rank_bucket"])
+    return placed.select(
+        *df.columns,
+        (F.col("__rank_offset") + F.col("__rank_local")).cast("int").alias("position"),
+        (F.col(value_col) - F.col("__rank_least")).alias("gap"),
+    )

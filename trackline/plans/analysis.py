@@ -16,15 +16,17 @@ from trackline.functions.keys import pad_key, stage_key_from_file
 from trackline.functions.numeric import nan_to_null
 from trackline.functions.partitions import day_keys, stage_keys
 from trackline.functions.text import parse_birthday
-from trackline.operators.joins import join_small, join_spread
+from trackline.operators.joins import join_small, join_spread, materialize
 from trackline.operators.nearest import nearest
-from trackline.operators.ranking import position_in_group
+from trackline.operators.ranking import position_in_group, standings
 from trackline.operators.sequence import time_slices, with_next
 from trackline.plans.staging import WORLD_LATITUDE_BOUNDS, WORLD_LONGITUDE_BOUNDS, in_box
 
 RECORDING_KEYS = ["rider_slug", "stage_id", "activity_id"]
 # Width, in seconds of recording time, of the buckets that split one recording across tasks.
 RECORDING_BUCKET_S = 3600.0
+# Range of times, in seconds, that one task ranks within a stage.
+RANKING_BUCKET_S = 60.0
 # Power-curve windows, in seconds.
 POWER_WINDOWS_S = (5, 60, 300, 1200)
 
@@ -130,20 +132,9 @@ def results_with_riders(results: DataFrame, riders: DataFrame) -> DataFrame:
 
 
 def stage_rankings(results: DataFrame) -> DataFrame:
-    """Riders ranked by duration within each stage (ties share a position) with the gap to the fastest.
-
-    Results hold one row per track, so one stage's results fit a single window task.
-    """
+    """Riders ranked by duration within each stage (ties share a position) with the gap to the fastest."""
     timed = results.where(F.col("duration").isNotNull()).select("stage_id", "rider_slug", "duration")
-    w = Window.partitionBy("stage_id").orderBy("duration")
-    best = Window.partitionBy("stage_id")
-    return timed.select(
-        "stage_id",
-        "rider_slug",
-        "duration",
-        F.rank().over(w).cast("int").alias("position"),
-        (F.col("duration") - F.min("duration").over(best)).alias("gap"),
-    )
+    return standings(materialize(timed, "timed-results"), ["stage_id"], "duration", RANKING_BUCKET_S)
 
 
 def cumulative_times(results: DataFrame) -> DataFrame:
@@ -502,11 +493,10 @@ def general_classification(results: DataFrame) -> DataFrame:
     ranked by their total time, with the gap to the leader.
 
     A stage counts once it has any result. Per rider the running total spans at most one
-    row per stage, and per stage the ranking spans one row per rider still classified.
+    row per stage.
     """
-    timed = results.where(F.col("duration").isNotNull()).groupBy("rider_slug", "stage_id").agg(
-        F.min("duration").alias("duration")
-    )
+    best = results.where(F.col("duration").isNotNull()).groupBy("rider_slug", "stage_id").agg(F.min("duration").alias("duration"))
+    timed = materialize(best, "timed-results")
     held = timed.select("stage_id").distinct().withColumn(
         "stage_no", F.row_number().over(Window.orderBy("stage_id"))
     )
@@ -517,34 +507,19 @@ def general_classification(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(so_far).alias("stages_done"),
         F.sum("duration").over(so_far).alias("total_duration"),
     ).where(F.col("stages_done") == F.col("stage_no"))
-    standing = Window.partitionBy("stage_id").orderBy("total_duration")
-    leader = Window.partitionBy("stage_id")
-    return running.select(
-        "stage_id",
-        "rider_slug",
-        F.col("stages_done").cast("long").alias("stages_done"),
-        "total_duration",
-        F.rank().over(standing).cast("int").alias("position"),
-        (F.col("total_duration") - F.min("total_duration").over(leader)).alias("gap"),
-    )
+    totals = running.select("stage_id", "rider_slug", F.col("stages_done").cast("long").alias("stages_done"), "total_duration")
+    return standings(materialize(totals, "running-totals"), ["stage_id"], "total_duration", RANKING_BUCKET_S)
 
 
 def sprint_standings(passings: DataFrame, gates: DataFrame, max_offset_m: float = 200.0) -> DataFrame:
     """Order of riders at each intermediate sprint: elapsed time from the rider's start gate to
     the sample nearest the sprint line, for riders who passed within ``max_offset_m`` of it.
 
-    ``passings`` is ``checkpoint_passing_times``; per sprint the ranking spans one row per
-    rider, so a window per (stage, sprint) stays small.
+    ``passings`` is ``checkpoint_passing_times``.
     """
     sprints = passings.where((F.col("cptype") == "sprint") & (F.col("pass_distance") <= max_offset_m))
     starts = gates.where(F.col("start_time").isNotNull()).select("rider_slug", "stage_id", "start_time")
     timed = sprints.join(starts, ["rider_slug", "stage_id"]).select(
         "stage_id", "cpnumero", "rider_slug", (F.col("pass_time") - F.col("start_time")).alias("elapsed_s")
     ).where(F.col("elapsed_s") >= 0)
-    order = Window.partitionBy("stage_id", "cpnumero").orderBy("elapsed_s")
-    first = Window.partitionBy("stage_id", "cpnumero")
-    return timed.select(
-        "stage_id", "cpnumero", "rider_slug", "elapsed_s",
-        F.rank().over(order).cast("int").alias("position"),
-        (F.col("elapsed_s") - F.min("elapsed_s").over(first)).alias("gap_s"),
-    )
+    return standings(materialize(timed, "sprint-times"), ["stage_id", "cpnumero"], "elapsed_s", RANKING_BUCKET_S).withColumnRenamed("gap", "gap_s")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 
 from trackline.contracts import Contract
 from trackline.plans.quality import preview
+from trackline.sources.tables import path_exists
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -90,6 +93,18 @@ class WriteProfile:
         )
 
 
+@contextmanager
+def _millisecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps with millisecond type and statistics; the Parquet writer reads this from the session only."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MILLIS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _json_safe(v):
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
@@ -110,26 +125,35 @@ def write_table(
     Timestamps are stored with millisecond precision; with ``strict`` the write fails
     instead of truncating finer ones.
 
-    Rows are counted by an observation on the write itself. With ``partition_values`` the
-    count is also kept per partition value. The profile and a five-row preview are stored
-    next to the data in ``_profile`` (ignored by Parquet readers).
+    Rows are counted by an observation on the write itself. With ``partition_values`` they
+    are also counted per partition value, and values without rows end as empty partitions.
+    Partitioned rows are rebalanced by partition first, so that a small partition gets one
+    file and a large one several. The profile and a five-row preview are stored next to the
+    data in ``_profile`` (ignored by Parquet readers): one for the table, or one for each of
+    ``partition_values``, which later writes of other partitions leave as it is.
     """
     spark = df.sparkSession
+    by_value = partition_by and partition_values
     metrics = [F.count(F.lit(1)).alias("rows")]
-    if partition_by and partition_values:
-        for i, v in enumerate(partition_values):
-            metrics.append(F.count_if(F.col(partition_by) == F.lit(v)).alias(f"p{i}"))
+    rows = millis(df, strict)
+    if partition_by:
+        rows = rows.hint("rebalance", F.col(partition_by))
+    if by_value:
+        metrics.append(F.collect_set(partition_by).alias("present"))
     obs = Observation(f"write-{table_name}")
-    observed = millis(df, strict).observe(obs, *metrics)
-    writer = observed.write.mode("overwrite").option("outputTimestampType", "TIMESTAMP_MILLIS")
+    writer = rows.observe(obs, *metrics).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    with _millisecond_timestamps(spark):
+        writer.parquet(path)
     got = obs.get
     written = spark.read.schema(df.schema).parquet(path)
-    if partition_by and partition_values:
-        keys = F.col(partition_by).isin(list(partition_values))
-        written = written.where(keys)
+    counts = {}
+    if by_value:
+        # One row for each of the given values; partitions that got no rows may still hold old ones.
+        written = written.where(F.col(partition_by).isin(list(got["present"])))
+        counts = {str(r[0]): int(r[1]) for r in written.groupBy(partition_by).count().collect()}
+        clear_partitions(spark, path, partition_by, [v for v in partition_values if str(v) not in counts], df.schema)
     sample = [{k: _json_safe(v) for k, v in r.asDict().items()} for r in preview(written, 5, preview_order).collect()]
     profile = WriteProfile(
         table_name,
@@ -137,15 +161,39 @@ def write_table(
         df.columns,
         [f.dataType.simpleString() for f in df.schema.fields],
         sample,
-        {str(v): int(got[f"p{i}"]) for i, v in enumerate(partition_values or [])},
+        {str(v): counts.get(str(v), 0) for v in partition_values or []},
     )
-    _store_profile(spark, path, profile)
+    if by_value:
+        _store_partition_profiles(spark, path, profile, partition_by)
+    else:
+        record = json.dumps(profile.__dict__, default=str)
+        spark.createDataFrame([(record,)], "profile string").coalesce(1).write.mode("overwrite").text(f"{path}/_profile")
     return profile
 
 
-def _store_profile(spark: SparkSession, path: str, profile: WriteProfile) -> None:
-    record = json.dumps(profile.__dict__, default=str)
-    spark.createDataFrame([(record,)], "profile string").coalesce(1).write.mode("overwrite").text(f"{path}/_profile")
+def _store_partition_profiles(spark: SparkSession, path: str, profile: WriteProfile, column: str) -> None:
+    """One profile per written partition value; those of other values stay."""
+    records = []
+    for value, rows in profile.partition_rows.items():
+        shown = [r for r in profile.preview if str(r[column]) == value]
+        one = profile.__dict__ | {"row_count": rows, "partition_rows": {value: rows}, "preview": shown}
+        records.append((value, json.dumps(one, default=str)))
+    (
+        spark.createDataFrame(records, "of string, profile string")
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("of")
+        .text(f"{path}/_profile")
+    )
+
+
+def partition_profiles(spark: SparkSession, path: str) -> dict[str, dict]:
+    """The stored profile of every partition value that was written by name, empty partitions included."""
+    if not path_exists(spark, f"{path}/_profile"):
+        return {}
+    stored = spark.read.schema("value string, of string").text(f"{path}/_profile")
+    return {r["of"]: json.loads(r["value"]) for r in stored.where("of is not null").collect()}
 
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values: list, schema: T.StructType) -> None:
@@ -162,13 +210,8 @@ def overwrite_partitions(
 ) -> WriteProfile:
     """Replace exactly the partitions ``values`` of ``column``: those with rows get the new
     rows, those without rows end empty; every other partition is left as it was."""
-    spark = df.sparkSession
     chosen = df.where(F.col(column).isin(list(values)))
-    profile = write_table(chosen, path, table_name, column, preview_order, list(values))
-    empty = [v for v in values if profile.partition_rows.get(str(v), 0) == 0]
-    if empty:
-        clear_partitions(spark, path, column, empty, df.schema)
-    return profile
+    return write_table(chosen, path, table_name, column, preview_order, list(values))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -177,8 +220,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str | None = None) -> None:
-    """(Re)create a catalog table over lake files with the declared schema, partitions included."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """(Re)create a catalog table over lake files with the declared schema: types, column comments, partitions."""
+
+    def column(f: T.StructField) -> str:
+        comment = f.metadata.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
+        return f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{comment}'" if comment else "")
+
+    cols = ", ".join(column(f) for f in schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     partition = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet{partition} LOCATION '{path}'")
