@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts are encoded in pieces of about this many characters.
 PIECE_CHARS = 1 << 16
+# A task hands its rows on once they hold this many tokens.
+_TOKENS_AT_ONCE = 1 << 19
 # No match of the pattern goes on from a visible character to white space: white space only
 # begins a match or fills it. A text may therefore be cut in front of it. ASCII white space is
 # enough to find such places, and both libraries agree on it.
@@ -59,22 +62,21 @@ def encode_texts(documents: DataFrame, ranks_path: str, piece_chars: int = PIECE
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            ids = []
-            for text in batch.column("text").to_pylist():
-                found: list[int] = []
-                for piece in safe_pieces(text or "", piece_chars):
-                    found.extend(encoding.encode_ordinary(piece))
-                ids.append(pa.array(found, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _list_column(ids)], names=["doc_id", "ids"])
+            ids, first, held = [], 0, 0
+            for row, text in enumerate(batch.column("text"), 1):
+                pieces = safe_pieces(text.as_py() or "", piece_chars)
+                ids.append(np.concatenate([np.array(encoding.encode_ordinary(piece), np.int32) for piece in pieces]))
+                held += len(ids[-1])
+                if held >= _TOKENS_AT_ONCE or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:row], _list_column(ids)], names=["doc_id", "ids"])
+                    ids, first, held = [], row, 0
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
-def _list_column(arrays: list[pa.Array]) -> pa.Array:
-    offsets = [0]
-    for one in arrays:
-        offsets.append(offsets[-1] + len(one))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(arrays) if arrays else pa.array([], pa.int32()))
+def _list_column(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(one) for one in arrays])))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays)))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -84,8 +86,16 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            decoded = [encoding.decode_bytes(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=["doc_id", "ids", "decoded"])
+            decoded, first, held = [], 0, 0
+            for row, ids in enumerate(batch.column("ids"), 1):
+                tokens = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
+                parts = (tokens[k : k + _TOKENS_AT_ONCE].tolist() for k in range(0, len(tokens), _TOKENS_AT_ONCE))
+                decoded.append(b"".join(encoding.decode_bytes(part) for part in parts))
+                held += len(tokens)
+                if held >= _TOKENS_AT_ONCE or row == batch.num_rows:
+                    done = batch.slice(first, row - first)
+                    yield pa.RecordBatch.from_arrays([*done.columns, pa.array(decoded, pa.binary())], names=["doc_id", "ids", "decoded"])
+                    decoded, first, held = [], row, 0
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
 
