@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackline.functions.geo import geo_point, haversine_m, line_length, line_wkt, point_distance
 from trackline.jobs import analyses
 from trackline.jobs.inputs import RaceInputs
+from trackline.plans.simplify import simplify_routes
 
 R = 6371000.0
 
@@ -90,6 +91,23 @@ def test_simplified_routes_stay_within_tolerance(spark, sf001):
             assert d <= 10.0 + 1e-6
 
 
+def _kept(spark, vertices, task_vertices):
+    points = spark.createDataFrame(vertices, "stage_id string, index long, latitude double, longitude double").withColumn(
+        "point", geo_point("longitude", "latitude")
+    )
+    return sorted(tuple(r)[:2] for r in simplify_routes(points, task_vertices=task_vertices).collect())
+
+
+def test_kept_vertices_do_not_depend_on_the_vertices_per_task(spark):
+    winding = [("w", k, 45 + 0.002 * math.sin(k / 9) + 0.0003 * math.sin(k * k), 5 + k * 0.0004) for k in range(400)]
+    straight = [("s", k, 0.0, k * 0.001) for k in range(300)]
+    single = [("one", 0, 1.0, 1.0)]
+    whole = _kept(spark, winding + straight + single, 4096)
+    assert [v for v in whole if v[0] != "w"] == [("one", 0), ("s", 0), ("s", 299)]
+    assert 20 < len(whole) < 400
+    assert _kept(spark, winding + straight + single, 60) == whole
+
+
 def test_road_groups_partition_riders_of_each_minute(spark, sf001):
     groups = analyses.road_groups(spark, sf001)
     dupes = groups.groupBy("stage_id", "minute", "rider_slug").count().where("count > 1").count()
