@@ -23,12 +23,26 @@ def test_ingest_survives_a_restart_exactly_once(spark, sf001, tmp_path):
     wave = F.pmod(F.xxhash64(*race.columns), F.lit(2))
     for part in (0, 1):
         race.where(wave == part).repartition(3).write.mode("append").parquet(source)
-        query = live.start_ingest(live.telemetry_stream(spark, source, files_per_batch=2), lake, quarantine, checkpoint)
+        query = live.start_ingest(live.arriving_files(spark, source, files_per_batch=2), lake, quarantine, checkpoint)
         query.awaitTermination()
     got = BatchPartitionedTable(lake, RACE.schema, "updated_at").read(spark)
     assert _rows(got) == _rows(telemetry_typed(race))
 
 
+def test_files_that_break_the_contract_are_quarantined_and_the_others_load(spark, sf001, tmp_path):
+    race = read_table(spark, sf001, "race").limit(50)
+    source, lake, quarantine, checkpoint = (str(tmp_path / n) for n in ("src", "lake", "quarantine", "ck"))
+    # Deliberately broken files, made up for the test: a missing column, text for a number, no Parquet at all.
+    for rows in (race, race.drop("heartrate"), race.withColumn("time", F.lit("noon"))):
+        rows.coalesce(1).write.mode("append").parquet(source)
+    (tmp_path / "src" / "cut-short.parquet").write_bytes(b"PAR1")
+    live.start_ingest(live.arriving_files(spark, source), lake, quarantine, checkpoint).awaitTermination()
+    assert _rows(BatchPartitionedTable(lake, RACE.schema, "updated_at").read(spark)) == _rows(telemetry_typed(race))
+    listed = BatchPartitionedTable(quarantine, live.QUARANTINE, "arrived").read(spark).collect()
+    problems = sorted(p.split(":")[0] for row in listed for p in row["problems"])
+    assert problems == ["cannot be read", "column time is string, expected double", "missing column heartrate"]
+
+
 def test_replaying_a_batch_overwrites_its_own_files(spark, sf001, tmp_path):
     race = telemetry_typed(read_table(spark, sf001, "race"))
     table = BatchPartitionedTable(str(tmp_path / uuid.uuid4().hex), RACE.schema, "updated_at")

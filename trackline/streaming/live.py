@@ -1,13 +1,13 @@
 """Streaming jobs over telemetry files arriving in a folder.
 
-* ``start_ingest``       - every new file's rows into the day-partitioned race lake,
-  checked per micro-batch (bad batches go to a quarantine folder), exactly once.
+* ``start_ingest``       - every new file's rows into the day-partitioned race lake, exactly
+  once; files that break the race contract go to a quarantine folder instead.
 * ``start_gate_times``   - per-track nearest approach to the route start and finish as a
   stateful streaming aggregation without a watermark, so no sample is ever dropped as
   late; each micro-batch upserts the tracks it changed.
-* ``start_stage_results``- each micro-batch stores its samples, recomputes the results of
-  the tracks it touched from all of their stored samples, and upserts them (deleting
-  tracks that no longer qualify).
+* ``start_stage_results``- each micro-batch stores its samples by track, recomputes the
+  results of the tracks it touched from all of their stored samples, and upserts them
+  (deleting tracks that no longer qualify).
 
 All progress lives in the checkpoint folder given by the caller, so a stopped job resumes
 where it stopped.
@@ -15,13 +15,15 @@ where it stopped.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trackline.contracts import RACE, RESULT_METRIC
-from trackline.operators.joins import join_small
+from trackline.operators.joins import join_small, store
 from trackline.operators.nearest import nearest
 from trackline.plans import tracks
 from trackline.plans.staging import clean_telemetry, telemetry_typed
@@ -31,6 +33,18 @@ from trackline.functions.keys import concat_key
 from trackline.sources.lake import schema_problems
 from trackline.streaming.tables import BatchPartitionedTable, VersionedTable
 
+# Files that one batch of the ingest takes at most; each one's columns are looked up.
+FILES_PER_BATCH = 1000
+# Parts of the stored samples that feed live results; a track is always in one part.
+TRACK_PARTS = 64
+QUARANTINE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("problems", T.ArrayType(T.StringType())),
+        T.StructField("arrived", T.DateType()),
+    ]
+)
+
 GATES = T.StructType(
     [
         T.StructField("rider_slug", T.StringType()),
@@ -63,20 +77,44 @@ def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The path of every new file of a folder as a stream; contents are not read."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+
+
+def file_problems(spark: SparkSession, path: str) -> list[str]:
+    """How the columns that a Parquet file holds differ from the race contract; a file that cannot be read is one problem."""
+    try:
+        return schema_problems(spark.read.parquet(path), RACE)
+    except (AnalysisException, Py4JJavaError) as error:
+        return [f"cannot be read: {str(error).splitlines()[0]}"]
+
+
 def start_ingest(
-    stream: DataFrame, lake_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
+    files: DataFrame, lake_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Stream race rows into the lake partitioned by updated_at, exactly once."""
+    """Load ``arriving_files`` into the lake partitioned by updated_at, exactly once.
+
+    Each file's own columns and types are compared with the contract before its rows are read.
+    Files that differ are listed under ``quarantine_path`` (path, problems) and stay where they
+    arrived, so that they can be mended and sent again; the other files of their batch load.
+    """
     lake = BatchPartitionedTable(lake_path, RACE.schema, "updated_at")
-    quarantine = BatchPartitionedTable(quarantine_path, stream.schema, "updated_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if schema_problems(batch, RACE):
-            quarantine.write_batch(batch, batch_id)
-            return
-        lake.write_batch(telemetry_typed(batch), batch_id)
+        spark = batch.sparkSession
+        problems = {row["path"]: file_problems(spark, row["path"]) for row in batch.collect()}
+        good = [path for path, found in problems.items() if not found]
+        bad = [(path, found) for path, found in problems.items() if found]
+        if good:
+            lake.write_batch(telemetry_typed(spark.read.schema(RACE.schema).parquet(*good)), batch_id)
+        if bad:
+            BatchPartitionedTable(quarantine_path, QUARANTINE, "arrived").write_batch(
+                spark.createDataFrame(bad, "path string, problems array<string>").withColumn("arrived", F.current_date()), batch_id
+            )
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(files.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def start_gate_times(
@@ -115,27 +153,31 @@ def start_stage_results(
 ) -> StreamingQuery:
     """Maintain per-rider stage results while telemetry streams in.
 
-    Each batch's rows are stored (exactly once) with the other samples, partitioned by
-    stage; the tracks the batch touched are recomputed from all their stored samples,
-    reading only the touched stages' partitions, and upserted by id. A touched track that
-    no longer qualifies is deleted.
+    Each batch's rows are stored (exactly once) with the other samples, partitioned by a hash
+    of the track; the tracks the batch touched are recomputed from all their stored samples,
+    reading only the partitions that hold them, and upserted by id. A touched track that no
+    longer qualifies is deleted.
     """
-    store = BatchPartitionedTable(samples_path, RACE.schema, "stage_id")
+    part = F.pmod(F.xxhash64(*TRACK_KEYS), F.lit(TRACK_PARTS)).cast("int")
+    stored_samples = BatchPartitionedTable(samples_path, T.StructType([*RACE.schema.fields, T.StructField("track_part", T.IntegerType())]), "track_part")
     results = VersionedTable(results_path, RESULTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store.write_batch(telemetry_typed(batch), batch_id)
-        keyed = batch.where(F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull())
-        # The handful of stage numbers in this batch prune the stored samples to their partitions.
-        stages = [r[0] for r in keyed.select("stage_id").distinct().collect()]
-        touched = clean_telemetry(keyed).select(*TRACK_KEYS).distinct()
-        touched_ids = touched.select(concat_key("rider_slug", "stage_id").alias("id"))
-        stored = store.read(spark).where(F.col("stage_id").isin(stages))
-        samples = clean_telemetry(stored).join(touched, TRACK_KEYS, "left_semi")
-        gates = tracks.gate_times(samples, endpoints)
-        windows = tracks.timed_windows(samples, gates, ["time", "point", "heartrate"])
+        typed = telemetry_typed(batch).withColumn("track_part", part)
+        stored_samples.write_batch(typed, batch_id)
+        keyed = typed.where(F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull())
+        touched = store(clean_telemetry(keyed).select(*TRACK_KEYS).distinct(), "touched-tracks")
+        touched_ids = touched.frame.select(concat_key("rider_slug", "stage_id").alias("id"))
+        # At most TRACK_PARTS numbers, which prune the stored samples.
+        parts = [r[0] for r in keyed.select("track_part").distinct().collect()]
+        history = stored_samples.read(spark).where(F.col("track_part").isin(parts))
+        samples = join_small(clean_telemetry(history), touched.frame, TRACK_KEYS, "left_semi", rows_at_most=touched.rows)
+        gates = store(tracks.gate_times(samples, endpoints), "touched-gates")
+        windows = tracks.timed_windows(samples, gates.frame, ["time", "point", "heartrate"], gates.rows)
         fresh = tracks.stage_results(tracks.window_summary(windows), dims)
         results.upsert(fresh, ["id"], batch_id, deleted=touched_ids)
+        gates.remove()
+        touched.remove()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
