@@ -1,18 +1,15 @@
-"""Exact nearest route vertex for every telemetry sample, without pairing every sample with
-every vertex.
+"""Exact nearest route vertex for every telemetry sample, without comparing samples with whole routes.
 
 1. Samples are reduced to distinct (stage, latitude, longitude) positions: riders standing
    still or repeating rows add no work, and the result is joined back to every sample.
-2. Positions are matched level by level on grids of growing cell size (0.02 and 1 degree). At each level every
-   vertex is copied into the 3 x 3 cells around its own, so an equi-join on
-   (stage, cell) gives each position the vertices of the block around it. A position is
-   resolved when its nearest candidate is strictly nearer than the block's edge (a lower
-   bound on the distance to any vertex outside the block); the rest go to the next level.
-3. Positions still unresolved after the coarsest grid lie farther than that grid's block
-   from the whole route (gross GPS faults); they meet all vertices of their stage, once per
-   distinct position.
-
-Ties go to the lowest vertex index at every level, so the result equals a brute-force scan.
+2. Positions near their route are matched on a grid: every vertex is copied into the 3 x 3
+   cells around its own, so an equi-join on (stage, cell) gives each position the vertices of
+   the block around it. A position is resolved when its nearest candidate is strictly nearer
+   than the block's edge (a lower bound on the distance to any vertex outside the block).
+3. The others see their route as pieces of consecutive vertices, each with a centre and a
+   radius. Only pieces that may hold the nearest vertex by these bounds are looked into.
+
+Ties go to the lowest vertex index throughout, so the result equals a brute-force scan.
 """
 
 from __future__ import annotations
@@ -25,8 +22,12 @@ from pyspark.sql import functions as F
 from trackline.functions.geo import EARTH_RADIUS_M, haversine_m
 from trackline.operators.joins import join_small, store
 
-# Grid cell sizes in degrees, finest first.
-GRID_LEVELS = (0.02, 1.0)
+# Grid cell size in degrees.
+GRID_CELL = 0.02
+# Consecutive vertices in one piece of a route.
+PIECE_VERTICES = 64
+# Metres by which rounding may make distances break the triangle inequality, with room to spare.
+SLACK_M = 1.0
 POSITION = ["stage_id", "latitude", "longitude"]
 
 
@@ -47,16 +48,49 @@ def _block_guard(lat: Column, lon: Column, cell: float, radius: float) -> Column
     return F.lit(radius) * F.least(F.radians(to_parallel), to_meridian)
 
 
-def _candidates(positions: DataFrame, vertices: DataFrame, radius: float) -> DataFrame:
-    """Per position: nearest candidate as struct<d, index, kmdone> (ties to the lowest index)."""
-    d = haversine_m("latitude", "longitude", "v_lat", "v_lon", radius)
-    return positions.groupBy(*POSITION, *[c for c in positions.columns if c.startswith("__")]).agg(
-        F.min(F.struct(d.alias("d"), F.col("v_index").alias("index"), F.col("v_kmdone").alias("kmdone"))).alias("best")
+def _near_matches(positions: DataFrame, verts: DataFrame, cell: float, radius: float) -> DataFrame:
+    """Positions whose nearest vertex is surely in the block of cells around them, with that vertex as ``best``."""
+    placed = positions.withColumns({"__ci": F.floor(F.col("latitude") / cell), "__cj": F.floor(F.col("longitude") / cell)})
+    shifts = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    spread = verts.select("*", F.explode(shifts).alias("__di")).select("*", F.explode(shifts).alias("__dj")).select(
+        "stage_id", "v",
+        (F.floor(F.col("v.latitude") / cell) + F.col("__di")).alias("__ci"),
+        (F.floor(F.col("v.longitude") / cell) + F.col("__dj")).alias("__cj"),
+    )
+    paired = join_small(placed, spread, ["stage_id", "__ci", "__cj"], "inner")
+    best = paired.groupBy(*POSITION).agg(F.min(_measured(F.col("v"), radius)).alias("best"))
+    return best.where(F.col("best.d") < _block_guard(F.col("latitude"), F.col("longitude"), cell, radius))
+
+
+def _measured(v: Column, radius: float) -> Column:
+    """A vertex as struct<d, index, kmdone>: the smallest is the nearest, ties going to the lowest index."""
+    d = haversine_m(F.col("latitude"), F.col("longitude"), v["latitude"], v["longitude"], radius)
+    return F.struct(d.alias("d"), v["index"].alias("index"), v["kmdone"].alias("kmdone"))
+
+
+def _far_matches(positions: DataFrame, verts: DataFrame, piece_vertices: int, radius: float) -> DataFrame:
+    """Every position with its nearest vertex as ``best``, from the pieces that may hold it."""
+    whole = verts.groupBy("stage_id", F.floor(F.col("v.index") / piece_vertices).alias("piece")).agg(F.array_sort(F.collect_list("v")).alias("vertices"))
+    centred = whole.withColumn("centre", F.get("vertices", F.floor(F.size("vertices") / 2).cast("int")))
+    reach = F.array_max(
+        F.transform("vertices", lambda v: haversine_m(F.col("centre.latitude"), F.col("centre.longitude"), v["latitude"], v["longitude"], radius))
     )
+    pieces = store(centred.withColumn("reach", reach), "route-pieces")
+    outlines = pieces.frame.groupBy("stage_id").agg(F.collect_list(F.struct("piece", "centre", "reach")).alias("outline"))
+    # One outline entry per piece, so the number of pieces bounds what a broadcast holds.
+    seen = join_small(positions, outlines, ["stage_id"], "inner", rows_at_most=pieces.rows).select(
+        *POSITION, F.transform("outline", lambda p: F.struct(p["piece"].alias("piece"), _measured(p["centre"], radius)["d"].alias("d"), p["reach"].alias("reach"))).alias("outline")
+    ).withColumn("bound", F.array_min(F.transform("outline", lambda p: p["d"])))
+    open_pieces = seen.select(
+        *POSITION, F.explode(F.filter("outline", lambda p: p["d"] - p["reach"] <= F.col("bound") + SLACK_M)).alias("p")
+    ).select(*POSITION, F.col("p.piece").alias("piece"))
+    met = join_small(open_pieces, pieces.frame.select("stage_id", "piece", "vertices"), ["stage_id", "piece"], rows_at_most=pieces.rows * piece_vertices)
+    nearest = F.array_min(F.transform("vertices", lambda v: _measured(v, radius)))
+    return met.select(*POSITION, nearest.alias("best")).groupBy(*POSITION).agg(F.min("best").alias("best"))
 
 
 def nearest_vertices(
-    positions: DataFrame, vertices: DataFrame, levels=GRID_LEVELS, radius: float = EARTH_RADIUS_M
+    positions: DataFrame, vertices: DataFrame, cell: float = GRID_CELL, piece_vertices: int = PIECE_VERTICES, radius: float = EARTH_RADIUS_M
 ) -> DataFrame:
     """Nearest vertex of each distinct position's stage route.
 
@@ -64,45 +98,12 @@ def nearest_vertices(
     index, latitude, longitude, kmdone (valid points). Returns the position columns with
     vertex_index, kmdone and offset_m.
     """
-    verts = vertices.select(
-        "stage_id",
-        F.col("index").alias("v_index"),
-        F.col("latitude").alias("v_lat"),
-        F.col("longitude").alias("v_lon"),
-        F.col("kmdone").alias("v_kmdone"),
-    )
-    pending = store(positions.select(*POSITION).distinct(), "match-positions").frame
-    resolved = []
-    shifts = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    for cell in levels:
-        placed = pending.withColumns(
-            {"__ci": F.floor(F.col("latitude") / cell), "__cj": F.floor(F.col("longitude") / cell)}
-        )
-        spread = verts.select(
-            "*",
-            F.explode(shifts).alias("__di"),
-        ).select(
-            "*", F.explode(shifts).alias("__dj")
-        ).select(
-            "stage_id", "v_index", "v_lat", "v_lon", "v_kmdone",
-            (F.floor(F.col("v_lat") / cell) + F.col("__di")).alias("__ci"),
-            (F.floor(F.col("v_lon") / cell) + F.col("__dj")).alias("__cj"),
-        )
-        paired = join_small(placed, spread, ["stage_id", "__ci", "__cj"], "inner")
-        best = _candidates(paired, spread, radius).drop("__ci", "__cj")
-        guard = _block_guard(F.col("latitude"), F.col("longitude"), cell, radius)
-        # Each level's verdicts and the positions left over are stored, so later levels and
-        # the final union read them instead of recomputing every earlier level.
-        verdicts = store(best.withColumn("__ok", F.col("best.d") < guard), "match-level").frame
-        resolved.append(verdicts.where("__ok").drop("__ok"))
-        pending = store(pending.join(verdicts.where("__ok").select(*POSITION), POSITION, "left_anti"), "match-pending").frame
-    # Whatever is left is far from its whole route: compare with every vertex of the stage.
-    far = join_small(pending, verts, ["stage_id"], "inner")
-    resolved.append(_candidates(far, verts, radius))
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return out.select(
+    verts = vertices.select("stage_id", F.struct("index", "latitude", "longitude", "kmdone").alias("v"))
+    distinct = store(positions.select(*POSITION).distinct(), "match-positions").frame
+    near = store(_near_matches(distinct, verts, cell, radius), "near-matches")
+    rest = distinct.join(near.frame.select(*POSITION), POSITION, "left_anti")
+    matched = near.frame.unionByName(_far_matches(rest, verts, piece_vertices, radius))
+    return matched.select(
         *POSITION,
         F.col("best.index").alias("vertex_index"),
         F.col("best.kmdone").alias("kmdone"),
