@@ -35,8 +35,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    """Documents without lines that ten or more of them share, except where such a line comes first.
+
+    So one of many copies keeps its text. Documents left without any text are dropped;
+    ``n_chars`` follows the text.
+    """
+    filled = docs.withColumn("__filled_lines", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*")))
+    cleaned = line_dedup.drop_repeated_lines(filled, keep_first=True).where("n_dropped < __filled_lines").select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

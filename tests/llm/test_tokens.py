@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, drop_repeated_lines, run
 from trackline.llm import byte_pairs
 from trackline.llm.packing import hilbert_keys, pack_documents
+from tests.llm.conftest import words
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,16 @@ def test_stages_keep_the_columns_and_take_odd_rows(spark, odd_documents, sf001):
     assert STAGES[-1][1](spark, docs, sf001).count() > 0
 
 
+def test_one_of_many_copies_keeps_its_text(spark):
+    """Made-up corpus: twelve copies of one text and a text of its own."""
+    copied, single = f"{words(1, 40)}\n\n{words(2, 30)}", words(3, 40)
+    docs = spark.createDataFrame([(k, copied, len(copied)) for k in range(12)] + [(20, single, len(single))], "doc_id long, text string, n_chars long")
+    want = [(0, copied, len(copied)), (20, single, len(single))]
+    cleaned = drop_repeated_lines(spark, docs, "")
+    assert sorted(tuple(r) for r in cleaned.collect()) == want
+    assert sorted(tuple(r) for r in drop_near_duplicates(spark, cleaned, "").collect()) == want
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, sf01):
     packed = run(spark, sf01)
     ids = {r[0] for r in packed.select("doc_id").distinct().collect()}
