@@ -87,6 +87,17 @@ def test_urls_follow_the_longest_rule_then_trust(spark):
     assert filter_urls(frame.limit(0), rules).count() == 0
 
 
+def test_partly_blocked_hosts_pass_on_distrust_unless_mostly_clean(spark):
+    """Made-up pages: rules block two of five pages of half.io and one of five of clean.io."""
+    urls = [f"https://half.io/{p}" for p in ("x/1", "x/2", "a", "b", "c")] + [f"https://clean.io/{p}" for p in ("x/1", "a", "b", "c", "d")]
+    pages = [(k, url, "") for k, url in enumerate(urls)]
+    pages += [(20, "https://to-half.io/", '<a href="https://half.io/a">'), (21, "https://to-clean.io/", '<a href="https://clean.io/a">')]
+    rules = spark.createDataFrame([("half.io/x/", "block"), ("clean.io/x/", "block")], "rule string, verdict string")
+    judged = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).where("rule is null")
+    got = {(r["host"], r["verdict"]) for r in judged.collect()}
+    assert got == {("half.io", "block"), ("to-half.io", "block"), ("clean.io", "allow"), ("to-clean.io", "allow")}
+
+
 def test_shards_are_even_and_stable(spark, odd_documents, odd_texts):
     names = [f"s{k}" for k in range(20)]
     before, after = slot_owners(names, 5003), slot_owners(names[:-1], 5003)

@@ -1,9 +1,11 @@
 """Allow or block page URLs by host and path rules, and by trust that spreads over host links.
 
-A rule decides the URLs it fits. For the rest, hosts that rules mostly allow are seeds of
-trust and hosts that rules mostly block are seeds of distrust. Personalised PageRank sends
-trust along links (a trusted host links to good ones) and distrust against them (a host that
-links to bad ones is suspect); a host with more distrust than trust is blocked.
+A rule decides the URLs it fits. For the rest, every host is a seed of trust by the share of
+its pages that rules allow, and of distrust by the share that they block. Personalised PageRank
+sends trust along links (a trusted host links to good ones) and distrust against them (a host
+that links to bad ones is suspect). The other pages of partly blocked hosts send ``clean`` the
+same way as distrust. A host is blocked when it has more distrust than trust and distrust is
+more than ``BLOCKED_SHARE`` of its distrust and clean together, which spares mostly clean hosts.
 
 Hosts, links and ranks are Spark tables throughout; a host's many pages or links are summed
 before they meet in one place.
@@ -18,6 +20,8 @@ from trackline.operators.joins import store
 
 DAMPING = 0.85
 ROUNDS = 12
+BLOCKED_SHARE = 1 / 3
+RANKS = ("trust", "distrust", "clean")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ABSOLUTE_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -76,11 +80,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Trust and distrust of every host: (host, trust, distrust).
+    """Trust, distrust and clean of every host: (host, trust, distrust, clean).
 
-    ``links`` is (source, target, pages), ``seeds`` (host, trust, distrust) with one row per
-    host. Trust flows from a source to its targets, distrust from a target to its sources,
-    both in proportion to the linking pages.
+    ``links`` is (source, target, pages), ``seeds`` (host, trust, distrust, clean) with one row
+    per host. Trust flows from a source to its targets, distrust and clean from a target to its
+    sources, all in proportion to the linking pages.
     """
     given = links.groupBy("source").agg(F.sum("pages").alias("given"))
     taken = links.groupBy("target").agg(F.sum("pages").alias("taken"))
@@ -91,17 +95,17 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
         "host-links",
     ).frame
     start = store(seeds, "host-seeds").frame
-    kept = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
+    kept = start.select("host", *(((1 - damping) * F.col(c)).alias(c) for c in RANKS))
     none = F.lit(0.0)
     ranks = start
     for _ in range(rounds):
         forward = shares.join(ranks.withColumnRenamed("host", "source"), "source").select(
-            F.col("target").alias("host"), (damping * F.col("forward") * F.col("trust")).alias("trust"), none.alias("distrust")
+            F.col("target").alias("host"), (damping * F.col("forward") * F.col("trust")).alias("trust"), none.alias("distrust"), none.alias("clean")
         )
         back = shares.join(ranks.withColumnRenamed("host", "target"), "target").select(
-            F.col("source").alias("host"), none.alias("trust"), (damping * F.col("back") * F.col("distrust")).alias("distrust")
+            F.col("source").alias("host"), none.alias("trust"), *((damping * F.col("back") * F.col(c)).alias(c) for c in RANKS[1:])
         )
-        total = kept.unionByName(forward).unionByName(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        total = kept.unionByName(forward).unionByName(back).groupBy("host").agg(*(F.sum(c).alias(c) for c in RANKS))
         ranks = store(total, "host-ranks").frame
     return ranks
 
@@ -112,8 +116,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, rounds: int = ROUNDS, dampin
     ``rules`` is (rule, verdict): a host followed by a path, such as ``example.com/de/``, and
     'allow' or 'block'. A rule fits its host and all subdomains when the URL's path starts
     with the rule's; the longest fitting rule decides. Elsewhere ``rule`` is NULL and the
-    host's propagated trust decides: 'block' when distrust exceeds trust, else 'allow'. URLs
-    without a host are allowed, repeated rows are judged alike, further columns are ignored,
+    host's propagated trust decides: 'block' when distrust exceeds trust and its share
+    ``BLOCKED_SHARE``, else 'allow'. URLs without a host are allowed, repeated rows are judged alike, further columns are ignored,
     an empty table gives an empty result.
     """
     parsed = with_host_and_path(pages.select("page_id", "url", "html"))
@@ -123,10 +127,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, rounds: int = ROUNDS, dampin
     ruled = store(urls.join(by_host, "host", "left").select("page_id", "host", "path", fitting.alias("one")), "ruled-urls").frame
     share = {v: F.avg(F.when(F.col("one.verdict") == v, 1.0).otherwise(0.0)) for v in ("allow", "block")}
     seeds = ruled.groupBy("host").agg(share["allow"].alias("allowed"), share["block"].alias("blocked")).select(
-        "host", (F.col("allowed") > 0.5).cast("double").alias("trust"), (F.col("blocked") > 0.5).cast("double").alias("distrust")
+        "host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"),
+        F.when(F.col("blocked") > 0, 1 - F.col("blocked")).otherwise(0.0).alias("clean"),
     )
     ranks = propagate(host_links(parsed), seeds, rounds, damping)
-    suspect = store(ranks.where("distrust > trust").select("host", F.lit(True).alias("suspect")), "suspect-hosts").frame
+    mostly = F.col("distrust") > BLOCKED_SHARE * (F.col("distrust") + F.col("clean"))
+    suspect = store(ranks.where("distrust > trust").where(mostly).select("host", F.lit(True).alias("suspect")), "suspect-hosts").frame
     by_trust = F.when(F.col("suspect"), "block").otherwise("allow")
     return ruled.join(suspect, "host", "left").select(
         "page_id", "host", "path", F.col("one.rule").alias("rule"), F.coalesce("one.verdict", by_trust).alias("verdict")
