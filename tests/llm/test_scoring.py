@@ -98,6 +98,14 @@ def test_partly_blocked_hosts_pass_on_distrust_unless_mostly_clean(spark):
     assert got == {("half.io", "block"), ("to-half.io", "block"), ("clean.io", "allow"), ("to-clean.io", "allow")}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain_of_links(spark):
+    """Made-up pages: each host links to the next one, and the last is blocked."""
+    pages = [(k, f"https://h{k}.io/", f'<a href="https://h{k + 1}.io/">') for k in range(20)]
+    rules = spark.createDataFrame([("h19.io/", "block")], "rule string, verdict string")
+    judged = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r["verdict"] for r in judged.collect()} == {"block"}
+
+
 def test_shards_are_even_and_stable(spark, odd_documents, odd_texts):
     names = [f"s{k}" for k in range(20)]
     before, after = slot_owners(names, 5003), slot_owners(names[:-1], 5003)

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from trackline.operators.joins import store
 
 DAMPING = 0.85
-ROUNDS = 12
+# Ranks are final when none changes by more than this part of itself from one check to the next.
+TOLERANCE = 0.01
+ROUNDS_PER_CHECK = 4
 BLOCKED_SHARE = 1 / 3
 RANKS = ("trust", "distrust", "clean")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,38 +81,37 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(both).where(usable).groupBy("source", "target").agg(F.count(F.lit(1)).alias("pages"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Trust, distrust and clean of every host: (host, trust, distrust, clean).
 
     ``links`` is (source, target, pages), ``seeds`` (host, trust, distrust, clean) with one row
     per host. Trust flows from a source to its targets, distrust and clean from a target to its
-    sources, all in proportion to the linking pages.
+    sources, all in proportion to the linking pages. Rounds go on until no rank changes by more
+    than ``tolerance`` of itself; a newly reached host is such a change, so none is left out.
     """
     given = links.groupBy("source").agg(F.sum("pages").alias("given"))
     taken = links.groupBy("target").agg(F.sum("pages").alias("taken"))
-    shares = store(
-        links.join(given, "source").join(taken, "target").select(
-            "source", "target", (F.col("pages") / F.col("given")).alias("forward"), (F.col("pages") / F.col("taken")).alias("back")
-        ),
-        "host-links",
-    ).frame
+    forward, back = F.col("pages") / F.col("given"), F.col("pages") / F.col("taken")
+    both_ways = F.array(
+        F.struct(F.col("source").alias("host"), F.col("target").alias("to"), forward.alias("forward"), F.lit(0.0).alias("back")),
+        F.struct(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("forward"), back.alias("back")),
+    )
+    shares = store(links.join(given, "source").join(taken, "target").select(F.inline(both_ways)), "host-links").frame
     start = store(seeds, "host-seeds").frame
     kept = start.select("host", *(((1 - damping) * F.col(c)).alias(c) for c in RANKS))
-    none = F.lit(0.0)
+    ways = dict(zip(RANKS, ("forward", "back", "back")))
     ranks = start
-    for _ in range(rounds):
-        forward = shares.join(ranks.withColumnRenamed("host", "source"), "source").select(
-            F.col("target").alias("host"), (damping * F.col("forward") * F.col("trust")).alias("trust"), none.alias("distrust"), none.alias("clean")
-        )
-        back = shares.join(ranks.withColumnRenamed("host", "target"), "target").select(
-            F.col("source").alias("host"), none.alias("trust"), *((damping * F.col("back") * F.col(c)).alias(c) for c in RANKS[1:])
-        )
-        total = kept.unionByName(forward).unionByName(back).groupBy("host").agg(*(F.sum(c).alias(c) for c in RANKS))
-        ranks = store(total, "host-ranks").frame
-    return ranks
-
-
-def filter_urls(pages: DataFrame, rules: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+    while True:
+        checked = ranks.select("host", *(F.col(c).alias(f"old_{c}") for c in RANKS))
+        for _ in range(ROUNDS_PER_CHECK):
+            passed = shares.join(ranks, "host").select(F.col("to").alias("host"), *((damping * F.col(w) * F.col(c)).alias(c) for c, w in ways.items()))
+            ranks = store(kept.unionByName(passed).groupBy("host").agg(*(F.sum(c).alias(c) for c in RANKS)), "host-ranks").frame
+        changes = [F.abs(F.col(c) - F.coalesce(f"old_{c}", F.lit(0.0))) > tolerance * F.col(c) for c in RANKS]
+        if ranks.join(checked, "host", "left").where(changes[0] | changes[1] | changes[2]).isEmpty():
+            return ranks
+
+
+def filter_urls(pages: DataFrame, rules: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url, html): page_id, host, path, rule, verdict.
 
     ``rules`` is (rule, verdict): a host followed by a path, such as ``example.com/de/``, and
@@ -130,7 +131,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, rounds: int = ROUNDS, dampin
         "host", F.col("allowed").alias("trust"), F.col("blocked").alias("distrust"),
         F.when(F.col("blocked") > 0, 1 - F.col("blocked")).otherwise(0.0).alias("clean"),
     )
-    ranks = propagate(host_links(parsed), seeds, rounds, damping)
+    ranks = propagate(host_links(parsed), seeds, tolerance, damping)
     mostly = F.col("distrust") > BLOCKED_SHARE * (F.col("distrust") + F.col("clean"))
     suspect = store(ranks.where("distrust > trust").where(mostly).select("host", F.lit(True).alias("suspect")), "suspect-hosts").frame
     by_trust = F.when(F.col("suspect"), "block").otherwise("allow")
