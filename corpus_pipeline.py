@@ -15,10 +15,14 @@ from trackline.llm.queries import tokenizer_file
 from trackline.operators.joins import store
 
 
-def _marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``verdicts``; their columns stay as they are."""
-    ids = verdicts.select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number per row in ``__row``, since doc_id may repeat or be NULL."""
+    return store(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered").frame
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """What the operators judge: the texts, with the row's number as doc_id."""
+    return numbered.select(F.col("__row").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules vote to keep."""
-    return _marked(docs, quality_rules.judge_quality(docs).where("kept"))
+    numbered = _numbered(docs)
+    kept = quality_rules.judge_quality(_by_row(numbered)).where("kept").select(F.col("doc_id").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +52,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    return _marked(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of each near-duplicate group: the one with the smallest doc_id, NULL last."""
+    numbered = _numbered(docs)
+    groups = near_duplicates.near_duplicate_components(_by_row(numbered)).select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row")
+    ordered = numbered.select("__row", order.alias("order")).join(groups, "__row")
+    kept = ordered.groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.__row").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

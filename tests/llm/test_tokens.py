@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, drop_near_duplicates, drop_repeated_lines, run
+from corpus_pipeline import STAGES, drop_low_quality, drop_near_duplicates, drop_repeated_lines, run
 from trackline.llm import byte_pairs
 from trackline.llm.packing import hilbert_keys, pack_documents
 from tests.llm.conftest import words
@@ -85,6 +85,16 @@ def test_one_of_many_copies_keeps_its_text(spark):
     assert sorted(tuple(r) for r in drop_near_duplicates(spark, cleaned, "").collect()) == want
 
 
+def test_rows_that_repeat_a_doc_id_are_judged_apart(spark):
+    """Made-up corpus: repeated rows, and good and too short texts under one doc_id or none."""
+    first, second, third = (words(k, 60) for k in (1, 2, 3))
+    rows = [(1, first), (1, first), (2, first), (3, second), (3, "too short"), (None, third), (None, "short too"), (None, first)]
+    kept = drop_low_quality(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted((r for r in rows if "short" not in r[1]), key=str)
+    single = drop_near_duplicates(spark, kept, "").collect()
+    assert sorted((tuple(r) for r in single), key=str) == sorted([(1, first), (3, second), (None, third)], key=str)
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, sf01):
     packed = run(spark, sf01)
     ids = {r[0] for r in packed.select("doc_id").distinct().collect()}
