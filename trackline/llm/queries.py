@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.llm import byte_pairs, exact_duplicates, line_dedup, near_duplicates, packing, quality_rules, quality_score, sharding, toxicity, url_filter
+from trackline.llm import (
+    byte_pairs, exact_duplicates, license_notices, line_dedup, manifest, near_duplicates, packing, quality_rules, quality_score, sharding, toxicity, url_filter, whitening,
+)
 
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -73,3 +75,36 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the first 16 whitened components of all distinct ones."""
+    whitened = whitening.whiten_embeddings(_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document in a manifest by source, checked against a copy that lost line breaks.
+
+    The copy differs where the CRC-32 of doc_id is even: there it lacks the text's line breaks.
+    Its documents are verified by their own digest and the manifest's witnesses alone.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select("doc_id", "source", manifest.row_digest(*fields, F.col("text")).alias("leaf"), manifest.row_digest(*fields, copied).alias("copied_leaf"))
+    proven = manifest.build_manifest(leaves, group="source", order="doc_id")
+    folded = proven.withColumn("proof_sha256", manifest.witness_digest(F.col("steps"))).withColumn("folded_root", manifest.fold(F.col("copied_leaf"), F.col("steps")))
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of every document, by exact phrases and by notices with small errors."""
+    found = license_notices.scan_notices(_table(spark, tables_dir, "documents"))
+    first_words = F.transform("phrases", lambda x: x["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(first_words).alias("first_word"), F.array_max(first_words).alias("last_word"),
+        license_notices.license_labels("phrases").alias("base_labels"), license_notices.license_labels("phrases", "notices").alias("labels"),
+        license_notices.license_score().alias("score"),
+    )
