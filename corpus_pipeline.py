@@ -26,7 +26,10 @@ def _by_row(numbered: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
+    """Documents that score below the toxicity threshold.
+
+    NULL and empty texts have nothing toxic and stay. Repeated rows are judged alike, by their text alone.
+    """
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     sample = toxicity.labelled_texts(docs, labels, "toxic", F.lit(True))
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample.frame), "__toxicity")
@@ -34,7 +37,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules vote to keep."""
+    """Documents that the quality rules vote to keep.
+
+    NULL, empty and very short texts go. Repeated rows are judged alike, by their text alone.
+    """
     numbered = _numbered(docs)
     kept = quality_rules.judge_quality(_by_row(numbered)).where("kept").select(F.col("doc_id").alias("__row"))
     return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
@@ -43,11 +49,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that ten or more of them share, except where such a line comes first.
 
-    So one of many copies keeps its text. Documents left without any text are dropped;
-    ``n_chars`` follows the text.
+    So one of many copies keeps its text. Documents left without any text are dropped, as are
+    NULL and empty texts; ``n_chars`` follows the text. Other columns are handed through.
     """
-    filled = docs.withColumn("__filled_lines", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*")))
-    cleaned = line_dedup.drop_repeated_lines(filled, keep_first=True).where("n_dropped < __filled_lines").select(*docs.columns)
+    filled = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*")).alias("__filled_lines")
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    carried = docs.select("doc_id", "text", filled, F.struct(F.lit(True).alias("__row"), *rest).alias("__rest"))
+    left = line_dedup.drop_repeated_lines(carried, keep_first=True).where("n_dropped < __filled_lines")
+    cleaned = left.select(*(F.col("__rest")[c].alias(c) if c in rest else c for c in docs.columns))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -62,7 +71,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents as pieces of packed training sequences."""
+    """The remaining documents as pieces of packed training sequences.
+
+    Every row is packed for itself, repeated ones too; a NULL or empty text is one piece with the end id.
+    """
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
