@@ -10,7 +10,9 @@ orders at once, and only pairs that pass under all of them are compared in full:
 2. Texts with equal sets become one set, and the prefixes of the first order are joined on
    their shingles. Each group of sets around a shingle links to a few of its members first.
    Then only sets outside the group's main component meet the rest of the group, so a group
-   of thousands of copies never makes all its pairs.
+   of thousands of copies never makes all its pairs. Variants of one text share many shingles
+   and so many groups; where it is less work, these groups are joined as one, so that two
+   sets meet once and not for every shingle they share.
 3. Parity signatures bound the difference of two sets from below and drop most unlike pairs;
    the other orders and the full comparison see what is left.
 
@@ -23,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.llm.components import connected_components
-from trackline.llm.words import mix, shingle_sets
+from trackline.llm.words import mix, shingle_sets, text_chunks
 from trackline.operators.joins import join_small, store
 
 SHINGLE_WORDS = 5
@@ -42,6 +45,8 @@ _LOW_48 = np.uint64((1 << 48) - 1)
 FILTER_ORDERS = (0x2545F4914F6CDD1D, 0x369DEA0F31A53F85)
 LEADER_MASKS = (0x5A5A3C3C96966996, 0x0F1E2D3C4B5A6978)
 SIGNATURE_WORDS = 8
+# Input splits whose frequency counts are first added up together.
+_SPLITS_AT_ONCE = 1024
 
 
 def _frequency_table(documents: DataFrame, shingle_words: int) -> np.ndarray:
@@ -54,19 +59,24 @@ def _frequency_table(documents: DataFrame, shingle_words: int) -> np.ndarray:
                 np.add.at(counts, (shingles >> _BUCKET_SHIFT).astype(np.int64), np.uint32(1))
         slices = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, _SLICE)
         used = np.flatnonzero(slices.any(axis=1))
+        part = np.full(len(used), TaskContext.get().partitionId() // _SPLITS_AT_ONCE, np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array([slices[k].tobytes() for k in used], pa.binary())], names=["slice", "counts"]
+            [pa.array(part), pa.array(used.astype(np.int32)), pa.array([slices[k].tobytes() for k in used], pa.binary())], names=["part", "slice", "counts"]
         )
 
-    def add(group: pa.Table) -> pa.Table:
-        total = np.zeros(_SLICE, dtype=np.int64)
-        for part in group.column("counts"):
-            total += np.frombuffer(part.as_buffer(), dtype=np.uint16)
-        return pa.table({"slice": group.column("slice")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    def adder(kind: type):
+        def add(group: pa.Table) -> pa.Table:
+            total = np.zeros(_SLICE, dtype=np.int64)
+            for part in group.column("counts"):
+                total += np.frombuffer(part.as_buffer(), dtype=kind)
+            return group.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
 
-    parts = documents.select("text").mapInArrow(count, "slice int, counts binary")
+        return add
+
+    kinds = "part int, slice int, counts binary"
+    parts = documents.select("text").mapInArrow(count, kinds).groupBy("part", "slice").applyInArrow(adder(np.uint16), kinds)
     table = np.zeros((FREQUENCY_BUCKETS // _SLICE, _SLICE), dtype=np.int64)
-    for row in parts.groupBy("slice").applyInArrow(add, "slice int, counts binary").collect():
+    for row in parts.groupBy("slice").applyInArrow(adder(np.int64), kinds).select("slice", "counts").collect():
         table[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return np.minimum(table.ravel() * 256 // max(1, int(table.mean())), 32767).astype(np.uint16)
 
@@ -180,7 +190,11 @@ def _leader_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _outsider_pairs(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs across components: in every group, sets outside its largest component against all others."""
+    """Pairs across components: in every group, sets outside its largest component against all others.
+
+    Groups with the same largest component may be joined as one: any two sets that share a
+    shingle of such a group are in it. That is done where it makes fewer pairs than the single groups.
+    """
     placed = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
@@ -195,7 +209,15 @@ def _outsider_pairs(members: DataFrame, sets: DataFrame, components: DataFrame,
     open_groups = store(placed.join(main, "token").join(sets.select("set_id", F.col("n").alias("size"), "signature"), "set_id").select(
         "token", "set_id", "component", "main", F.col("size").alias("n"), "signature"
     ), "open-groups").frame
-    x, y = open_groups.where("component != main").alias("x"), open_groups.alias("y")
+    outside, row = F.count_if(F.col("component") != F.col("main")), ["set_id", "component", "main", "n", "signature"]
+    apart = open_groups.groupBy("main", "token").agg((outside * F.count(F.lit(1))).alias("pairs")).groupBy("main").agg(F.sum("pairs").alias("apart"))
+    families = open_groups.select(*row).distinct()
+    together = families.groupBy("main").agg((outside * F.count(F.lit(1))).alias("together"))
+    joined = store(apart.join(together, "main").where("together < apart").select("main"), "joined-groups").frame
+    met_once = families.join(joined, "main", "left_semi").select(F.struct(F.lit(True).alias("joined"), F.col("main").alias("id")).alias("token"), *row)
+    single = open_groups.join(joined, "main", "left_anti").select(F.struct(F.lit(False).alias("joined"), F.col("token").alias("id")).alias("token"), *row)
+    meeting = store(met_once.unionByName(single), "meeting-sets").frame
+    x, y = meeting.where("component != main").alias("x"), meeting.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
     met = (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & once & _may_link(percent, "x", "y"))
@@ -211,14 +233,15 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, shingle_word
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = frequency.value
         for batch in batches:
-            found = list(shingle_sets(batch.column("text"), shingle_words))
-            prefixes = [
-                _lists([_prefix(_ranks(s, levels, seed), percent).astype(np.int32) for s in found], pa.int32()) for seed in FILTER_ORDERS
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(s) for s in found], pa.int64()), *prefixes, _lists([s.view(np.int64) for s in found], pa.int64())],
-                names=["set_id", "second", "third", "shingles"],
-            )
+            for first, end, _, _ in text_chunks(batch.column("text")):
+                found = list(shingle_sets(batch.column("text")[first:end], shingle_words))
+                prefixes = [
+                    _lists([_prefix(_ranks(s, levels, seed), percent).astype(np.int32) for s in found], pa.int32()) for seed in FILTER_ORDERS
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_set_id(s) for s in found], pa.int64()), *prefixes, _lists([s.view(np.int64) for s in found], pa.int64())],
+                    names=["set_id", "second", "third", "shingles"],
+                )
 
     stored = store(pairs, "pairs")
     wanted = stored.frame.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
