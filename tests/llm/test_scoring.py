@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from trackline.llm.quality_rules import judge_quality
+from trackline.llm.quality_rules import RULES, fit_rules, judge_quality
 from trackline.llm.quality_score import quality_scores
 from trackline.llm.sharding import place_on_shards, slot_owners
 from trackline.llm.toxicity import toxicity_scores
@@ -70,6 +70,20 @@ def test_quality_rules_count_right_and_separate_junk(spark, odd_texts, no_docume
     assert judge_quality(no_documents).count() == 0
 
 
+def test_rule_accuracies_do_not_depend_on_the_corpus_size(spark):
+    """Made-up votes: most texts are plain, some get one lone bad vote, a few get two."""
+    lone, both = (["-"] * len(RULES) for _ in range(2))
+    lone[0] = both[0] = both[3] = "B"
+    mix = [("-" * (len(RULES) - 1) + "G", 90), ("".join(lone), 6), ("".join(both), 4)]
+    fits = []
+    for times in (1, 1000):
+        votes = spark.createDataFrame(mix, "votes string, n int").select("votes", F.explode(F.sequence(F.lit(1), F.col("n") * times)).alias("k"))
+        fits.append(fit_rules(votes.select("votes")))
+    (small, share), (large, large_share) = fits
+    assert share == pytest.approx(large_share) and small == pytest.approx(large)
+    assert all(0.5 <= a < 1 for a in small.values()) and small["symbols"] > 0.9
+
+
 def test_urls_follow_the_longest_rule_then_trust(spark):
     """Made-up pages: bad.io links to a blocked host, good.io is linked from an allowed one."""
     pages = [
@@ -106,6 +120,24 @@ def test_distrust_reaches_the_end_of_a_long_chain_of_links(spark):
     assert {r["verdict"] for r in judged.collect()} == {"block"}
 
 
+def test_slots_match_taking_turns():
+    """A plain loop over whole preference lists claims the same slots."""
+    import hashlib
+
+    names, slots = ["a", "b", "c"], 101
+    lists = {}
+    for name in names:
+        digest = hashlib.blake2b(name.encode(), digest_size=16).digest()
+        first, step = int.from_bytes(digest[:8], "big") % slots, int.from_bytes(digest[8:], "big") % (slots - 1) + 1
+        lists[name] = [(first + k * step) % slots for k in range(slots)]
+    owners: dict[int, str] = {}
+    while len(owners) < slots:
+        for name in names:
+            if len(owners) < slots:
+                owners[next(s for s in lists[name] if s not in owners)] = name
+    assert slot_owners(names, slots) == [owners[s] for s in range(slots)]
+
+
 def test_shards_are_even_and_stable(spark, odd_documents, odd_texts):
     names = [f"s{k}" for k in range(20)]
     before, after = slot_owners(names, 5003), slot_owners(names[:-1], 5003)
@@ -113,6 +145,10 @@ def test_shards_are_even_and_stable(spark, odd_documents, odd_texts):
     assert max(shares) - min(shares) <= 1
     moved = sum(a != b for a, b in zip(before, after) if a != "s19")
     assert moved < 0.1 * len(before)
-    assert place_on_shards(odd_documents, names, 5003).count() == len(odd_texts)
+    placed = place_on_shards(odd_documents, names, 5003).collect()
+    assert Counter(r["doc_id"] for r in placed) == Counter(i for i, _ in odd_texts)
+    assert all(r["shard"] == before[r["slot"]] for r in placed)
+    assert len({(r["doc_id"], r["slot"]) for r in placed}) == len({i for i, _ in odd_texts})
+    assert place_on_shards(odd_documents.limit(0), names, 5003).count() == 0
     with pytest.raises(ValueError):
         slot_owners(names, 5000)

@@ -37,8 +37,9 @@ RULES = {
     "plain": 0.95,
 }
 GOOD_SHARE = 0.85
-# Weight of the first beliefs, in texts.
-BELIEF_TEXTS = 20
+# Weight of the first beliefs, as a multiple of the votes cast, so that a corpus of any size gets the same verdicts.
+# Few texts get votes of two rules, and with less weight the estimates would drift apart from what the rules mean.
+BELIEF_WEIGHT = 3.0
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -153,11 +154,16 @@ def _posterior(accuracy: dict[str, float], good_share: float) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def _blend(seen: float, belief: float) -> float:
+    return (seen + BELIEF_WEIGHT * belief) / (1 + BELIEF_WEIGHT)
+
+
 def fit_rules(votes: DataFrame, rounds: int = ROUNDS) -> tuple[dict[str, float], float]:
     """Estimate every rule's accuracy and the share of good texts from ``votes`` by expectation-maximisation.
 
-    Both steps are one aggregate over the counts of vote patterns. The first beliefs weigh as
-    much as a few texts, so no estimate reaches 0 or 1.
+    Both steps are one aggregate over the counts of vote patterns. The first beliefs keep their
+    share of the weight, so no estimate reaches 0 or 1. No rule is taken to be wrong more often
+    than right: a bad vote never counts as a sign of quality.
     """
     patterns = store(votes.groupBy("votes").count().coalesce(1), "vote-patterns").frame
     accuracy, good_share = dict(RULES), GOOD_SHARE
@@ -172,8 +178,9 @@ def fit_rules(votes: DataFrame, rounds: int = ROUNDS) -> tuple[dict[str, float],
         if not total["texts"]:
             break
         before = good_share
-        good_share = (total["good"] + BELIEF_TEXTS * GOOD_SHARE) / (total["texts"] + BELIEF_TEXTS)
-        accuracy = {r: (total[f"right_{r}"] + BELIEF_TEXTS * RULES[r]) / (total[f"cast_{r}"] + BELIEF_TEXTS) for r in RULES}
+        good_share = _blend(total["good"] / total["texts"], GOOD_SHARE)
+        cast = {r: total[f"cast_{r}"] for r in RULES}
+        accuracy = {r: max(0.5, _blend(total[f"right_{r}"] / cast[r], RULES[r])) if cast[r] else RULES[r] for r in RULES}
         if abs(before - good_share) < 1e-6:
             break
     return accuracy, good_share
