@@ -43,6 +43,18 @@ def near_groups(rows) -> list[tuple]:
     return sorted(((i, len(s), smallest.get(g)) for (i, _), s, g in zip(rows, sets, group)), key=str)
 
 
+def test_long_texts_hash_alike_in_pieces(monkeypatch):
+    """Made-up texts of many pieces, one of them a single word, among short ones."""
+    import pyarrow as pa
+
+    from trackline.llm import words as hashing
+
+    texts = pa.array(["a b", words(3, 20_000), "x" * 50_000, None, " \n" * 9_000 + "end", words(4, 9_000) + " " + "y" * 9_000])
+    whole = list(hashing.shingle_sets(texts))
+    monkeypatch.setattr(hashing, "CHUNK_BYTES", 1 << 10)
+    assert [s.tolist() for s in hashing.shingle_sets(texts)] == [s.tolist() for s in whole]
+
+
 def test_near_duplicates_match_all_pairs(odd_documents, odd_texts):
     got = [tuple(r) for r in near_duplicate_components(odd_documents).collect()]
     assert sorted(got, key=str) == near_groups(odd_texts)

@@ -70,9 +70,12 @@ def test_stages_keep_the_columns_and_take_odd_rows(spark, odd_documents, sf001):
     docs = odd_documents
     for name, stage in STAGES[:-1]:
         kept = stage(spark, docs, sf001)
-        assert kept.columns == docs.columns, name
+        assert kept.dtypes == docs.dtypes, name
+        assert {(r["score"], r["n_lines"]) for r in kept.collect()} <= {(1.0, "x")}, name
         docs = kept
     assert STAGES[-1][1](spark, docs, sf001).count() > 0
+    for name, stage in STAGES:
+        assert stage(spark, odd_documents.limit(0), sf001).count() == 0, name
 
 
 def test_one_of_many_copies_keeps_its_text(spark):

@@ -20,18 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trackline.llm.words import hash_spans, text_chunks, word_spans
+from trackline.llm.words import CHUNK_BYTES, hash_spans, join_pieces, text_chunks, text_pieces, word_spans
 from trackline.operators.joins import store
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 15
 # Distinct words that a process remembers the ids of; beyond it the memory starts anew.
-KNOWN_WORDS = 500_000
-_TEXT_BYTES = 2 << 20
+KNOWN_WORDS = 200_000
+_TEXT_BYTES = 2 * CHUNK_BYTES
 # An encoded word takes far more memory than its ids, so few are held at a time.
 _WORDS_AT_ONCE = 2048
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+# Token ids that one range of the curve holds at most, on average.
+_RANGE_TOKENS = 1 << 26
 _MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
 
 
@@ -139,12 +141,15 @@ def _word_cuts(raw: np.ndarray) -> np.ndarray:
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Token ids and curve position of every row of ``documents`` (doc_id, text): doc_id, curve, n_tokens, ids.
 
-    ``tokenizer_path`` names a word-based tokenizer definition on the driver: one that splits
-    at white space and between letters and marks. ``ids`` holds the ids as bytes, ``end_id``
+    ``tokenizer_path`` names a word-based tokenizer definition on the driver: one that lower-cases,
+    and splits at white space and between letters and marks. ``ids`` holds the ids as bytes, ``end_id``
     last, in the form that ``id_type`` tells. NULL counts as empty.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    normalizer = Tokenizer.from_str(definition).normalizer
+    if normalizer is None or normalizer.normalize_str("A") != "a":
+        raise ValueError("the tokenizer must lower-case its input: word ids are remembered without regard to case")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     kind = id_type(tokenizer_path)
 
@@ -152,10 +157,13 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
         words = _word_ids(shared.value)
         for batch in batches:
             for first, end, raw, offsets in text_chunks(batch.column("text"), _TEXT_BYTES):
-                starts, ends, rows = word_spans(raw, offsets, cuts=_word_cuts(raw))
-                hashes = hash_spans(raw, starts, ends)
-                ids, before = words.encode(raw, starts, ends, hashes)
-                ids, bounds = ids.astype(kind), before[rows]
+                found = []
+                for piece, edges in text_pieces(raw, offsets):
+                    starts, ends, rows = word_spans(piece, edges, cuts=_word_cuts(piece))
+                    hashes = hash_spans(piece, starts, ends)
+                    ids, before = words.encode(piece, starts, ends, hashes)
+                    found.append((hashes, rows, ids.astype(kind), before[rows]))
+                hashes, rows, ids, bounds = (joined([f[k] for f in found]) for k, joined in enumerate((np.concatenate, join_pieces, np.concatenate, join_pieces)))
                 last = np.array([end_id], dtype=kind).tobytes()
                 packed = [ids[a:b].tobytes() + last for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
@@ -242,7 +250,9 @@ def pack(tokenized: DataFrame, kind: str, length: int = SEQUENCE_TOKENS) -> Data
             yield rows(found)
 
     along = ["curve", "doc_id", "n_tokens"]
-    ordered = tokenized.select(*along, "ids").repartitionByRange(*along).sortWithinPartitions(*along)
+    ranges = (tokenized.agg(F.sum("n_tokens")).first()[0] or 0) // _RANGE_TOKENS
+    count = [ranges] if ranges > int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    ordered = tokenized.select(*along, "ids").repartitionByRange(*count, *along).sortWithinPartitions(*along)
     return ordered.select("doc_id", "ids").mapInArrow(lay, ", ".join(f"{c} long" for c in _PIECES))
 
 

@@ -23,5 +23,5 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, usable:
     """
     known = labels.where(usable & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     picked = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "picked-labels").frame
-    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"), F.first("label").alias("label"))
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
     return store(texts.select("text", "label").repartition(8).sortWithinPartitions("text", "label"), "labelled-texts")

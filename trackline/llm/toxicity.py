@@ -132,13 +132,11 @@ def score_toxicity(documents: DataFrame, model: LinearModel, out: str = "score")
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(text):
-        import pandas as pd
-
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
         m = shared.value
-        sums = [m.weights[_matches(f, m.features)].sum() for f in text_features(pa.array(text, pa.large_string()))]
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums) + m.bias, -30, 30))))
+        sums = [m.weights[_matches(f, m.features)].sum() for f in text_features(text)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + m.bias, -30, 30))))
 
     return documents.withColumn(out, score("text"))
 

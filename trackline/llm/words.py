@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
-# Bytes of text hashed at once; a longer text is hashed whole, on its own.
-CHUNK_BYTES = 1 << 20
+# Bytes of text hashed at once, which bounds the arrays a task holds; a longer text is cut between words.
+CHUNK_BYTES = 1 << 18
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -42,7 +42,7 @@ _CODES, _IN_WORD = _byte_codes()
 TERM_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -75,6 +75,28 @@ def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         end = min(n, max(end, first + 1))
         yield first, end, raw[ends[first] : ends[end]], ends[first : end + 1] - ends[first]
         first = end
+    pa.default_memory_pool().release_unused()  # a worker process outlives its tasks
+
+
+def text_pieces(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a run of ``text_chunks`` that is one long text into pieces (bytes, offsets) between words.
+
+    Other runs are handed on whole. Only a word longer than a piece makes a piece longer.
+    """
+    first = 0
+    while len(offsets) == 2 and len(raw) - first > 2 * CHUNK_BYTES:
+        end = first + CHUNK_BYTES
+        while end < len(raw) and in_word[raw[end : end + CHUNK_BYTES]].all():
+            end += CHUNK_BYTES
+        end = min(len(raw), end + int(np.argmin(in_word[raw[end : end + CHUNK_BYTES]]))) if end < len(raw) else len(raw)
+        yield raw[first:end], np.array([0, end - first])
+        first = end
+    yield (raw[first:], np.array([0, len(raw) - first])) if first else (raw, offsets)
+
+
+def join_pieces(bounds: list[np.ndarray]) -> np.ndarray:
+    """Row bounds of a run from those of its pieces."""
+    return bounds[0] if len(bounds) == 1 else np.array([0, sum(int(b[-1]) for b in bounds)])
 
 
 def word_spans(
@@ -108,8 +130,12 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 def hash_words(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a chunk, and the index of the first word of every row (plus the total)."""
-    starts, ends, rows = word_spans(raw, offsets, in_word)
-    return hash_spans(raw, starts, ends), rows
+    hashes, bounds = [], []
+    for piece, edges in text_pieces(raw, offsets, in_word):
+        starts, ends, rows = word_spans(piece, edges, in_word)
+        hashes.append(hash_spans(piece, starts, ends))
+        bounds.append(rows)
+    return np.concatenate(hashes), join_pieces(bounds)
 
 
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
