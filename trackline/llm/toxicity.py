@@ -29,6 +29,8 @@ MIN_TEXTS = 8
 # Rounds of averaging, and passes over its own rows that a part makes in each.
 ROUNDS, PASSES = 4, 6
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 1.5, 0.0
+# Coordinates of the state that are averaged, and sent to the driver, together.
+_SLICE = 1 << 14
 _SKIP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -78,6 +80,19 @@ def _learn(z: np.ndarray, n: np.ndarray, examples: list[tuple[int, np.ndarray]])
         n[at] += gradient**2
 
 
+def _pack_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([batch.column("feature").to_numpy(zero_copy_only=False).tobytes()], pa.binary())], names=["features"])
+
+
+def _average(parts: pa.Table) -> pa.Table:
+    """One slice of the parts' states, averaged by the rows that each part learned from."""
+    ordered = parts.sort_by([("rows", "ascending"), ("state", "ascending")])
+    states = [np.frombuffer(state.as_buffer()) for state in ordered.column("state")]
+    mean = np.average(states, axis=0, weights=ordered.column("rows").to_numpy())
+    return parts.slice(0, 1).set_column(2, "state", pa.array([mean.tobytes()], pa.binary()))
+
+
 def fit_toxicity(texts: DataFrame, rounds: int = ROUNDS, passes: int = PASSES) -> LinearModel:
     """Fit on ``texts`` (text, label 0 or 1), a bounded sample. Without rows the model has no weights."""
     spark = texts.sparkSession
@@ -88,7 +103,8 @@ def fit_toxicity(texts: DataFrame, rounds: int = ROUNDS, passes: int = PASSES) -
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(features).view(np.int64))], names=["feature"])
 
     common = texts.select("text").mapInArrow(distinct_features, "feature long").groupBy("feature").count().where(F.col("count") >= MIN_TEXTS)
-    known = np.sort(common.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
+    packed = common.select("feature").mapInArrow(_pack_features, "features binary").collect()
+    known = np.sort(np.frombuffer(b"".join(bytes(p["features"]) for p in packed), np.uint64))
     shared = spark.sparkContext.broadcast(known)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +127,16 @@ def fit_toxicity(texts: DataFrame, rounds: int = ROUNDS, passes: int = PASSES) -
             if rows:
                 for _ in range(passes):
                     _learn(own_z, own_n, rows)
-                columns = [pa.array([len(rows)], pa.int64()), *(pa.array([p.tobytes()], pa.binary()) for p in (own_z, own_n))]
-                yield pa.RecordBatch.from_arrays(columns, names=["rows", "z", "n"])
+                starts = range(0, len(own_z), _SLICE)
+                slices = [np.stack((own_z[a : a + _SLICE], own_n[a : a + _SLICE])).tobytes() for a in starts]
+                columns = [pa.array(starts, pa.int64()), pa.array([len(rows)] * len(slices), pa.int64()), pa.array(slices, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["start", "rows", "state"])
 
-        parts = indexed.mapInArrow(learn, "rows long, z binary, n binary").collect()
+        kinds = "start long, rows long, state binary"
+        parts = sorted(indexed.mapInArrow(learn, kinds).groupBy("start").applyInArrow(_average, kinds).collect())
         if not parts:
             break
-        shares = np.array([p["rows"] for p in parts], dtype=float)
-        z, n = (np.average([np.frombuffer(p[k]) for p in parts], axis=0, weights=shares) for k in ("z", "n"))
+        z, n = np.concatenate([np.frombuffer(p["state"]).reshape(2, -1) for p in parts], axis=1)
     weights = _weights(z, n)[:-1]
     used = np.flatnonzero(weights)
     return LinearModel(known[used], weights[used], float(-z[-1] / ((BETA + np.sqrt(n[-1])) / ALPHA + L2)))
