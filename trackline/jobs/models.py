@@ -104,3 +104,19 @@ def stage_results_table(spark: SparkSession, tables_dir: str, name: str = "stage
     from trackline.sources.lake import replace_named_table
 
     return replace_named_table(stage_results(spark, tables_dir), name, scratch_dir(spark, "warehouse"))
+
+
+def result_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage result: how near both gates were passed, the share of the route ridden, and whether it was complete."""
+    from trackline.plans.validation import validate_results
+
+    inputs = RaceInputs(spark, tables_dir)
+    windows = inputs.windows(["time", "point", "activity_id"])
+    return validate_results(windows, inputs.stored_gates.frame, inputs.route_lines, inputs.stored_gates.rows)
+
+
+def race_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rider's position each 10 seconds after the start, for replaying a stage on a map."""
+    from trackline.plans.replay import race_replay as replay
+
+    return replay(RaceInputs(spark, tables_dir).windows(["time", "point"]))
