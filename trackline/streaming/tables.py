@@ -6,19 +6,30 @@ instead of duplicates:
 
 * ``BatchPartitionedTable`` - an append-only table partitioned by a data column and by the
   batch id (``updated_at=D/batch_id=N``); a replayed batch overwrites its own partitions.
+  ``compact`` rewrites the many small files of finished batches into few large ones.
 * ``VersionedTable`` - a keyed table maintained by upserts; each batch writes its changed
   rows and tombstones under ``batch_id=N``, and readers keep each key's latest entry.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackline.sources.tables import path_exists
+from trackline.sources.lake import NULL_PARTITION
+from trackline.sources.tables import file_names, matching_paths, path_exists, write_whole_file
 
 BATCH = "batch_id"
+TARGET_FILE_BYTES = 128 << 20
+
+
+def finished_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last batch that the stream with this checkpoint folder has finished."""
+    return max((int(name) for name in file_names(spark, f"{checkpoint}/commits") if name.isdigit()), default=None)
 
 
 class BatchPartitionedTable:
@@ -39,10 +50,89 @@ class BatchPartitionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All committed rows, with the declared schema (partition columns typed by it)."""
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
+        compacted = self._compacted(spark)
+        streamed = self._streamed(spark, compacted["up_to"]).select(*self.schema.fieldNames())
+        return self._read_versions(spark, compacted["versions"]).unionByName(streamed) if compacted["versions"] else streamed
+
+    def _streamed(self, spark: SparkSession, after: int) -> DataFrame:
+        """Rows of the batches after ``after``; files of earlier ones are not even listed."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        return spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+        folders = [self.path] if path_exists(spark, self.path) else []
+        if after >= 0:
+            found = matching_paths(spark, f"{self.path}/{self.partition_by}=*/{BATCH}=*")
+            folders = [path for path in found if int(path.rsplit("=", 1)[1]) > after]
+        return spark.read.schema(full).option("basePath", self.path).parquet(*folders) if folders else spark.createDataFrame([], full)
+
+    def _compacted(self, spark: SparkSession) -> dict:
+        """The latest compaction: the last batch in it, and the version that holds each partition."""
+        names = [name for name in file_names(spark, f"{self.path}/_compacted/_commits") if name.isdigit()]
+        if not names:
+            return {"number": 0, "up_to": -1, "versions": {}}
+        record = spark.read.text(f"{self.path}/_compacted/_commits/{names[-1]}", wholetext=True).first()[0]
+        return {"number": int(names[-1]), **json.loads(record)}
+
+    def _read_versions(self, spark: SparkSession, versions: dict[str, str]) -> DataFrame:
+        root = f"{self.path}/_compacted"
+        paths = [f"{root}/{self.partition_by}={value}/version={version}" for value, version in versions.items()]
+        full = T.StructType(self.schema.fields + [T.StructField("version", T.StringType())])
+        return spark.read.schema(full).option("basePath", root).parquet(*paths).select(*self.schema.fieldNames())
+
+    def compact(self, spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES, up_to: int | None = None) -> list[str]:
+        """Rewrite the files of all batches up to ``up_to`` (default: all) into files of about ``target_bytes``.
+
+        Pass ``finished_batch`` while the stream runs, so that no half-written batch is taken.
+        Partitions with new batches are rewritten, others stay. New files lie beside the old ones
+        until one small commit file makes readers turn to them, so a run that is stopped at any
+        point changes nothing, and a batch that the stream replays later is not read twice. Old
+        files stay on disk, unread. Returns the rewritten partitions; none without new batches.
+        """
+        before = self._compacted(spark)
+        fresh = self._streamed(spark, before["up_to"])
+        if not fresh.inputFiles():
+            return []
+        fresh = fresh.where(F.col(BATCH) <= (up_to if up_to is not None else 2**62))
+        size = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+        batches = fresh.groupBy(self.partition_by, BATCH).agg(F.collect_set(size).alias("files")).collect()
+        if not batches:
+            return []
+        sizes: dict = {}
+        for r in batches:
+            sizes[r[0]] = sizes.get(r[0], 0) + sum(f["bytes"] for f in r["files"])
+        names = {value: NULL_PARTITION if value is None else str(value) for value in sizes}
+        earlier = {name: before["versions"][name] for name in names.values() if name in before["versions"]}
+        rows = fresh.select(*self.schema.fieldNames())
+        if earlier:
+            rows = rows.unionByName(self._read_versions(spark, earlier))
+            for value, name in names.items():
+                sizes[value] += sum(self._file_sizes(spark, name, earlier[name])) if name in earlier else 0
+        versions = self._write_version(rows, {v: b // target_bytes for v, b in sizes.items()}, names)
+        # Large files compress better than small ones: where that left several small ones, write fewer.
+        written = {value: self._file_sizes(spark, name, versions[name]) for value, name in names.items()}
+        small = {v: sum(b) // target_bytes for v, b in written.items() if sum(x < target_bytes / 2 for x in b) > 1}
+        if small:
+            mended = {v: names[v] for v in small}
+            versions |= self._write_version(self._read_versions(spark, {n: versions[n] for n in mended.values()}), small, mended)
+        record = {"up_to": max(r[BATCH] for r in batches), "versions": before["versions"] | versions}
+        write_whole_file(spark, f"{self.path}/_compacted/_commits/{before['number'] + 1:020d}", json.dumps(record))
+        return sorted(names.values())
+
+    def _file_sizes(self, spark: SparkSession, name: str, version: str) -> list[int]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_compacted/{self.partition_by}={name}/version={version}")
+        listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        return [f.getLen() for f in listed if f.getPath().getName().startswith("part-")]
+
+    def _write_version(self, rows: DataFrame, files: dict, names: dict) -> dict[str, str]:
+        """Write ``rows`` as a new version with about ``files`` files per partition value (one at least)."""
+        spark, version = rows.sparkSession, uuid.uuid4().hex
+        counts = spark.createDataFrame([(v, max(1, int(n))) for v, n in files.items()], T.StructType([self.schema[self.partition_by], T.StructField("__files", T.LongType())]))
+        counts = F.broadcast(counts.withColumnRenamed(self.partition_by, "__value"))
+        dealt = rows.join(counts, F.col(self.partition_by).eqNullSafe(F.col("__value")))
+        slot = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.col("__files"))
+        total = sum(max(1, int(n)) for n in files.values())
+        dealt = dealt.withColumn("__slot", slot).repartition(total, self.partition_by, "__slot")
+        final = dealt.select(*self.schema.fieldNames(), F.lit(version).alias("version"))
+        final.write.mode("append").partitionBy(self.partition_by, "version").parquet(f"{self.path}/_compacted")
+        return {names[value]: version for value in files}
 
 
 class VersionedTable:
