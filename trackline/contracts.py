@@ -47,22 +47,22 @@ RACE = Contract(
     "Telemetry samples, one row per recorded sample, extracted by load day.",
     T.StructType(
         [
-            _f("rider_slug", T.StringType(), "Tracker profile id, or the official slug"),
-            _f("stage_id", T.LongType(), "Stage number"),
-            _f("activity_id", T.StringType(), "Recording id; not a key"),
+            _f("rider_slug", T.StringType(), "Tracker profile id of the rider, or the official slug of a rider without one"),
+            _f("stage_id", T.LongType(), "Number of the stage, 1 to 21"),
+            _f("activity_id", T.StringType(), "Tracker id of the recording, for tracing faults; not a key"),
             _f("updated_at", T.DateType(), "Day the rows were loaded into the source"),
             _f("time", T.DoubleType(), "Seconds since the recording began"),
-            _f("latitude", T.DoubleType(), "Degrees"),
-            _f("longitude", T.DoubleType(), "Degrees"),
-            _f("altitude", T.DoubleType(), "Metres"),
-            _f("temp", T.DoubleType(), "Degrees Celsius"),
-            _f("watts", T.DoubleType(), "Power in W"),
-            _f("moving", T.DoubleType(), "1.0 when moving, else 0.0"),
-            _f("velocity_smooth", T.DoubleType(), "m/s"),
-            _f("grade_smooth", T.DoubleType(), "Percent"),
-            _f("cadence", T.DoubleType(), "rpm"),
-            _f("distance", T.DoubleType(), "Device odometer in metres since the recording began"),
-            _f("heartrate", T.DoubleType(), "Beats per minute"),
+            _f("latitude", T.DoubleType(), "Latitude at that time, in degrees"),
+            _f("longitude", T.DoubleType(), "Longitude at that time, in degrees"),
+            _f("altitude", T.DoubleType(), "Altitude at that time, in metres"),
+            _f("temp", T.DoubleType(), "Temperature in degrees Celsius"),
+            _f("watts", T.DoubleType(), "Power in watts, as computed by the tracker"),
+            _f("moving", T.DoubleType(), "Whether the rider is moving: 1.0, else 0.0"),
+            _f("velocity_smooth", T.DoubleType(), "Smoothed speed in metres per second"),
+            _f("grade_smooth", T.DoubleType(), "Smoothed gradient of the road in percent"),
+            _f("cadence", T.DoubleType(), "Pedalling rate in rotations per minute"),
+            _f("distance", T.DoubleType(), "Distance ridden since the recording began, in metres"),
+            _f("heartrate", T.DoubleType(), "Heart rate in beats per minute"),
         ]
     ),
     partition_column="updated_at",
@@ -73,15 +73,15 @@ RIDERS = Contract(
     "Riders of the race, from the exported riders sheet.",
     T.StructType(
         [
-            _f("name", T.StringType(), "Full name"),
-            _f("slug", T.StringType(), "Official slug"),
-            _f("bib", T.LongType(), "Race number"),
-            _f("team", T.StringType(), "Team slug"),
-            _f("country", T.StringType(), "ISO three-letter code"),
+            _f("name", T.StringType(), "First and last name"),
+            _f("slug", T.StringType(), "Official slug: the name as it stands in web addresses"),
+            _f("bib", T.LongType(), "Official race number"),
+            _f("team", T.StringType(), "Team of the rider, as a slug"),
+            _f("country", T.StringType(), "Country as a three-letter ISO code"),
             _f("strava", T.StringType(), "Tracker id, NULL if there is none"),
-            _f("height", T.LongType(), "cm"),
-            _f("weight", T.DoubleType(), "kg"),
-            _f("birthday", T.StringType(), "Birthday as written in the sheet"),
+            _f("height", T.LongType(), "Height in centimetres"),
+            _f("weight", T.DoubleType(), "Weight in kilograms"),
+            _f("birthday", T.StringType(), "Birthday as written in the sheet, in mixed formats"),
         ]
     ),
     text_rules={"bib": "bigint", "height": "bigint", "weight": "decimal"},
@@ -92,16 +92,16 @@ STAGES_INFO = Contract(
     "One row per stage: date, hand-picked start and finish, place labels.",
     T.StructType(
         [
-            _f("stage", T.LongType(), "Stage number"),
+            _f("stage", T.LongType(), "Number of the stage, 1 to 21"),
             _f("date", T.StringType(), "Day of the stage, yyyy-MM-dd"),
-            _f("start_latitude", T.DoubleType(), "Hand-picked start"),
-            _f("start_longitude", T.DoubleType(), "Hand-picked start"),
-            _f("start_0_latitude", T.DoubleType(), "Hand-picked neutral start"),
-            _f("start_0_longitude", T.DoubleType(), "Hand-picked neutral start"),
-            _f("end_latitude", T.DoubleType(), "Hand-picked finish"),
-            _f("end_longitude", T.DoubleType(), "Hand-picked finish"),
-            _f("start_label", T.StringType(), "Start place"),
-            _f("end_label", T.StringType(), "Finish place"),
+            _f("start_latitude", T.DoubleType(), "Latitude of the official start in degrees, picked by hand"),
+            _f("start_longitude", T.DoubleType(), "Longitude of the official start in degrees, picked by hand"),
+            _f("start_0_latitude", T.DoubleType(), "Latitude of kilometre 0, where the neutral part begins, in degrees, picked by hand"),
+            _f("start_0_longitude", T.DoubleType(), "Longitude of kilometre 0, where the neutral part begins, in degrees, picked by hand"),
+            _f("end_latitude", T.DoubleType(), "Latitude of the official finish in degrees, picked by hand"),
+            _f("end_longitude", T.DoubleType(), "Longitude of the official finish in degrees, picked by hand"),
+            _f("start_label", T.StringType(), "Official name of the start place"),
+            _f("end_label", T.StringType(), "Official name of the finish place"),
         ]
     ),
     text_rules={
@@ -122,16 +122,16 @@ STAGES = Contract(
         [
             _f("stage_id", T.StringType(), "Two-character stage key, from the file name"),
             _f("index", T.LongType(), "0-based position of the vertex in its file"),
-            _f("latitude", T.DoubleType(), "Degrees"),
-            _f("longitude", T.DoubleType(), "Degrees"),
-            _f("altitude", T.DoubleType(), "Metres"),
-            _f("slope", T.LongType(), "Percent"),
+            _f("latitude", T.DoubleType(), "Latitude of the vertex in degrees"),
+            _f("longitude", T.DoubleType(), "Longitude of the vertex in degrees"),
+            _f("altitude", T.DoubleType(), "Altitude of the vertex in metres"),
+            _f("slope", T.LongType(), "Slope of the road in percent"),
             _f("dvdone", T.LongType(), "Metres climbed so far"),
             _f("dvrest", T.LongType(), "Metres still to climb"),
-            _f("kmdone", T.DoubleType(), "Kilometres done"),
-            _f("kmto", T.DoubleType(), "Kilometres to go"),
-            _f("cpnumero", T.DoubleType(), "Checkpoint number"),
-            _f("cptype", T.StringType(), "climb or sprint at checkpoints"),
+            _f("kmdone", T.DoubleType(), "Kilometres from the start of the route"),
+            _f("kmto", T.DoubleType(), "Kilometres left to the finish"),
+            _f("cpnumero", T.DoubleType(), "Number of the checkpoint at this vertex"),
+            _f("cptype", T.StringType(), "Kind of checkpoint: climb or sprint"),
             _f("sumcategory", T.StringType(), "Summit category: HC, 1 to 4"),
         ]
     ),

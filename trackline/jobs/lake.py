@@ -204,12 +204,29 @@ def lake_external_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog tables over the lake files with declared types; one row per table column."""
     described = []
     for name, (path, contract, partition) in load_lake(spark, tables_dir).items():
-        lake.register_table(spark, name, path, contract.schema, partition)
+        lake.register_table(spark, name, path, contract.schema, partition, contract.description)
         for f in spark.table(name).schema.fields:
             described.append((name, f.name, f.dataType.simpleString(), f.name == partition))
     return spark.createDataFrame(described, "table_name string, column_name string, data_type string, is_partition boolean")
 
 
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Every column of the named catalog tables with its type and both descriptions, as the catalog holds them."""
+    described = []
+    for name in names:
+        table = spark.catalog.getTable(name).description
+        described += [(name, c.name, c.dataType, table, c.description) for c in spark.catalog.listColumns(name)]
+    return spark.createDataFrame(described, "table_name string, column_name string, data_type string, table_description string, column_description string")
+
+
+def lake_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data dictionary of the registered lake tables."""
+    tables = load_lake(spark, tables_dir)
+    for name, (path, contract, partition) in tables.items():
+        lake.register_table(spark, name, path, contract.schema, partition, contract.description)
+    return describe_tables(spark, list(tables))
+
+
 def models_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six models rebuilt in dependency order as stored tables; one row per stored model."""
     from trackline.jobs import models

@@ -188,6 +188,19 @@ def _store_partition_profiles(spark: SparkSession, path: str, profile: WriteProf
     )
 
 
+def renew_profile(table: DataFrame, path: str, table_name: str, preview_order: list[str] | None = None) -> None:
+    """Replace the profile of a whole stored table after some of its rows were removed; those of partitions stay."""
+    spark = table.sparkSession
+    if not path_exists(spark, f"{path}/_profile"):
+        return
+    stored = spark.read.schema("value string, of string").text(f"{path}/_profile").where("of is not null")
+    sample = [{k: _json_safe(v) for k, v in r.asDict().items()} for r in preview(table, 5, preview_order).collect()]
+    profile = WriteProfile(table_name, table.count(), table.columns, [f.dataType.simpleString() for f in table.schema.fields], sample)
+    records = [(r["value"], r["of"]) for r in stored.collect()] + [(json.dumps(profile.__dict__, default=str), None)]
+    writer = spark.createDataFrame(records, "profile string, of string").coalesce(1).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy("of").text(f"{path}/_profile")
+
+
 def partition_profiles(spark: SparkSession, path: str) -> dict[str, dict]:
     """The stored profile of every partition value that was written by name, empty partitions included."""
     if not path_exists(spark, f"{path}/_profile"):
@@ -219,17 +232,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str | None = None) -> None:
-    """(Re)create a catalog table over lake files with the declared schema: types, column comments, partitions."""
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str | None = None, description: str = "") -> None:
+    """(Re)create a catalog table over lake files with the declared schema: types, descriptions, partitions."""
+
+    def comment(text: str) -> str:
+        escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+        return f" COMMENT '{escaped}'" if text else ""
 
     def column(f: T.StructField) -> str:
-        comment = f.metadata.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
-        return f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{comment}'" if comment else "")
+        return f"`{f.name}` {f.dataType.simpleString()}" + comment(f.metadata.get("comment", ""))
 
     cols = ", ".join(column(f) for f in schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     partition = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet{partition} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet{partition} LOCATION '{path}'{comment(description)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
