@@ -59,7 +59,11 @@ def sample_gate_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per rider and stage, duration, heart rate, speed and thinned line between the gates."""
-    inputs = RaceInputs(spark, tables_dir)
+    return results_between_gates(RaceInputs(spark, tables_dir))
+
+
+def results_between_gates(inputs: RaceInputs) -> DataFrame:
+    """Stage results of the given inputs, whether raw tables or a lake."""
     inputs.prepare_results()
     summary = tracks.window_summary(inputs.windows(["time", "point", "heartrate"]))
     return tracks.stage_results(summary, inputs.dims, inputs.stored_dims.rows)
