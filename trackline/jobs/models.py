@@ -124,3 +124,11 @@ def race_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trackline.plans.replay import race_replay as replay
 
     return replay(RaceInputs(spark, tables_dir).windows(["time", "point"]))
+
+
+def route_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stage's route line rebuilt from riders' recordings, without its route file."""
+    from trackline.plans.reconstruction import route_lines
+
+    inputs = RaceInputs(spark, tables_dir)
+    return route_lines(inputs.raw.race, inputs.stages_info)
