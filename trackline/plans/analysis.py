@@ -1,8 +1,8 @@
 """Analyses of telemetry, routes and results beyond the six models.
 
-Recording-level sequences (gaps, jumps, stops, power) never run a window over a whole
-recording: they use exact position pairing (``with_next``) or time-sliced range windows
-(``time_slices``), so a recording holding a large share of the table is spread over many
+Recording-level sequences (gaps, jumps, stops, power) never run a window over all samples
+of a recording: they pair neighbours exactly (``with_next``), merge runs found in time
+buckets, or sum within time slices (``time_slices``), so a recording holding a large share of the table is spread over many
 tasks. Everything else is grouped aggregates and joins against checked-small dimensions.
 """
 
@@ -18,7 +18,7 @@ from trackline.functions.partitions import day_keys, stage_keys
 from trackline.functions.text import parse_birthday
 from trackline.operators.joins import join_small, join_spread, materialize
 from trackline.operators.nearest import nearest
-from trackline.operators.ranking import position_in_group, standings
+from trackline.operators.ranking import standings
 from trackline.operators.sequence import time_slices, with_next
 from trackline.plans.staging import WORLD_LATITUDE_BOUNDS, WORLD_LONGITUDE_BOUNDS, in_box
 
@@ -355,36 +355,52 @@ def stop_periods(race: DataFrame, min_duration_s: float = 60.0) -> DataFrame:
     """Runs of consecutive samples marked not moving lasting at least ``min_duration_s``.
 
     Samples need a time and a moving flag; repeated rows count once; equal times put
-    moving samples first. Run starts and ends are found from each sample's neighbours, and
-    the k-th start of a recording is paired with its k-th end.
+    moving samples first. Runs are found within fixed time buckets of a recording. Only runs
+    that touch the edge of their bucket, at most two a bucket, are then put together.
     """
-    base = race.where(F.col("time").isNotNull() & F.col("moving").isNotNull()).distinct()
-    tie_break = [F.col("moving").desc(), F.col("latitude").asc_nulls_first(), F.col("longitude").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in ("altitude", "temp", "watts", "velocity_smooth", "grade_smooth", "cadence", "distance", "heartrate", "updated_at")
+    bucket = [*RECORDING_KEYS, "__bucket"]
+    samples = (
+        race.where(F.col("time").isNotNull() & F.col("moving").isNotNull())
+        .withColumn("__bucket", F.floor(F.col("time") / F.lit(RECORDING_BUCKET_S)))
+        .repartition(*bucket)
+        .distinct()
+        .withColumn("still", F.col("moving") == 0)
+    )
+    tie_break = [F.col("moving").desc()] + [
+        F.col(c).asc_nulls_first()
+        for c in ("latitude", "longitude", "altitude", "temp", "watts", "velocity_smooth", "grade_smooth", "cadence", "distance", "heartrate", "updated_at")
     ]
-    ranked = position_in_group(base, RECORDING_KEYS, "time", "pos", RECORDING_BUCKET_S, tie_break).withColumn(
-        "__group", F.struct(*RECORDING_KEYS)
-    )
-    prev = ranked.select("__group", (F.col("pos") + 1).alias("pos"), F.col("moving").alias("prev_moving"))
-    nxt = ranked.select("__group", (F.col("pos") - 1).alias("pos"), F.col("moving").alias("next_moving"))
-    flagged = ranked.join(prev, ["__group", "pos"], "left").join(nxt, ["__group", "pos"], "left")
-    still = F.col("moving") == 0
-    starts = flagged.where(still & (F.col("prev_moving").isNull() | (F.col("prev_moving") != 0)))
-    ends = flagged.where(still & (F.col("next_moving").isNull() | (F.col("next_moving") != 0)))
-    starts = position_in_group(starts, ["__group"], "pos", "k", RECORDING_BUCKET_S).select(
-        "__group", "k", *RECORDING_KEYS, F.col("time").alias("stop_start"), F.col("pos").alias("start_pos"), "latitude", "longitude"
-    )
-    ends = position_in_group(ends, ["__group"], "pos", "k", RECORDING_BUCKET_S).select(
-        "__group", "k", F.col("time").alias("stop_end"), F.col("pos").alias("end_pos")
-    )
-    runs = starts.join(ends, ["__group", "k"])
-    return runs.where(F.col("stop_end") - F.col("stop_start") >= min_duration_s).select(
-        *RECORDING_KEYS,
-        "stop_start",
-        "stop_end",
-        (F.col("end_pos") - F.col("start_pos") + 1).alias("samples"),
-        "latitude",
-        "longitude",
+    in_bucket = Window.partitionBy(*bucket).orderBy("time", *tie_break)
+    turns = samples.select(
+        *bucket, "time", "latitude", "longitude", "still",
+        F.row_number().over(in_bucket).alias("pos"),
+        (~F.col("still").eqNullSafe(F.lag("still").over(in_bucket))).cast("int").alias("turn"),
+    )
+    runs = (
+        turns.withColumn("run", F.sum("turn").over(Window.partitionBy(*bucket).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*bucket, "run", "still")
+        .agg(
+            F.min("time").alias("stop_start"), F.max("time").alias("stop_end"), F.count(F.lit(1)).alias("samples"),
+            F.min_by("latitude", "pos").alias("latitude"), F.min_by("longitude", "pos").alias("longitude"),
+        )
+        .withColumn("last_run", F.max("run").over(Window.partitionBy(*bucket)))
+    )
+    long_enough = F.col("stop_end") - F.col("stop_start") >= min_duration_s
+    at_edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
+    pieces = runs.where(at_edge | (F.col("still") & long_enough)).withColumn("whole", F.when(~at_edge, F.struct("__bucket", "run")))
+    in_recording = Window.partitionBy(*RECORDING_KEYS, "whole").orderBy("__bucket", "run")
+    starts = (F.col("run") > 1) | ~F.col("still").eqNullSafe(F.lag("still").over(in_recording))
+    return (
+        pieces.withColumn("starts", starts.cast("int"))
+        .withColumn("stop", F.sum("starts").over(in_recording.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("still")
+        .groupBy(*RECORDING_KEYS, "whole", "stop")
+        .agg(
+            F.min_by("latitude", "__bucket").alias("latitude"), F.min_by("longitude", "__bucket").alias("longitude"),
+            F.min("stop_start").alias("stop_start"), F.max("stop_end").alias("stop_end"), F.sum("samples").alias("samples"),
+        )
+        .where(long_enough)
+        .select(*RECORDING_KEYS, "stop_start", "stop_end", "samples", "latitude", "longitude")
     )
 
 
@@ -392,33 +408,41 @@ def power_curve(race: DataFrame, windows_s=POWER_WINDOWS_S) -> DataFrame:
     """Best average power per recording over each window length (seconds).
 
     A window starting at a sample's time t covers samples with t <= time < t + w and counts
-    only when the recording has a sample at or after t + w. Range windows run per
-    (recording, time slice) with a look-ahead copy of the next slice, so they are exact
-    while no task holds more than two slices of one recording.
+    only when the recording has a sample at or after t + w. Its sum is the running sum at
+    its end less that at its start, so the work per sample does not grow with the window.
+    Running sums start anew in every (recording, time slice), which also holds a look-ahead
+    copy of the next slice: no task holds more than two slices of one recording.
     """
     keys_ok = _all_present(RECORDING_KEYS)
     w_ok = F.col("watts").isNotNull() & ~F.isnan("watts") & nan_to_null("time").isNotNull()
     base = race.where(keys_ok & w_ok).distinct()
-    per_time = base.groupBy(*RECORDING_KEYS, "time").agg(F.sum("watts").alias("ws"), F.count(F.lit(1)).alias("n"))
+    infinite = F.abs("watts") == float("inf")
+    # Infinite readings are counted apart: within a running sum they would spoil all later windows.
+    sums = {
+        "watts": F.sum(F.when(infinite, 0.0).otherwise(F.col("watts"))), "n": F.count(F.lit(1)),
+        "high": F.count_if(infinite & (F.col("watts") > 0)), "low": F.count_if(infinite & (F.col("watts") < 0)),
+    }
+    per_time = base.groupBy(*RECORDING_KEYS, "time").agg(*[total.alias(c) for c, total in sums.items()])
     last = base.groupBy(*RECORDING_KEYS).agg(F.max("time").alias("last_time"))
-    width = float(max(windows_s))
-    sliced = time_slices(per_time, "time", width)
-    frame = Window.partitionBy(*RECORDING_KEYS, "__slice").orderBy("time")
-    cols = []
-    for w in windows_s:
-        upto = frame.rangeBetween(0, w)
-        at_end = frame.rangeBetween(w, w)
-        total = F.sum("ws").over(upto) - F.coalesce(F.sum("ws").over(at_end), F.lit(0.0))
-        count = F.sum("n").over(upto) - F.coalesce(F.sum("n").over(at_end), F.lit(0))
-        cols.append((total / count).alias(f"mean_{w}"))
-    means = sliced.select(*RECORDING_KEYS, "time", "__home", *cols).where(F.col("__home"))
-    joined = join_spread(means, last, RECORDING_KEYS, "time")
-    best = joined.groupBy(*RECORDING_KEYS).agg(
-        *[F.max(F.when(F.col("time") + w <= F.col("last_time"), F.col(f"mean_{w}"))).alias(str(w)) for w in windows_s]
-    )
-    long = best.unpivot(RECORDING_KEYS, [str(w) for w in windows_s], "window_s", "best_watts")
-    return long.where(F.col("best_watts").isNotNull()).select(
-        *RECORDING_KEYS, F.col("window_s").cast("int").alias("window_s"), "best_watts"
+    part = [*RECORDING_KEYS, "__slice"]
+    before = Window.partitionBy(*part).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    running = time_slices(per_time, "time", float(max(windows_s))).select(
+        "*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in sums]
+    )
+    # Each sample (window_s = 0), and after it the ends of the windows that start there.
+    ends = F.when(F.col("__home"), F.array(*[F.lit(w) for w in (0, *windows_s)])).otherwise(F.array(F.lit(0)))
+    marks = running.withColumn("window_s", F.explode(ends)).withColumn("end", F.col("time") + F.col("window_s"))
+    is_sample = F.col("window_s") == 0
+    upto = Window.partitionBy(*part).orderBy("end", is_sample).rowsBetween(Window.unboundedPreceding, 0)
+    inside = {c: F.sum(F.when(is_sample, F.col(c)).otherwise(F.lit(0))).over(upto) - F.col(f"{c}_before") for c in sums}
+    windows = marks.select(*RECORDING_KEYS, "end", "window_s", *[total.alias(c) for c, total in inside.items()]).where(~is_sample)
+    total = F.col("watts") + F.when(F.col("high") > 0, float("inf")).otherwise(0.0) - F.when(F.col("low") > 0, float("inf")).otherwise(0.0)
+    means = windows.select(*RECORDING_KEYS, "window_s", "end", (total / F.col("n")).alias("mean"))
+    return (
+        join_spread(means, last, RECORDING_KEYS, "end")
+        .where(F.col("end") <= F.col("last_time"))
+        .groupBy(*RECORDING_KEYS, "window_s")
+        .agg(F.max("mean").alias("best_watts"))
     )
 
 
