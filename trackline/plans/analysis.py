@@ -2,8 +2,9 @@
 
 Recording-level sequences (gaps, jumps, stops, power) never run a window over all samples
 of a recording: they pair neighbours exactly (``with_next``), merge runs found in time
-buckets, or sum within time slices (``time_slices``), so a recording holding a large share of the table is spread over many
-tasks. Everything else is grouped aggregates and joins against checked-small dimensions.
+buckets, or sum within time slices (``time_slices``), so a recording holding a large share
+of the table is spread over many tasks. Everything else is grouped aggregates and joins
+against checked-small dimensions.
 """
 
 from __future__ import annotations
