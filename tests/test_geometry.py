@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackline.functions.geo import geo_point, haversine_m, line_length, line_wkt, point_distance
 from trackline.jobs import analyses
 from trackline.jobs.inputs import RaceInputs
+from trackline.plans import matching
 from trackline.plans.simplify import simplify_routes
 
 R = 6371000.0
@@ -119,3 +120,17 @@ def test_road_groups_partition_riders_of_each_minute(spark, sf001):
 def test_line_as_well_known_text(spark):
     df = spark.sql("SELECT array(named_struct('lon', 1.5d, 'lat', 2d), named_struct('lon', -3d, 'lat', 4.25d)) AS l")
     assert df.select(line_wkt("l")).first()[0] == "LINESTRING (1.5 2.0, -3.0 4.25)"
+
+
+def test_route_matching_does_not_compare_samples_with_all_vertices_around_them(spark):
+    """A route drawn every metre: samples meet a few vertices each, however many lie within kilometres."""
+    vertices = spark.range(20_000).selectExpr("'01' stage_id", "id index", "45 + id * 1e-5 latitude", "5D longitude", "id / 1000 kmdone")
+    samples = spark.range(300).selectExpr(
+        "'r' rider_slug", "'01' stage_id", "'a' activity_id", "double(id) time", "45.00002 + id * 6e-4 latitude", "5 + id % 3 * 1e-5 longitude"
+    )
+    points, located = (df.withColumn("point", geo_point("longitude", "latitude")) for df in (vertices, samples))
+    matched = matching.route_progress(located, points)
+    assert [r[0] for r in matched.orderBy("time").select("vertex_index").collect()] == [2 + 60 * k for k in range(300)]
+    width = matching._cell_widths(vertices).first()["width"]
+    cells = samples.selectExpr("stage_id", f"floor(latitude / {width}) ci", f"floor(longitude / {width}) cj", f"{width} width").distinct()
+    assert matching._listed_vertices(cells, vertices).agg(F.max(F.size("vertices"))).first()[0] < 100

@@ -1,15 +1,15 @@
 """Exact nearest route vertex for every telemetry sample, without comparing samples with whole routes.
 
-1. Samples are reduced to distinct (stage, latitude, longitude) positions: riders standing
-   still or repeating rows add no work, and the result is joined back to every sample.
-2. Positions near their route are matched on a grid: every vertex is copied into the 3 x 3
-   cells around its own, so an equi-join on (stage, cell) gives each position the vertices of
-   the block around it. A position is resolved when its nearest candidate is strictly nearer
-   than the block's edge (a lower bound on the distance to any vertex outside the block).
-3. The others see their route as pieces of consecutive vertices, each with a centre and a
-   radius. Only pieces that may hold the nearest vertex by these bounds are looked into.
-
-Ties go to the lowest vertex index throughout, so the result equals a brute-force scan.
+1. Samples fall into small grid cells, sized per stage by how densely its route is drawn. Only
+   the distinct cells are matched with the route: each gets the list of vertices that may be
+   nearest to some place in it. Lists are narrowed from large cells to small ones, so a cell
+   looks at its parent's list instead of the route.
+2. Every sample is joined with its cell's list and takes the nearest vertex in it. No pairs of
+   samples and vertices are shuffled, sorted or stored.
+
+Nearness in lists is that of directions from the Earth's centre, which needs no trigonometry per
+pair; distances in metres are haversine. Ties go to the lowest vertex index throughout, so the
+result equals a brute-force scan.
 """
 
 from __future__ import annotations
@@ -22,102 +22,113 @@ from pyspark.sql import functions as F
 from trackline.functions.geo import EARTH_RADIUS_M, haversine_m
 from trackline.operators.joins import join_small, store
 
-# Grid cell size in degrees.
-GRID_CELL = 0.02
-# Consecutive vertices in one piece of a route.
-PIECE_VERTICES = 64
-# Metres by which rounding may make distances break the triangle inequality, with room to spare.
-SLACK_M = 1.0
-POSITION = ["stage_id", "latitude", "longitude"]
-
-
-def _block_guard(lat: Column, lon: Column, cell: float, radius: float) -> Column:
-    """Lower bound (metres) on the distance from (lat, lon) to any point outside the 3 x 3
-    block of cells around its own cell."""
-    ci = F.floor(lat / cell)
-    cj = F.floor(lon / cell)
-    lat_lo, lat_hi = (ci - 1) * cell, (ci + 2) * cell
-    lon_lo = F.greatest((cj - 1) * cell, F.lit(-180.0))
-    lon_hi = F.least((cj + 2) * cell, F.lit(180.0))
-    to_parallel = F.least(lat - lat_lo, lat_hi - lat)
-    d_lon = F.least(lon - lon_lo, lon_hi - lon)
-    # Distance to the great circle of a meridian d_lon away: R * asin(|sin(d_lon)| * cos(lat)).
-    to_meridian = F.when(
-        d_lon < 90, F.asin(F.abs(F.sin(F.radians(d_lon))) * F.cos(F.radians(lat)))
-    ).otherwise(F.lit(math.pi / 2))
-    return F.lit(radius) * F.least(F.radians(to_parallel), to_meridian)
-
-
-def _near_matches(positions: DataFrame, verts: DataFrame, cell: float, radius: float) -> DataFrame:
-    """Positions whose nearest vertex is surely in the block of cells around them, with that vertex as ``best``."""
-    placed = positions.withColumns({"__ci": F.floor(F.col("latitude") / cell), "__cj": F.floor(F.col("longitude") / cell)})
-    shifts = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    spread = verts.select("*", F.explode(shifts).alias("__di")).select("*", F.explode(shifts).alias("__dj")).select(
-        "stage_id", "v",
-        (F.floor(F.col("v.latitude") / cell) + F.col("__di")).alias("__ci"),
-        (F.floor(F.col("v.longitude") / cell) + F.col("__dj")).alias("__cj"),
-    )
-    paired = join_small(placed, spread, ["stage_id", "__ci", "__cj"], "inner")
-    best = paired.groupBy(*POSITION).agg(F.min(_measured(F.col("v"), radius)).alias("best"))
-    return best.where(F.col("best.d") < _block_guard(F.col("latitude"), F.col("longitude"), cell, radius))
+# Width of a cell: the middle half of a route's extent, divided by its vertices, times this factor.
+CELL_FACTOR = 4.0
+# Bounds of that width, in degrees.
+CELL_BOUNDS = (0.0001, 0.02)
+# Each level has cells 2**LEVEL_BITS times as wide as the level below.
+LEVELS, LEVEL_BITS = 4, 3
+# Vertices that are compared with the largest cells in one piece.
+PIECE_VERTICES = 4096
+# Listed vertices up to which the lists are shipped whole to every task.
+LISTED_MAX = 250_000
+# By how much rounding may change ``_away``, with room to spare.
+ROUNDING = 4e-15
+# Room for rounding at the edges of cells: about a metre, in Earth radii.
+EDGE = 1.6e-7
+CELL = ["stage_id", "ci", "cj"]
 
 
-def _measured(v: Column, radius: float) -> Column:
-    """A vertex as struct<d, index, kmdone>: the smallest is the nearest, ties going to the lowest index."""
-    d = haversine_m(F.col("latitude"), F.col("longitude"), v["latitude"], v["longitude"], radius)
-    return F.struct(d.alias("d"), v["index"].alias("index"), v["kmdone"].alias("kmdone"))
+def _direction(lat: Column, lon: Column) -> dict[str, Column]:
+    """Unit vector from the Earth's centre to a position in degrees."""
+    phi, theta = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(phi) * F.cos(theta), "y": F.cos(phi) * F.sin(theta), "z": F.sin(phi)}
 
 
-def _far_matches(positions: DataFrame, verts: DataFrame, piece_vertices: int, radius: float) -> DataFrame:
-    """Every position with its nearest vertex as ``best``, from the pieces that may hold it."""
-    whole = verts.groupBy("stage_id", F.floor(F.col("v.index") / piece_vertices).alias("piece")).agg(F.array_sort(F.collect_list("v")).alias("vertices"))
-    centred = whole.withColumn("centre", F.get("vertices", F.floor(F.size("vertices") / 2).cast("int")))
-    reach = F.array_max(
-        F.transform("vertices", lambda v: haversine_m(F.col("centre.latitude"), F.col("centre.longitude"), v["latitude"], v["longitude"], radius))
-    )
-    pieces = store(centred.withColumn("reach", reach), "route-pieces")
-    outlines = pieces.frame.groupBy("stage_id").agg(F.collect_list(F.struct("piece", "centre", "reach")).alias("outline"))
-    # One outline entry per piece, so the number of pieces bounds what a broadcast holds.
-    seen = join_small(positions, outlines, ["stage_id"], "inner", rows_at_most=pieces.rows).select(
-        *POSITION, F.transform("outline", lambda p: F.struct(p["piece"].alias("piece"), _measured(p["centre"], radius)["d"].alias("d"), p["reach"].alias("reach"))).alias("outline")
-    ).withColumn("bound", F.array_min(F.transform("outline", lambda p: p["d"])))
-    open_pieces = seen.select(
-        *POSITION, F.explode(F.filter("outline", lambda p: p["d"] - p["reach"] <= F.col("bound") + SLACK_M)).alias("p")
-    ).select(*POSITION, F.col("p.piece").alias("piece"))
-    met = join_small(open_pieces, pieces.frame.select("stage_id", "piece", "vertices"), ["stage_id", "piece"], rows_at_most=pieces.rows * piece_vertices)
-    nearest = F.array_min(F.transform("vertices", lambda v: _measured(v, radius)))
-    return met.select(*POSITION, nearest.alias("best")).groupBy(*POSITION).agg(F.min("best").alias("best"))
-
-
-def nearest_vertices(
-    positions: DataFrame, vertices: DataFrame, cell: float = GRID_CELL, piece_vertices: int = PIECE_VERTICES, radius: float = EARTH_RADIUS_M
-) -> DataFrame:
-    """Nearest vertex of each distinct position's stage route.
-
-    ``positions``: stage_id, latitude, longitude (valid points). ``vertices``: stage_id,
-    index, latitude, longitude, kmdone (valid points). Returns the position columns with
-    vertex_index, kmdone and offset_m.
+def _away(v: Column) -> Column:
+    """Half the squared straight distance, in Earth radii, from the row's direction to that of ``v``."""
+    return F.lit(1.0) - (F.col("x") * v["x"] + F.col("y") * v["y"] + F.col("z") * v["z"])
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use`` needs it for every list entry."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _may_be_nearest(width: Column) -> Column:
+    """The vertices that may be nearest to some place in a cell ``width`` degrees wide around the row's direction.
+
+    No place in the cell is farther than r from its middle, so the vertex nearest to a place is
+    at most 2 r farther from the middle than the vertex nearest to the middle.
     """
-    verts = vertices.select("stage_id", F.struct("index", "latitude", "longitude", "kmdone").alias("v"))
-    distinct = store(positions.select(*POSITION).distinct(), "match-positions").frame
-    near = store(_near_matches(distinct, verts, cell, radius), "near-matches")
-    rest = distinct.join(near.frame.select(*POSITION), POSITION, "left_anti")
-    matched = near.frame.unionByName(_far_matches(rest, verts, piece_vertices, radius))
-    return matched.select(
-        *POSITION,
-        F.col("best.index").alias("vertex_index"),
-        F.col("best.kmdone").alias("kmdone"),
-        F.col("best.d").alias("offset_m"),
+    across = F.radians(width) * math.sqrt(2) + EDGE
+    reach = _with(
+        F.array_min(F.transform("vertices", _away)),
+        lambda least: F.pow(F.sqrt(F.greatest(least, F.lit(0.0)) * 2) + across, F.lit(2.0)) / 2 + ROUNDING,
+    )
+    return _with(reach, lambda most: F.filter("vertices", lambda v: _away(v) <= most))
+
+
+def _cell_widths(vertices: DataFrame) -> DataFrame:
+    """Per stage with a route, the width of its smallest cells in degrees."""
+    quarters = {c: F.percentile_approx(c, [0.25, 0.75]) for c in ("latitude", "longitude")}
+    middle = F.greatest(*[q[1] - q[0] for q in quarters.values()])
+    least, most = (F.lit(b) for b in CELL_BOUNDS)
+    return vertices.groupBy("stage_id").agg(F.greatest(least, F.least(most, middle * CELL_FACTOR / F.count(F.lit(1)))).alias("width"))
+
+
+def _listed_vertices(cells: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Every cell of ``cells`` (stage_id, ci, cj, width) with ``vertices``, those that may be nearest to a place in it."""
+    vertex = F.struct(*[c.alias(n) for n, c in _direction(F.col("latitude"), F.col("longitude")).items()], "index", "latitude", "longitude", "kmdone")
+    lists = vertices.groupBy("stage_id", F.floor(F.col("index") / PIECE_VERTICES).alias("piece")).agg(F.collect_list(vertex).alias("vertices")).drop("piece")
+    for level in reversed(range(LEVELS)):
+        bits = level * LEVEL_BITS
+        width = F.col("width") * (1 << bits)
+        wide = cells.select("stage_id", "width", *[F.shiftright(c, bits).alias(c) for c in ("ci", "cj")]).distinct()
+        placed = wide.withColumns(_direction((F.col("ci") + 0.5) * width, (F.col("cj") + 0.5) * width))
+        top = level == LEVELS - 1
+        if not top:
+            placed = placed.withColumns({f"parent_{c}": F.shiftright(c, LEVEL_BITS) for c in ("ci", "cj")})
+            lists = lists.select("stage_id", F.col("ci").alias("parent_ci"), F.col("cj").alias("parent_cj"), "vertices")
+        found = placed.join(lists, ["stage_id"] if top else ["stage_id", "parent_ci", "parent_cj"])
+        lists = found.select(*CELL, "width", "x", "y", "z", _may_be_nearest(width).alias("vertices"))
+        if top:
+            pieces = lists.groupBy(*CELL, "width", "x", "y", "z").agg(F.flatten(F.collect_list("vertices")).alias("vertices"))
+            lists = pieces.select(*CELL, _may_be_nearest(width).alias("vertices"))
+    return lists.select(*CELL, "vertices")
+
+
+def _nearest(radius: float) -> Column:
+    """The listed vertex nearest to the row's position as struct<d, index, kmdone>, ties going to the lowest index."""
+
+    def measured(v: Column) -> Column:
+        d = haversine_m(F.col("latitude"), F.col("longitude"), v["latitude"], v["longitude"], radius)
+        return F.struct(d.alias("d"), v["index"].alias("index"), v["kmdone"].alias("kmdone"))
+
+    return _with(
+        F.array_min(F.transform("vertices", _away)),
+        lambda least: F.array_min(F.transform(F.filter("vertices", lambda v: _away(v) <= least + ROUNDING), measured)),
     )
 
 
 def route_progress(samples: DataFrame, points: DataFrame, radius: float = EARTH_RADIUS_M) -> DataFrame:
     """Every sample with a point on a stage with a route, matched to its nearest route vertex."""
-    located = samples.where(F.col("point").isNotNull() & F.col("stage_id").isNotNull())
     vertices = points.where(F.col("point").isNotNull()).select("stage_id", "index", "latitude", "longitude", "kmdone")
-    matched = nearest_vertices(located.select(*POSITION), vertices, radius=radius)
-    return located.select("rider_slug", "activity_id", "time", *POSITION).join(matched, POSITION).select(
-        "rider_slug", "stage_id", "activity_id", "time", "vertex_index", "kmdone", "offset_m"
+    widths = store(_cell_widths(vertices), "cell-widths")
+    located = samples.where(F.col("point").isNotNull() & F.col("stage_id").isNotNull()).select(
+        "rider_slug", "stage_id", "activity_id", "time", "latitude", "longitude"
+    )
+    placed = join_small(located, widths.frame, ["stage_id"], rows_at_most=widths.rows).withColumns(
+        {"ci": F.floor(F.col("latitude") / F.col("width")), "cj": F.floor(F.col("longitude") / F.col("width"))}
+    )
+    cells = store(placed.select(*CELL, "width").distinct(), "sample-cells").frame
+    lists = store(_listed_vertices(cells, vertices), "near-vertices").frame
+    listed = lists.agg(F.sum(F.size("vertices"))).first()[0] or 0
+    met = join_small(placed.drop("width"), lists, CELL, max_rows=LISTED_MAX, rows_at_most=listed)
+    matched = met.withColumns(_direction(F.col("latitude"), F.col("longitude"))).withColumn("best", _nearest(radius))
+    return matched.select(
+        "rider_slug", "stage_id", "activity_id", "time",
+        F.col("best.index").alias("vertex_index"), F.col("best.kmdone").alias("kmdone"), F.col("best.d").alias("offset_m"),
     )
 
 
