@@ -88,6 +88,14 @@ def test_files_reach_half_the_target(spark, streamed):
     assert all(sum(size < 3000 for size in table._file_sizes(spark, name, version)) <= 1 for name, version in versions.items())
 
 
+def test_no_task_writes_more_than_one_file(spark, streamed):
+    table, _, _ = streamed
+    table.compact(spark)
+    stored = table._read_versions(spark, table._compacted(spark)["versions"]).inputFiles()
+    tasks = [path.rsplit("/part-", 1)[1][:5] for path in stored]
+    assert len(tasks) > 5 and len(set(tasks)) == len(tasks)
+
+
 @pytest.mark.parametrize("step", ["_write_version", "_file_sizes", "commit"])
 def test_a_stopped_compaction_changes_nothing(spark, streamed, monkeypatch, step):
     table, race, _ = streamed

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +123,16 @@ class BatchPartitionedTable:
         return [f.getLen() for f in listed if f.getPath().getName().startswith("part-")]
 
     def _write_version(self, rows: DataFrame, files: dict, names: dict) -> dict[str, str]:
-        """Write ``rows`` as a new version with about ``files`` files per partition value (one at least)."""
+        """Write ``rows`` as a new version with ``files`` files per partition value (one at least), each by a task of its own."""
         spark, version = rows.sparkSession, uuid.uuid4().hex
-        counts = spark.createDataFrame([(v, max(1, int(n))) for v, n in files.items()], T.StructType([self.schema[self.partition_by], T.StructField("__files", T.LongType())]))
+        numbers = [max(1, int(n)) for n in files.values()]
+        firsts = accumulate(numbers, initial=0)
+        fields = [self.schema[self.partition_by], T.StructField("__files", T.LongType()), T.StructField("__first", T.LongType())]
+        counts = spark.createDataFrame(list(zip(files, numbers, firsts)), T.StructType(fields))
         counts = F.broadcast(counts.withColumnRenamed(self.partition_by, "__value"))
         dealt = rows.join(counts, F.col(self.partition_by).eqNullSafe(F.col("__value")))
         slot = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.col("__files"))
-        total = sum(max(1, int(n)) for n in files.values())
-        dealt = dealt.withColumn("__slot", slot).repartition(total, self.partition_by, "__slot")
+        dealt = dealt.repartitionById(sum(numbers), (F.col("__first") + slot).cast("int"))
         final = dealt.select(*self.schema.fieldNames(), F.lit(version).alias("version"))
         final.write.mode("append").partitionBy(self.partition_by, "version").parquet(f"{self.path}/_compacted")
         return {names[value]: version for value in files}
