@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.test_validation import distance, to_segment
 from trackline.jobs import models
 from trackline.jobs.inputs import RaceInputs
+from trackline.plans import reconstruction
 from trackline.plans.reconstruction import route_lines
 
 RACE = "rider_slug string, stage_id bigint, activity_id string, time double, latitude double, longitude double"
@@ -96,3 +97,17 @@ def test_repeated_rows_and_empty_tables(spark, recordings):
     once = route_lines(race, stages).select(*rounded).collect()
     assert sorted(once) == sorted(route_lines(race.union(race.where("time > 500")), stages).select(*rounded).collect())
     assert route_lines(race.limit(0), stages).count() == route_lines(race, stages.limit(0)).count() == 0
+
+
+def test_skipping_far_segments_never_changes_a_position_s_place(spark):
+    """A winding draft with segments of very different lengths, and positions all around it."""
+    ends = spark.range(60).selectExpr(
+        "0 k", "id", "45 + sin(id / 5D) / 50 lat", "5 + id * id / 20000D lon", "id * 100D at", "70D + id metres", "78000D east",
+        "(2 * id + 1) / 20000D * 78000 dx", "(sin((id + 1) / 5D) - sin(id / 5D)) / 50 * 111194.9 dy",
+    ).selectExpr("*", "sqrt(dx * dx + dy * dy) + 1 reach")
+    draft = ends.groupBy("k").agg(F.collect_list(F.struct("lat", "lon", "at", "metres", "east", "dx", "dy", "reach")).alias("segments"))
+    positions = spark.range(2000).selectExpr("0 k", "45 + (id % 40 - 20) / 700D latitude", "5 + id / 11000D longitude")
+    both = positions.join(draft, "k").select(
+        reconstruction._nearest_place("segments").alias("found"), F.array_min(F.transform("segments", reconstruction._place)).alias("best")
+    )
+    assert both.count() == both.where("found = best").count() == 2000

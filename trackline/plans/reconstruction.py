@@ -48,8 +48,8 @@ def _gate_distance(gate: str) -> Column:
 
 
 def _middle(column: str, window) -> Column:
-    values = F.array_sort(F.collect_list(column).over(window))
-    return F.element_at(values, (F.size(values) / 2).cast("int") + 1)
+    values = F.collect_list(column).over(window)
+    return F.element_at(F.sort_array(values), (F.size(values) / 2).cast("int") + 1)
 
 
 def recorded_lines(race: DataFrame) -> DataFrame:
@@ -109,16 +109,35 @@ def draft_lines(rides: DataFrame) -> DataFrame:
     return measured.withColumns({"at": at, "total": F.sum("metres").over(Window.partitionBy("stage_id"))}).drop("k")
 
 
+def _from_start(segment: Column) -> tuple[Column, Column]:
+    """Metres east and north from a segment's start to a position."""
+    return (F.col("longitude") - segment["lon"]) * segment["east"], (F.col("latitude") - segment["lat"]) * DEGREE_M
+
+
 def _place(segment: Column) -> Column:
     """(aside, along): metres from a position to a segment of the draft, and along the draft to the nearest point."""
-    east = DEGREE_M * F.cos(F.radians(segment["lat"]))
-    x, y = (F.col("longitude") - segment["lon"]) * east, (F.col("latitude") - segment["lat"]) * DEGREE_M
-    dx, dy = (segment["next_lon"] - segment["lon"]) * east, (segment["next_lat"] - segment["lat"]) * DEGREE_M
+    x, y = _from_start(segment)
+    dx, dy = segment["dx"], segment["dy"]
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (x * dx + y * dy) / F.greatest(dx * dx + dy * dy, F.lit(1e-6))))
     aside = F.sqrt(F.pow(x - share * dx, 2) + F.pow(y - share * dy, 2))
     return F.struct(aside.alias("aside"), (segment["at"] + share * segment["metres"]).alias("along"))
 
 
+def _nearest_place(segments: str) -> Column:
+    """The smallest ``_place``, worked out only for segments that may hold it: no point of a
+    segment is nearer than its start by more than the segment's length."""
+
+    def to_start(segment: Column) -> Column:
+        x, y = _from_start(segment)
+        return F.sqrt(x * x + y * y)
+
+    # The one-element array has the least distance computed once, not once per segment.
+    least = F.array(F.array_min(F.transform(segments, to_start)))
+    return F.transform(
+        least, lambda m: F.array_min(F.transform(F.filter(segments, lambda s: to_start(s) - s["reach"] <= m), _place))
+    )[0]
+
+
 def route_lines(race: DataFrame, stages_info: DataFrame) -> DataFrame:
     """One line per stage that some recording covers: stage_id, index, latitude, longitude, kmdone.
 
@@ -128,11 +147,15 @@ def route_lines(race: DataFrame, stages_info: DataFrame) -> DataFrame:
     draft = materialize(draft_lines(rides), "draft-lines")
     # Every kilometre of the draft carries the segments within reach, a number bounded by their length.
     first, last = (F.floor((F.col(c) + s) / REACH_M) for c, s in (("at", -REACH_M), ("at", REACH_M)))
-    segment = F.struct("lat", "lon", "next_lat", "next_lon", "at", "metres")
+    east = DEGREE_M * F.cos(F.radians("lat"))
+    dx, dy = (F.col("next_lon") - F.col("lon")) * east, (F.col("next_lat") - F.col("lat")) * DEGREE_M
+    # A metre more than the length leaves room for rounding.
+    reach = F.sqrt(dx * dx + dy * dy) + 1
+    segment = F.struct("lat", "lon", "at", "metres", east.alias("east"), dx.alias("dx"), dy.alias("dy"), reach.alias("reach"))
     reached = draft.withColumn("part", F.explode(F.sequence(first, last))).groupBy("stage_id", "part").agg(F.collect_list(segment).alias("segments"))
     totals = draft.groupBy("stage_id").agg(F.first("total").alias("total"))
     parted = join_small(rides, totals, ["stage_id"]).withColumn("part", F.floor(F.col("ridden") * F.col("total") / REACH_M))
-    placed = join_small(parted, reached, ["stage_id", "part"]).withColumn("place", F.array_min(F.transform("segments", _place)))
+    placed = join_small(parted, reached, ["stage_id", "part"]).withColumn("place", _nearest_place("segments"))
     stretches = (
         placed.where(F.col("place.aside") <= ASIDE_M)
         .groupBy("stage_id", F.floor(F.col("place.along") / STRETCH_M).alias("k"))
