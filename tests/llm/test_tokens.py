@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, drop_low_quality, drop_near_duplicates, drop_repeated_lines, run
 from trackline.llm import byte_pairs
-from trackline.llm.packing import hilbert_keys, pack_documents
+from trackline.llm.packing import _WordIds, hilbert_keys, pack_documents
+from trackline.llm.words import hash_spans, word_spans
 from tests.llm.conftest import words
 
 
@@ -58,6 +59,34 @@ def test_packing_keeps_every_id_once(odd_documents, odd_texts, no_documents, tok
     assert pack_documents(odd_documents, path).where("start = 0").count() == len(odd_texts)
 
 
+class _Counted:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode(self, text: str, **options):
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts: list[str], **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("odd, most_texts", [("", 17), (" x\x01y \x01 \u0301e \u00a0z 's", 17 + 2 * 64)])
+def test_new_words_are_encoded_together(tokenizer_dir, odd, most_texts):
+    """Made-up words, some with control characters, combining marks and no-break spaces."""
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    text = " ".join(f"{a}{b}" for a in words(5, 40).split() for b in "abcdefghijklmnopqrstuvwxyz") + odd
+    raw = np.frombuffer(text.encode(), np.uint8)
+    starts, ends, _ = word_spans(raw, np.array([0, len(raw)]))
+    counted = _Counted(tokenizer)
+    ids, before = _WordIds(counted).encode(raw, starts, ends, hash_spans(raw, starts, ends))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.diff(before).tolist() == [len(tokenizer.encode(raw[a:b].tobytes().decode()).ids) for a, b in zip(starts, ends)]
+    assert counted.texts <= most_texts
+
+
 def test_hilbert_curve_visits_all_cells_by_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(4)] * 4, indexing="ij"), -1).reshape(-1, 4)
     keys = hilbert_keys(cells, bits=2)

@@ -27,10 +27,12 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 15
 # Distinct words that a process remembers the ids of; beyond it the memory starts anew.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 1_000_000
 _TEXT_BYTES = 2 * CHUNK_BYTES
-# An encoded word takes far more memory than its ids, so few are held at a time.
-_WORDS_AT_ONCE = 2048
+# Words encoded as one text, which takes half the time of encoding each for itself.
+_WORDS_AT_ONCE = 64
+# Stands between these words; a control character that tokenizers give an id of its own.
+_DIVIDER = "\x01"
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 # Token ids that one range of the curve holds at most, on average.
 _RANGE_TOKENS = 1 << 26
@@ -88,6 +90,8 @@ class _WordIds:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self.divider = divider[0] if len(divider) == 1 else None
         self._forget()
 
     def _forget(self) -> None:
@@ -100,6 +104,17 @@ class _WordIds:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return self.order[at], self.known[at] == hashes
 
+    def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of the words in order, and how many each word has."""
+        if self.divider is not None:
+            text = b"".join(word + f" {_DIVIDER} ".encode() for word in words).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == self.divider)
+            if len(ends) == len(words):  # else a word holds the divider's id itself
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
+        return np.array([i for x in lists for i in x], np.uint32), np.array([len(x) for x in lists])
+
     def encode(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the words in order, and the number of ids before each word (plus the total)."""
         if len(self.known) > KNOWN_WORDS:
@@ -109,15 +124,14 @@ class _WordIds:
         new = first[~there]
         if len(new):
             data = raw.tobytes()
-            lists: list[list[int]] = []
-            for k in range(0, len(new), _WORDS_AT_ONCE):
-                batch = [data[starts[w] : ends[w]].decode() for w in new[k : k + _WORDS_AT_ONCE]]
-                lists.extend(e.ids for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+            words = [data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            found = [self._encode_new(words[k : k + _WORDS_AT_ONCE]) for k in range(0, len(words), _WORDS_AT_ONCE)]
+            ids, counts = (np.concatenate(part) for part in zip(*found))
             at = np.searchsorted(self.known, distinct[~there])
             self.known = np.insert(self.known, at, distinct[~there])
             self.order = np.insert(self.order, at, len(self.bounds) - 1 + np.arange(len(new)))
-            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in lists])))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for x in lists for i in x), np.uint32)))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(counts)))
+            self.ids = np.concatenate((self.ids, ids))
         place = self._find(distinct)[0][which]
         lengths = self.bounds[place + 1] - self.bounds[place]
         before = np.concatenate(([0], np.cumsum(lengths)))
