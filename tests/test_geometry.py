@@ -134,3 +134,15 @@ def test_route_matching_does_not_compare_samples_with_all_vertices_around_them(s
     width = matching._cell_widths(vertices).first()["width"]
     cells = samples.selectExpr("stage_id", f"floor(latitude / {width}) ci", f"floor(longitude / {width}) cj", f"{width} width").distinct()
     assert matching._listed_vertices(cells, vertices).agg(F.max(F.size("vertices"))).first()[0] < 100
+
+
+def test_largest_cells_list_only_the_near_part_of_a_long_route(spark):
+    """A route of 200 km in 20,000 vertices: a cell of about 5 km lists a part of it, which holds the nearest vertex."""
+    vertices = spark.range(20_000).selectExpr("'01' stage_id", "id index", "45 + id * 1e-4 latitude", "5D longitude", "id / 100 kmdone")
+    cells = spark.range(20).selectExpr("'01' stage_id", "floor((45.05 + id / 10) / 1e-4) ci", "floor(5.02 / 1e-4) cj", "1e-4D width")
+    lists = matching._largest_lists(cells, vertices).select("ci", F.size("vertices").alias("n"), F.expr("transform(vertices, v -> v.index)").alias("ids")).collect()
+    assert len(lists) == 20
+    size = 1e-4 * (1 << matching.LEVEL_BITS * (matching.LEVELS - 1))
+    for r in lists:
+        assert r["n"] < 4000
+        assert round(((r["ci"] + 0.5) * size - 45) / 1e-4) in r["ids"]

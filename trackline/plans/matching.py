@@ -28,8 +28,8 @@ CELL_FACTOR = 4.0
 CELL_BOUNDS = (0.0001, 0.02)
 # Each level has cells 2**LEVEL_BITS times as wide as the level below.
 LEVELS, LEVEL_BITS = 4, 3
-# Vertices that are compared with the largest cells in one piece.
-PIECE_VERTICES = 4096
+# Vertices of a route, evenly spaced, that tell the largest cells how far away it is at most.
+LANDMARKS = 256
 # Listed vertices up to which the lists are shipped whole to every task.
 LISTED_MAX = 250_000
 # By how much rounding may change ``_away``, with room to spare.
@@ -55,18 +55,23 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _may_be_nearest(width: Column) -> Column:
-    """The vertices that may be nearest to some place in a cell ``width`` degrees wide around the row's direction.
+def _reach(vertices: str, width: Column) -> Column:
+    """How far ``_away`` a vertex nearest to some place in a cell ``width`` degrees wide around the row's direction may be.
 
     No place in the cell is farther than r from its middle, so the vertex nearest to a place is
-    at most 2 r farther from the middle than the vertex nearest to the middle.
+    at most 2 r farther from the middle than the vertex nearest to the middle. Any of the route's
+    ``vertices`` bound that distance from above.
     """
     across = F.radians(width) * math.sqrt(2) + EDGE
-    reach = _with(
-        F.array_min(F.transform("vertices", _away)),
+    return _with(
+        F.array_min(F.transform(vertices, _away)),
         lambda least: F.pow(F.sqrt(F.greatest(least, F.lit(0.0)) * 2) + across, F.lit(2.0)) / 2 + ROUNDING,
     )
-    return _with(reach, lambda most: F.filter("vertices", lambda v: _away(v) <= most))
+
+
+def _may_be_nearest(width: Column) -> Column:
+    """The listed vertices that may be nearest to some place in a cell ``width`` degrees wide around the row's direction."""
+    return _with(_reach("vertices", width), lambda most: F.filter("vertices", lambda v: _away(v) <= most))
 
 
 def _cell_widths(vertices: DataFrame) -> DataFrame:
@@ -77,25 +82,36 @@ def _cell_widths(vertices: DataFrame) -> DataFrame:
     return vertices.groupBy("stage_id").agg(F.greatest(least, F.least(most, middle * CELL_FACTOR / F.count(F.lit(1)))).alias("width"))
 
 
+def _wide_cells(cells: DataFrame, level: int) -> tuple[DataFrame, Column]:
+    """The distinct cells of a level that hold ``cells``, with the direction of their middles; and their width."""
+    bits = level * LEVEL_BITS
+    width = F.col("width") * (1 << bits)
+    wide = cells.select("stage_id", "width", *[F.shiftright(c, bits).alias(c) for c in ("ci", "cj")]).distinct()
+    return wide.withColumns(_direction((F.col("ci") + 0.5) * width, (F.col("cj") + 0.5) * width)), width
+
+
+def _largest_lists(cells: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The largest cells with their lists. Landmarks bound the reach of each cell first, so only listed vertices are shuffled."""
+    vertex = F.struct(*[c.alias(n) for n, c in _direction(F.col("latitude"), F.col("longitude")).items()], "index", "latitude", "longitude", "kmdone")
+    listed = vertices.select("stage_id", vertex.alias("v"))
+    step = vertices.groupBy("stage_id").agg(F.min("index").alias("first"), F.ceil(F.count(F.lit(1)) / LANDMARKS).alias("step"))
+    spaced = join_small(listed, step, ["stage_id"]).where((F.col("v.index") - F.col("first")) % F.col("step") == 0)
+    landmarks = spaced.groupBy("stage_id").agg(F.collect_list("v").alias("landmarks"))
+    placed, width = _wide_cells(cells, LEVELS - 1)
+    reaching = store(placed.join(landmarks, "stage_id").withColumn("reach", _reach("landmarks", width)).drop("landmarks"), "largest-cells")
+    met = join_small(listed, reaching.frame, ["stage_id"], rows_at_most=reaching.rows).where(_away(F.col("v")) <= F.col("reach"))
+    return met.groupBy(*CELL).agg(F.collect_list("v").alias("vertices"))
+
+
 def _listed_vertices(cells: DataFrame, vertices: DataFrame) -> DataFrame:
     """Every cell of ``cells`` (stage_id, ci, cj, width) with ``vertices``, those that may be nearest to a place in it."""
-    vertex = F.struct(*[c.alias(n) for n, c in _direction(F.col("latitude"), F.col("longitude")).items()], "index", "latitude", "longitude", "kmdone")
-    lists = vertices.groupBy("stage_id", F.floor(F.col("index") / PIECE_VERTICES).alias("piece")).agg(F.collect_list(vertex).alias("vertices")).drop("piece")
-    for level in reversed(range(LEVELS)):
-        bits = level * LEVEL_BITS
-        width = F.col("width") * (1 << bits)
-        wide = cells.select("stage_id", "width", *[F.shiftright(c, bits).alias(c) for c in ("ci", "cj")]).distinct()
-        placed = wide.withColumns(_direction((F.col("ci") + 0.5) * width, (F.col("cj") + 0.5) * width))
-        top = level == LEVELS - 1
-        if not top:
-            placed = placed.withColumns({f"parent_{c}": F.shiftright(c, LEVEL_BITS) for c in ("ci", "cj")})
-            lists = lists.select("stage_id", F.col("ci").alias("parent_ci"), F.col("cj").alias("parent_cj"), "vertices")
-        found = placed.join(lists, ["stage_id"] if top else ["stage_id", "parent_ci", "parent_cj"])
-        lists = found.select(*CELL, "width", "x", "y", "z", _may_be_nearest(width).alias("vertices"))
-        if top:
-            pieces = lists.groupBy(*CELL, "width", "x", "y", "z").agg(F.flatten(F.collect_list("vertices")).alias("vertices"))
-            lists = pieces.select(*CELL, _may_be_nearest(width).alias("vertices"))
-    return lists.select(*CELL, "vertices")
+    lists = _largest_lists(cells, vertices)
+    for level in reversed(range(LEVELS - 1)):
+        placed, width = _wide_cells(cells, level)
+        placed = placed.withColumns({f"parent_{c}": F.shiftright(c, LEVEL_BITS) for c in ("ci", "cj")})
+        parents = lists.select("stage_id", F.col("ci").alias("parent_ci"), F.col("cj").alias("parent_cj"), "vertices")
+        lists = placed.join(parents, ["stage_id", "parent_ci", "parent_cj"]).select(*CELL, _may_be_nearest(width).alias("vertices"))
+    return lists
 
 
 def _nearest(radius: float) -> Column:
