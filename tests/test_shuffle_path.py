@@ -1,26 +1,43 @@
-"""With broadcasts ruled out, the flagship takes its shuffle joins and still gives the same rows."""
+"""With broadcasts ruled out, jobs take their shuffle joins and still give the same rows."""
 
 from __future__ import annotations
 
+import pytest
+
 from tests.oracle import assert_matches, reference_sql
-from trackline.jobs import models
+from trackline.jobs import analyses, models
 from trackline.operators import joins
+from trackline.plans import matching
 
 
-def test_stage_results_without_broadcasts(spark, sf01, monkeypatch):
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(matching, "LISTED_MAX", 0)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = models.stage_results(spark, sf01)
-        assert_matches(df, sf01, reference_sql("trackline.plans", "stage_results"))
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-        if adaptive is None:
-            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-        else:
-            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    if adaptive is None:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    else:
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)
+
+
+def test_stage_results_without_broadcasts(spark, sf01, no_broadcasts):
+    df = models.stage_results(spark, sf01)
+    assert_matches(df, sf01, reference_sql("trackline.plans", "stage_results"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_road_groups_without_broadcasts(spark, sf001, request):
+    """Long routes have too many listed vertices to ship: samples then meet them in a shuffle join."""
+    usual = sorted(analyses.road_groups(spark, sf001).collect())
+    request.getfixturevalue("no_broadcasts")
+    df = analyses.road_groups(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert usual and sorted(df.collect()) == usual
