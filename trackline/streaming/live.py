live_stage_results: compute each batch's results once

Symptom: every batch of the live results read the stored samples three times and its own rows three times.
Evidence: the upsert joined the new results with the deleted keys, so Spark computed them twice; the touched parts were found by a scan of their own, and two tables that never change were counted in every batch.
Fix: deleted keys always get a tombstone, which readers pass over where the same batch has rows of that key; the parts are collected while the batch is written, and the fixed tables are counted when the stream starts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1358 -> 1567 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 10.01 -> 7.44 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7220 -> 5698 s, shuffle 21.75 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 61.76 -> 45.79 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1685 -> 1419 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 7.42 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -161,21 +161,24 @@ def start_stage_results(
     part = F.pmod(F.xxhash64(*TRACK_KEYS), F.lit(TRACK_PARTS)).cast("int")
     stored_samples = BatchPartitionedTable(samples_path, T.StructType([*RACE.schema.fields, T.StructField("track_part", T.IntegerType())]), "track_part")
     results = VersionedTable(results_path, RESULTS)
+    # Neither table changes while the stream runs.
+    endpoint_rows, dims_rows = endpoints.count(), dims.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = telemetry_typed(batch).withColumn("track_part", part)
-        stored_samples.write_batch(typed, batch_id)
-        keyed = typed.where(F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull())
-        touched = store(clean_telemetry(keyed).select(*TRACK_KEYS).distinct(), "touched-tracks")
-        touched_ids = touched.frame.select(concat_key("rider_slug", "stage_id").alias("id"))
+        has_keys = F.col("rider_slug").isNotNull() & F.col("stage_id").isNotNull()
         # At most TRACK_PARTS numbers, which prune the stored samples.
-        parts = [r[0] for r in keyed.select("track_part").distinct().collect()]
+        written = Observation("written-samples")
+        stored_samples.write_batch(typed.observe(written, F.collect_set(F.when(has_keys, F.col("track_part"))).alias("parts")), batch_id)
+        parts = list(written.get["parts"])
+        touched = store(clean_telemetry(typed.where(has_keys)).select(*TRACK_KEYS).distinct(), "touched-tracks")
+        touched_ids = touched.frame.select(concat_key("rider_slug", "stage_id").alias("id"))
         history = stored_samples.read(spark).where(F.col("track_part").isin(parts))
         samples = join_small(clean_telemetry(history), touched.frame, TRACK_KEYS, "left_semi", rows_at_most=touched.rows)
-        gates = store(tracks.gate_times(samples, endpoints), "touched-gates")
+        gates = store(tracks.gate_times(samples, endpoints, endpoint_rows=endpoint_rows), "touched-gates")
         windows = tracks.timed_windows(samples, gates.frame, ["time", "point", "heartrate"], gates.rows)
-        fresh = tracks.stage_results(tracks.window_summary(windows), dims)
+        fresh = tracks.stage_results(tracks.window_summary(windows), dims, dims_rows)
         results.upsert(fresh, ["id"], batch_id, deleted=touched_ids)
         gates.remove()
         touched.remove()

@@ -144,7 +144,7 @@ class VersionedTable:
     Each batch writes only its changed rows and a tombstone per deleted key under
     ``batch_id=N`` (replacing an earlier attempt of the same batch), so the work per batch
     follows the size of the change, not of the table. Reading keeps, per key, the row of the
-    highest committed batch and drops keys whose latest entry is a tombstone.
+    highest committed batch and drops keys that have only a tombstone there.
     """
 
     def __init__(self, path: str, schema: T.StructType):
@@ -158,7 +158,7 @@ class VersionedTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, every row of its latest batch unless that batch deletes it.
+        """The current rows: per key, every row of its latest batch; none if that batch only deletes it.
 
         A key may hold several rows (all written by the same batch).
         """
@@ -171,14 +171,17 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record batch ``batch_id``: ``changes`` replace their keys' rows, ``deleted`` keys
-        not among the changes are removed."""
+        not among the changes are removed.
+
+        Every deleted key gets a tombstone, which readers pass over where the same batch has rows
+        of that key. So the changes are computed once, not a second time to look for their keys.
+        """
         key = F.to_json(F.struct(*[F.col(k) for k in keys]))
         rows = changes.select(*self.schema.fieldNames()).withColumns({"__key": key, "__deleted": F.lit(False)})
         if deleted is not None:
-            gone = deleted.select(*keys).distinct().withColumn("__key", key).join(rows.select("__key"), "__key", "left_anti")
-            tombstones = gone.select(
+            tombstones = deleted.select(*keys).distinct().select(
                 *[(F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType)).alias(f.name) for f in self.schema.fields],
-                "__key",
+                key.alias("__key"),
                 F.lit(True).alias("__deleted"),
             )
             rows = rows.unionByName(tombstones)
