@@ -88,6 +88,20 @@ def test_files_reach_half_the_target(spark, streamed):
     assert all(sum(size < 3000 for size in table._file_sizes(spark, name, version)) <= 1 for name, version in versions.items())
 
 
+def test_file_sizes_are_found_without_reading_rows(spark, streamed, monkeypatch):
+    table, race, _ = streamed
+    plans, collect = [], type(race).collect
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return collect(frame)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(race), "collect", noted)
+        assert table.compact(spark, up_to=3)
+    assert plans and not any("FileScan parquet" in plan for plan in plans)
+
+
 def test_no_task_writes_more_than_one_file(spark, streamed):
     table, _, _ = streamed
     table.compact(spark)
@@ -96,6 +110,21 @@ def test_no_task_writes_more_than_one_file(spark, streamed):
     assert len(tasks) > 5 and len(set(tasks)) == len(tasks)
 
 
+def test_a_batch_that_lands_during_a_compaction_is_read_once(spark, streamed, monkeypatch):
+    table, race, _ = streamed
+    listed = table._batch_sizes
+
+    def landing(*args):
+        sizes = listed(*args)
+        table.write_batch(race.limit(5), 6)
+        return sizes
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_batch_sizes", landing)
+        table.compact(spark)
+    assert table.read(spark).count() == race.count() + 5
+
+
 @pytest.mark.parametrize("step", ["_write_version", "_file_sizes", "commit"])
 def test_a_stopped_compaction_changes_nothing(spark, streamed, monkeypatch, step):
     table, race, _ = streamed

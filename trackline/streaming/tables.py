@@ -17,7 +17,7 @@ import json
 import uuid
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,15 +55,29 @@ class BatchPartitionedTable:
         streamed = self._streamed(spark, compacted["up_to"]).select(*self.schema.fieldNames())
         return self._read_versions(spark, compacted["versions"]).unionByName(streamed) if compacted["versions"] else streamed
 
+    def _folders(self, spark: SparkSession, after: int) -> list[str]:
+        """Folders with the batches after ``after``; files of earlier ones are not even listed."""
+        if after < 0:
+            return [self.path] if path_exists(spark, self.path) else []
+        found = matching_paths(spark, f"{self.path}/{self.partition_by}=*/{BATCH}=*")
+        return [path for path in found if int(path.rsplit("=", 1)[1]) > after]
+
     def _streamed(self, spark: SparkSession, after: int) -> DataFrame:
-        """Rows of the batches after ``after``; files of earlier ones are not even listed."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        folders = [self.path] if path_exists(spark, self.path) else []
-        if after >= 0:
-            found = matching_paths(spark, f"{self.path}/{self.partition_by}=*/{BATCH}=*")
-            folders = [path for path in found if int(path.rsplit("=", 1)[1]) > after]
+        """Rows of the batches after ``after``."""
+        full, folders = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())]), self._folders(spark, after)
         return spark.read.schema(full).option("basePath", self.path).parquet(*folders) if folders else spark.createDataFrame([], full)
 
+    def _batch_sizes(self, spark: SparkSession, after: int, up_to: int | None) -> list[Row]:
+        """Bytes in files per partition and batch, taken from the files' lengths, so that no row is read."""
+        folders = self._folders(spark, after)
+        if not folders:
+            return []
+        fields = T.StructType.fromDDL("path string, modificationTime timestamp, length long, content binary").fields
+        full = T.StructType([*fields, self.schema[self.partition_by], T.StructField(BATCH, T.LongType())])
+        files = spark.read.format("binaryFile").schema(full).option("basePath", self.path).load(folders)
+        taken = files.where(F.col(BATCH) <= (up_to if up_to is not None else 2**62))
+        return taken.groupBy(self.partition_by, BATCH).agg(F.sum("length").alias("bytes")).collect()
+
     def _compacted(self, spark: SparkSession) -> dict:
         """The latest compaction: the last batch in it, and the version that holds each partition."""
         names = [name for name in file_names(spark, f"{self.path}/_compacted/_commits") if name.isdigit()]
@@ -88,20 +102,16 @@ class BatchPartitionedTable:
         files stay on disk, unread. Returns the rewritten partitions; none without new batches.
         """
         before = self._compacted(spark)
-        fresh = self._streamed(spark, before["up_to"])
-        if not fresh.inputFiles():
-            return []
-        fresh = fresh.where(F.col(BATCH) <= (up_to if up_to is not None else 2**62))
-        size = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
-        batches = fresh.groupBy(self.partition_by, BATCH).agg(F.collect_set(size).alias("files")).collect()
+        batches = self._batch_sizes(spark, before["up_to"], up_to)
         if not batches:
             return []
+        last = max(r[BATCH] for r in batches)
         sizes: dict = {}
         for r in batches:
-            sizes[r[0]] = sizes.get(r[0], 0) + sum(f["bytes"] for f in r["files"])
+            sizes[r[0]] = sizes.get(r[0], 0) + r["bytes"]
         names = {value: NULL_PARTITION if value is None else str(value) for value in sizes}
         earlier = {name: before["versions"][name] for name in names.values() if name in before["versions"]}
-        rows = fresh.select(*self.schema.fieldNames())
+        rows = self._streamed(spark, before["up_to"]).where(F.col(BATCH) <= last).select(*self.schema.fieldNames())
         if earlier:
             rows = rows.unionByName(self._read_versions(spark, earlier))
             for value, name in names.items():
@@ -113,7 +123,7 @@ class BatchPartitionedTable:
         if small:
             mended = {v: names[v] for v in small}
             versions |= self._write_version(self._read_versions(spark, {n: versions[n] for n in mended.values()}), small, mended)
-        record = {"up_to": max(r[BATCH] for r in batches), "versions": before["versions"] | versions}
+        record = {"up_to": last, "versions": before["versions"] | versions}
         write_whole_file(spark, f"{self.path}/_compacted/_commits/{before['number'] + 1:020d}", json.dumps(record))
         return sorted(names.values())
 
