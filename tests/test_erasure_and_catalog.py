@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import glob
+import json
 
 from pyspark.sql import functions as F
 
 from trackline.contracts import RACE, RESULT_SNAPSHOTS, RIDERS
+from trackline.jobs import erasure
 from trackline.jobs import lake as lake_jobs
 from trackline.jobs.erasure import StoredTables, erase_rider
+from trackline.operators.joins import materialize
 from trackline.sources import lake
 
 
@@ -42,6 +45,22 @@ def test_erasure_removes_a_person_under_every_key_and_nobody_else(spark, tmp_pat
     assert {r["removed_rows"] for r in erase_rider(spark, stored, "ann-lee").collect()} == {0}
 
 
+def test_erasure_stores_no_copy_of_partitioned_tables(spark, tmp_path, monkeypatch):
+    """Made-up rows: one day keeps rows, one ends empty, and all rows without a day are removed."""
+    path, copies = str(tmp_path / "race"), []
+    rows = [("gone", "2023-07-03"), ("kept", "2023-07-03"), ("kept", "2023-07-03"), (None, "2023-07-03"), ("gone", "2023-07-04"), ("gone", None), ("kept", "2023-07-05")]
+    samples = spark.createDataFrame(rows, "rider_slug string, day string").select("rider_slug", F.to_date("day").alias("updated_at"))
+    lake.write_table(samples, path, "race", "updated_at")
+    monkeypatch.setattr(erasure, "materialize", lambda df, label: copies.append(label) or materialize(df, label))
+    stored = lake.read_table(spark, path, samples.schema)
+    held = F.coalesce(F.col("rider_slug") == "gone", F.lit(False))
+    assert erasure._rewrite_partitions(stored, path, "race", "updated_at", held) == (3, 4)
+    assert _rows(lake.read_table(spark, path, samples.schema)) == _rows(samples.where(~held))
+    whole = spark.read.schema("value string, of string").text(f"{path}/_profile").where("of is null").first()["value"]
+    assert json.loads(whole)["row_count"] == 4
+    assert copies == []
+
+
 def test_dictionary_comes_from_the_catalog_and_survives_registering_again(spark, sf001):
     first, again = _rows(lake_jobs.lake_data_dictionary(spark, sf001)), _rows(lake_jobs.lake_data_dictionary(spark, sf001))
     assert first == again and len(first) == sum(len(c.schema) for c in (RACE, RIDERS, lake_jobs.STAGES, lake_jobs.STAGES_INFO))

@@ -39,19 +39,21 @@ def person_keys(riders: DataFrame, slug: str) -> list[str]:
 
 def _rewrite_partitions(table: DataFrame, path: str, name: str, column: str, held: Column) -> tuple[int, int]:
     """Rewrite the partitions with rows that are ``held``, without these rows; returns rows removed and kept."""
-    spark, total = table.sparkSession, table.count()
-    hit = {r[0]: r[1] for r in table.where(held).groupBy(column).count().collect()}
-    if hit:
-        values = [v for v in hit if v is not None]
-        touched = F.col(column).isin(values) | (F.col(column).isNull() if None in hit else F.lit(False))
-        # Stored first: a partition can't be read while it is replaced.
-        kept = materialize(table.where(touched & ~held), f"{name}-kept")
+    spark = table.sparkSession
+    counts = table.groupBy(column).agg(F.count_if(held).alias("held"), F.count(F.lit(1)).alias("rows")).collect()
+    removed, total = sum(r["held"] for r in counts), sum(r["rows"] for r in counts)
+    left = {r[0]: r["rows"] - r["held"] for r in counts if r["held"]}
+    if left:
+        # Dynamic overwrites replace partitions after all rows are written, so these can be read meanwhile.
+        kept, values = table.where(~held), [v for v in left if v is not None]
         if values:
             lake.overwrite_partitions(kept, path, name, column, values)
-        if None in hit:
-            kept.where(F.col(column).isNull()).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={lake.NULL_PARTITION}")
-        lake.renew_profile(lake.read_table(spark, path, table.schema), path, name)
-    removed = sum(hit.values())
+        if left.get(None):
+            unnamed = kept.where(F.col(column).isNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            unnamed.partitionBy(column).parquet(path)
+        elif None in left:
+            lake.clear_partitions(spark, path, column, [None], table.schema)
+        lake.renew_profile(lake.read_table(spark, path, table.schema), total - removed, path, name)
     return removed, total - removed
 
 
@@ -70,7 +72,7 @@ def erase_rider(spark: SparkSession, stored: StoredTables, slug: str) -> DataFra
     held = _same("rider_slug", keys) | _same(F.regexp_replace("unique_key", "-[^-]*$", ""), keys)
     counts["result_snapshots"] = _rewrite_partitions(versions, stored.result_snapshots, "result_snapshots", "snapshot_id", held)
     held = _same("slug", keys) | _same("strava", keys)
-    removed, total = riders.where(held).count(), riders.count()
+    removed, total = riders.agg(F.count_if(held), F.count(F.lit(1))).first()
     if removed:
         lake.write_table(materialize(riders.where(~held), "riders-kept"), stored.riders, "riders", preview_order=RIDERS.column_names)
     counts["riders"] = (removed, total - removed)
